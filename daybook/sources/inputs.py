@@ -1,0 +1,86 @@
+"""A folder of received tables, and each stage of their refinement as a lazy DataFrame."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook.feeds import DAILY_FEEDS, FEEDS, OPS_EVENTS, SALES, SITE_DAY, Feed
+from daybook.operators import readings
+from daybook.operators.cleaning import clean_rows, kept_rows, typed_rows
+from daybook.operators.reshape import fact_rows, metric_rows
+from daybook.sources.lake import DELIVERY_SCHEMA
+from daybook.sources.tables import CSV_DIALECT, Schema, ddl
+
+DELIVERIES_TABLE = "feed_files"
+
+
+def read_site_csv(spark: SparkSession, path: str, feed: Feed, site_id: int) -> DataFrame:
+    """The text rows of a CSV file of any size, as one site sends it. A wrong header fails."""
+    reader = spark.read.schema(ddl(dict.fromkeys(feed.header, "string"))).options(**CSV_DIALECT)
+    cells = reader.csv(path, enforceSchema=False)
+    return cells.selectExpr("*", f"{site_id:d}L AS site_id").select(*feed.columns)
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """The Parquet tables ``<folder>/<name>.parquet`` in which the receiver collects all sites.
+
+    Nothing is stored here. A report built on these views is one Spark plan, and gives the same
+    answer as it would on the lake's tables after a daily run.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str, schema: Schema | None = None) -> DataFrame:
+        reader = self.spark.read.schema(ddl(schema)) if schema else self.spark.read
+        return reader.parquet(f"{self.folder}/{name}.parquet")
+
+    def deliveries(self) -> DataFrame:
+        """Whole delivered files, one per row."""
+        return self.table(DELIVERIES_TABLE, DELIVERY_SCHEMA)
+
+    def text(self, feed: Feed) -> DataFrame:
+        """The feed's rows with every cell still as text."""
+        return self.table(feed.table, feed.text_schema)
+
+    def typed(self, feed: Feed) -> DataFrame:
+        """The rows of the bronze table."""
+        return typed_rows(self.text(feed), feed)
+
+    def all_typed(self, *feeds: Feed) -> dict[Feed, DataFrame]:
+        return {feed: self.typed(feed) for feed in feeds or FEEDS}
+
+    def kept(self, feed: Feed) -> DataFrame:
+        """One typed row per business key, with nothing filled."""
+        return kept_rows(self.typed(feed), feed)
+
+    def clean(self, feed: Feed) -> DataFrame:
+        """The rows of the silver table."""
+        return clean_rows(self.typed(feed), feed)
+
+    def fact(self, feed: Feed) -> DataFrame:
+        """The rows of the feed's fact table."""
+        return fact_rows(self.clean(feed), feed)
+
+    def readings(self, *feeds: Feed) -> DataFrame:
+        """The metric rows of the daily feeds before filling: null where nothing was reported."""
+        return readings.to_readings(readings.stack_feeds(self.all_typed(*feeds or DAILY_FEEDS)))
+
+    def daily_metrics(self) -> DataFrame:
+        """The metric rows of the daily feeds, with ``was_missing``."""
+        return readings.fill_readings(self.readings())
+
+    def revenue(self) -> DataFrame:
+        """The metric rows of revenue alone."""
+        sales = self.fact(SALES)
+        return sales.selectExpr(*SITE_DAY, "'revenue' AS metric_name", "revenue AS value")
+
+    def event_metrics(self) -> DataFrame:
+        return metric_rows(self.fact(OPS_EVENTS), OPS_EVENTS)
+
+    def metrics(self) -> DataFrame:
+        """The rows of the long metric table."""
+        return self.daily_metrics().drop("was_missing").unionByName(self.event_metrics())
