@@ -37,7 +37,9 @@ def publish(
 ) -> JobReport:
     """Replace the table, and report on it."""
     written = table.replace(rows)
-    report = JobReport(table.path, rows.schema.simpleString(), written, read.rows if read else None)
+    # An input that turns out to be empty is optimized away, and its counter with it.
+    rows_read = None if read is None else read.rows if written else 0
+    report = JobReport(table.path, rows.schema.simpleString(), written, rows_read)
     log.info("%s", report)
     return report
 

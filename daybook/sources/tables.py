@@ -53,8 +53,7 @@ class RowCounter:
 
     @property
     def rows(self) -> int:
-        # A branch that turns out to be empty is optimized away along with its counter.
-        return self._observation.get.get("rows", 0)
+        return self._observation.get["rows"]
 
 
 @dataclass(frozen=True)

@@ -59,7 +59,9 @@ class RevenueAlertStream:
         def alert() -> None:
             usable = typed.where(timely & F.isnotnull("revenue"))
             judged = self._judged.upsert_once(self._judge(usable, load_no), load_no)
-            self._verdicts.upsert_once(judged.where("is_drop OR was_drop"), load_no)
+            # Days that were carried only to be part of later baselines have none of their own.
+            verdicts = judged.where("baseline IS NOT NULL AND (is_drop OR was_drop)")
+            self._verdicts.upsert_once(verdicts, load_no)
 
         concurrently(self._lake.spark, lambda step: step(), [set_aside, alert])
 
