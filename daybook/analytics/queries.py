@@ -1,4 +1,4 @@
-"""The metric reports run on a folder of input tables."""
+"""The metric reports run on a lake or on a folder of received tables."""
 
 from __future__ import annotations
 
@@ -6,108 +6,121 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.analytics import drops, estimates, incidents, summaries
-from daybook.feeds import CUSTOMERS, OPS_EVENTS, SITE_DAY
+from daybook.feeds import CUSTOMERS, DAILY_FEEDS, OPS_EVENTS, SITE_DAY
 from daybook.operators.baseline import find_drops
 from daybook.operators.calendar import REPORTING_YEAR, date_dimension
-from daybook.sources.inputs import Inputs
+from daybook.operators.readings import unstack
+from daybook.sources.stages import open_stages
 
 
 def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published revenue of all sites, numbered in date order."""
-    return summaries.ordered_series(Inputs(spark, data_dir).revenue(), "revenue")
+    return summaries.ordered_series(open_stages(spark, data_dir).revenue(), "revenue")
 
 
 def metric_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published metrics with their coverage and range of values."""
-    return summaries.inventory(Inputs(spark, data_dir).metrics())
+    return summaries.inventory(open_stages(spark, data_dir).metrics())
 
 
 def daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts side by side, with conversion, order value and acquisition cost."""
-    return summaries.scorecard(Inputs(spark, data_dir).daily_metrics())
+    return summaries.scorecard(open_stages(spark, data_dir).daily_metrics())
 
 
 def company_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One company-wide value per day and metric."""
-    return summaries.company_totals(Inputs(spark, data_dir).metrics())
+    return summaries.company_totals(open_stages(spark, data_dir).metrics())
 
 
-def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_rollup(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """Each site's metrics by month, quarter and year."""
-    return summaries.calendar_rollup(Inputs(spark, data_dir).metrics(), date_dimension(spark))
+    metrics = open_stages(spark, data_dir).metrics()
+    return summaries.calendar_rollup(metrics, date_dimension(spark, period))
 
 
-def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_profile(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """Each series' weekly rhythm, which tells a quiet weekend from a real drop."""
-    return summaries.weekday_profile(Inputs(spark, data_dir).readings(), date_dimension(spark))
+    readings = open_stages(spark, data_dir).readings()
+    return summaries.weekday_profile(readings, date_dimension(spark, period))
 
 
 def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily metric with its moving means and its change against a week earlier."""
-    return summaries.rolling(Inputs(spark, data_dir).daily_metrics())
+    return summaries.rolling(open_stages(spark, data_dir).daily_metrics())
 
 
 def customer_base_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's cumulative net customer growth and its distance from the peak."""
-    return summaries.customer_base(Inputs(spark, data_dir).fact(CUSTOMERS))
+    return summaries.customer_base(open_stages(spark, data_dir).fact(CUSTOMERS))
 
 
 def metric_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which a metric of a site falls well below its trailing baseline."""
-    inputs = Inputs(spark, data_dir)
+    stages = open_stages(spark, data_dir)
     # Judged apart from the events, the daily metrics keep their partitioning by site.
-    daily = find_drops(inputs.daily_metrics().drop("was_missing"))
-    return daily.unionByName(find_drops(inputs.event_metrics()))
+    daily = find_drops(stages.daily_metrics().drop("was_missing"))
+    return daily.unionByName(find_drops(stages.event_metrics()))
 
 
 def drop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics' drops, with those on consecutive days merged into one episode."""
-    return drops.episodes(find_drops(Inputs(spark, data_dir).daily_metrics()))
+    return drops.episodes(find_drops(open_stages(spark, data_dir).daily_metrics()))
 
 
 def revenue_drop_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each revenue drop, the three other metrics that moved most on that day."""
-    return drops.biggest_movers(Inputs(spark, data_dir).daily_metrics())
+    return drops.biggest_movers(open_stages(spark, data_dir).daily_metrics())
 
 
 def top_revenue_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten costliest revenue drops across all sites."""
-    return drops.costliest_per_month(find_drops(Inputs(spark, data_dir).revenue()))
+    return drops.costliest_per_month(find_drops(open_stages(spark, data_dir).revenue()))
 
 
 def drop_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revenue drop with the site's most recent deploy or configuration change."""
-    inputs = Inputs(spark, data_dir)
-    revenue_drops = find_drops(inputs.revenue()).select(*SITE_DAY, F.col("value").alias("revenue"))
-    return incidents.with_last_change(revenue_drops, inputs.clean(OPS_EVENTS))
+    stages = open_stages(spark, data_dir)
+    revenue_drops = find_drops(stages.revenue()).select(*SITE_DAY, F.col("value").alias("revenue"))
+    return incidents.with_last_change(revenue_drops, stages.clean(OPS_EVENTS))
 
 
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every daily metric moved during each logged incident."""
-    inputs = Inputs(spark, data_dir)
-    return incidents.impact(inputs.daily_metrics(), inputs.clean(OPS_EVENTS))
+    stages = open_stages(spark, data_dir)
+    return incidents.impact(stages.daily_metrics(), stages.clean(OPS_EVENTS))
 
 
 def change_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each site's deploys and configuration changes are followed by an incident."""
-    return incidents.change_failure_rate(Inputs(spark, data_dir).clean(OPS_EVENTS))
+    return incidents.change_failure_rate(open_stages(spark, data_dir).clean(OPS_EVENTS))
 
 
-def ops_counts_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def ops_counts_dense(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """The event counts as a gap-free daily table with one column per type."""
-    return incidents.dense_event_counts(Inputs(spark, data_dir).clean(OPS_EVENTS), REPORTING_YEAR)
+    events = open_stages(spark, data_dir).clean(OPS_EVENTS)
+    return incidents.dense_event_counts(events, period)
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated real events and reporting sites per period, straight from the uncleaned log."""
-    return estimates.distinct_events(Inputs(spark, data_dir).typed(OPS_EVENTS))
+    return estimates.distinct_events(open_stages(spark, data_dir).typed(OPS_EVENTS))
 
 
-def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_metric_quantiles(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """The monthly median, 95th and 99th percentile of every daily metric across all sites."""
-    return estimates.monthly_quantiles(Inputs(spark, data_dir).readings(), REPORTING_YEAR)
+    readings = unstack(open_stages(spark, data_dir).daily_records(*DAILY_FEEDS))
+    return estimates.monthly_quantiles(readings, period)
 
 
 def approx_noisy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of site and event type that flood the operations log."""
-    return estimates.noisy_sources(Inputs(spark, data_dir).typed(OPS_EVENTS))
+    return estimates.noisy_sources(open_stages(spark, data_dir).typed(OPS_EVENTS))

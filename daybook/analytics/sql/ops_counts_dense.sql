@@ -11,7 +11,9 @@ SELECT
         AS scheduled_maintenance_count,
     sum(if(event_type = 'unknown', event_count, 0))::BIGINT AS unknown_count,
     sum(if(
-        event_type NOT IN ('deploy', 'incident', 'config_change', 'scheduled_maintenance', 'unknown'),
+        event_type NOT IN (
+            'deploy', 'incident', 'config_change', 'scheduled_maintenance', 'unknown'
+        ),
         event_count, 0))::BIGINT AS other_count
 FROM site_days LEFT JOIN silver_ops_events USING (site_id, date)
 GROUP BY ALL

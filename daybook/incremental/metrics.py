@@ -17,10 +17,11 @@ from daybook.incremental.events import event_memory, remember_new_events
 from daybook.operators.merge import accumulate, narrowed, new_arrivals
 from daybook.operators.readings import STACK_KEY, STACK_SCHEMA, fill_value, unstack
 from daybook.operators.reshape import fact_rows, metric_rows, union_all
-from daybook.session import concurrently
+from daybook.session import side_by_side
 from daybook.sources.lake import METRIC_SCHEMA, Lake
 
 _CHANGE_SCHEMA = METRIC_SCHEMA | {"old_value": "double", "inserted": "boolean"}
+_GAP_SCHEMA = {name: METRIC_SCHEMA[name] for name in METRIC_KEY}
 _TOTALS_SCHEMA = {
     "site_id": "bigint",
     "metric_name": "string",
@@ -34,8 +35,8 @@ class LiveMetrics:
     """Equal, after every refresh, to a long table rebuilt from everything that has arrived.
 
     Refreshes must come in order of arrival, because the first arrival of a record wins. History
-    is never cleaned again. Three tables of state stand in for it: the daily records and the events
-    seen so far, and each series' running total, from which its mean follows.
+    is never cleaned again. Tables of state stand in for it: the daily records and the events seen
+    so far, each series' running total, from which its mean follows, and the gaps it fills.
 
     The long table's load is written last and decides whether a refresh happened. State that a
     failed refresh left under the same load number is ignored, and overwritten by the next one.
@@ -46,6 +47,7 @@ class LiveMetrics:
         self._table = lake.keyed_table("gold/fact_metric_live", _CHANGE_SCHEMA, *METRIC_KEY)
         self._records = lake.keyed_table("state/live_metrics/records", STACK_SCHEMA, *STACK_KEY)
         self._totals = lake.keyed_table("state/live_metrics/totals", _TOTALS_SCHEMA, *SERIES)
+        self._gaps = lake.keyed_table("state/live_metrics/gaps", _GAP_SCHEMA, *METRIC_KEY)
         self._events = event_memory(lake, "state/live_metrics/events")
 
     def read(self) -> DataFrame:
@@ -59,7 +61,7 @@ class LiveMetrics:
             steps.append(lambda: self._event_changes(events, load_no))
         elif self._events.last_load():
             raise ValueError("this table holds event metrics, so every refresh needs the events")
-        changes = union_all(concurrently(self._spark, lambda step: step(), steps))
+        changes = union_all(side_by_side(self._spark, *steps))
         stored = self._table.upsert(changes, load_no)
         moved = differs(F.col("old_value"), F.col("value"))
         return stored.where(F.col("inserted") | moved).selectExpr(
@@ -82,8 +84,12 @@ class LiveMetrics:
             F.lit(True).alias("inserted"),
         )
 
-        means = self._update_means(fresh.where(mean_filled), load_no)
-        gaps = unstack(self._records.history(as_of=load_no), "load_no").where(needs_mean)
+        means, _ = side_by_side(
+            self._spark,
+            lambda: self._update_means(fresh.where(mean_filled), load_no),
+            lambda: self._gaps.upsert(fresh.where(needs_mean), load_no),
+        )
+        gaps = self._gaps.history(as_of=load_no)
         filled = gaps.join(means, list(SERIES)).selectExpr(
             *METRIC_KEY,
             "mean AS value",

@@ -1,4 +1,4 @@
-"""The incremental jobs run on a folder of input tables, whose rows come in loads by arrival date."""
+"""The incremental jobs run on received tables, whose rows come in loads by arrival date."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ from daybook.operators.cleaning import clean_rows
 from daybook.operators.deliveries import latest_deliveries
 from daybook.operators.readings import stack_feeds
 from daybook.operators.reshape import fact_rows
-from daybook.sources.inputs import Inputs
 from daybook.sources.lake import Lake
+from daybook.sources.stages import Received
 
 MID_YEAR = dt.date(2025, 6, 30)
 OUTAGE_DAY = dt.date(2025, 7, 20)
@@ -38,8 +38,8 @@ def _arrived_after(day: dt.date) -> Column:
 def bronze_incremental_load(
     spark: SparkSession, data_dir: str, cutoff: dt.date = YEAR_END_FREEZE
 ) -> DataFrame:
-    """Load bronze events up to a day, then the rest with some overlap; measure each arrival date."""
-    lake, typed = Lake.scratch(spark), Inputs(spark, data_dir).typed(OPS_EVENTS)
+    """Load bronze events up to a day, then the rest with an overlap; measure each arrival date."""
+    lake, typed = Lake.scratch(spark), Received(spark, data_dir).typed(OPS_EVENTS)
     reloaded_after = cutoff - dt.timedelta(days=RELOADED_DAYS)
     events.load_arrival_dates(lake, OPS_EVENTS, typed.where(~_arrived_after(cutoff)), 1)
     events.load_arrival_dates(lake, OPS_EVENTS, typed.where(_arrived_after(reloaded_after)), 2)
@@ -55,7 +55,7 @@ def merge_late_events(
     spark: SparkSession, data_dir: str, cutoff: dt.date = OUTAGE_DAY
 ) -> DataFrame:
     """Build silver events from the arrivals up to a day, then merge in all that came later."""
-    lake, typed = Lake.scratch(spark), Inputs(spark, data_dir).typed(OPS_EVENTS)
+    lake, typed = Lake.scratch(spark), Received(spark, data_dir).typed(OPS_EVENTS)
     events.merge_into_silver(lake, typed.where(_arrived_by(cutoff)), 1)
     events.merge_into_silver(lake, typed.where(~_arrived_by(cutoff)), 2)
     return events.with_load_no(lake.silver(OPS_EVENTS)).read()
@@ -65,16 +65,16 @@ def backfill_ops_fact(
     spark: SparkSession, data_dir: str, period: Period = OUTAGE_MONTH
 ) -> DataFrame:
     """Publish the event fact from on-time rows only, then rebuild one period with the late ones."""
-    lake, inputs = Lake.scratch(spark, facts_by_date=True), Inputs(spark, data_dir)
-    on_time = inputs.typed(OPS_EVENTS).where("ingestion_date <= date")
+    lake, received = Lake.scratch(spark, by_date=["gold"]), Received(spark, data_dir)
+    on_time = received.typed(OPS_EVENTS).where("ingestion_date <= date")
     lake.fact(OPS_EVENTS).replace(fact_rows(clean_rows(on_time, OPS_EVENTS), OPS_EVENTS))
-    events.backfill_event_fact(lake, inputs.clean(OPS_EVENTS), period)
+    events.backfill_event_fact(lake, received.clean(OPS_EVENTS), period)
     return lake.fact(OPS_EVENTS).read().withColumn("backfilled", period.contains())
 
 
 def upsert_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the sales feed in three loads to a table in which the latest correction wins."""
-    lake, typed = Lake.scratch(spark), Inputs(spark, data_dir).typed(SALES)
+    lake, typed = Lake.scratch(spark), Received(spark, data_dir).typed(SALES)
     second_half, year_end = _arrived_after(MID_YEAR), _arrived_after(YEAR_END_FREEZE)
     for in_load in (~second_half, second_half & ~year_end, year_end):
         sales.apply_corrections(lake, typed.where(in_load))
@@ -84,7 +84,7 @@ def upsert_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each day's sales, with the dates between which it was current."""
     lake = Lake.scratch(spark)
-    sales.build_sales_history(lake, Inputs(spark, data_dir).typed(SALES))
+    sales.build_sales_history(lake, Received(spark, data_dir).typed(SALES))
     return sales.sales_history(lake).read()
 
 
@@ -92,8 +92,8 @@ def refresh_metrics_incremental(
     spark: SparkSession, data_dir: str, cutoff: dt.date = YEAR_END_FREEZE
 ) -> DataFrame:
     """Publish the long table as of a day, refresh it with later arrivals, and list the changes."""
-    inputs, metrics = Inputs(spark, data_dir), LiveMetrics(Lake.scratch(spark))
-    daily, log = stack_feeds(inputs.all_typed(*DAILY_FEEDS)), inputs.typed(OPS_EVENTS)
+    received, metrics = Received(spark, data_dir), LiveMetrics(Lake.scratch(spark))
+    daily, log = stack_feeds(received.all_typed(*DAILY_FEEDS)), received.typed(OPS_EVENTS)
     early = _arrived_by(cutoff)
     metrics.refresh(daily.where(early), log.where(early))
     return metrics.refresh(daily.where(~early), log.where(~early))
@@ -101,4 +101,4 @@ def refresh_metrics_incremental(
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that senders added, withdrew or restated from one run's file to the next."""
-    return snapshots.changed_lines(latest_deliveries(Inputs(spark, data_dir).deliveries()))
+    return snapshots.changed_lines(latest_deliveries(Received(spark, data_dir).deliveries()))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from daybook.feeds import SALES, SITE_DAY
 from daybook.operators.dedup import keep_first
 from daybook.operators.merge import narrowed, with_stored
-from daybook.plans.layers import JobReport, publish
 from daybook.sources.keyed_table import KeyedTable
 from daybook.sources.lake import Lake
-from daybook.sources.tables import ParquetTable
+from daybook.sources.tables import JobReport, ParquetTable
 
 HISTORY_SCHEMA = {
     "site_id": "bigint",
@@ -82,4 +81,4 @@ def sales_history(lake: Lake) -> ParquetTable:
 
 
 def build_sales_history(lake: Lake, typed: DataFrame) -> JobReport:
-    return publish(sales_history(lake), version_history(typed))
+    return sales_history(lake).publish(version_history(typed))

@@ -33,13 +33,9 @@ def site_and_day_effects(readings: DataFrame, period: Period) -> DataFrame:
         "site-revenue",
     )
     effects = f"array({', '.join(f'{effect!r}D' for effect in _day_effects(sites, period))})"
-    residual = f"ln(point.revenue) - {effects}[point.day]"
+    residuals = f"aggregate(points, 0D, (sum, p) -> sum + ln(p.revenue) - {effects}[p.day])"
     return (
-        sites.selectExpr(
-            "site_id",
-            "points",
-            f"aggregate(points, 0D, (sum, point) -> sum + {residual}) / size(points) AS site_effect",
-        )
+        sites.selectExpr("site_id", "points", f"{residuals} / size(points) AS site_effect")
         .select("site_id", "site_effect", F.inline("points"))
         .selectExpr(
             "site_id", "date", "revenue", f"exp(site_effect + {effects}[day]) AS expected_revenue"

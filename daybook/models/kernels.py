@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,33 @@ from pyspark import cloudpickle
 
 Columns = dict[str, np.ndarray | list]
 SeriesKernel = Callable[[np.ndarray, np.ndarray], Columns]
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def on_series(kernel: SeriesKernel, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
-    """Adapt a function of a series' dates and values, in date order, to ``applyInArrow``.
+def on_series(kernel: SeriesKernel, schema: pa.Schema) -> BatchFunction:
+    """Adapt a function of a series' dates and values, in date order, to ``mapInArrow``.
 
-    Columns of the schema that the kernel doesn't return are the series' key.
+    Each input row is one series, with its ``points`` in any order. Columns of the schema that the
+    kernel doesn't return are the series' key. NaN in a result stands for null.
     """
 
-    def apply(series: pa.Table) -> pa.Table:
-        dates = series["date"].to_numpy()
-        order = np.argsort(dates)
-        result = kernel(dates[order], series["value"].to_numpy()[order])
-        length = len(next(iter(result.values())))
-        key = {n: pa.repeat(series[n][0], length) for n in schema.names if n not in result}
-        return pa.table({**key, **result}, schema=schema)
+    def results(points: pa.ListArray) -> Iterator[Columns]:
+        dates, values = (part.to_numpy(zero_copy_only=False) for part in points.flatten().flatten())
+        bounds = np.cumsum([0, *points.value_lengths().to_numpy()])
+        for start, stop in pairwise(bounds):
+            order = start + np.argsort(dates[start:stop])
+            yield kernel(dates[order], values[order])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            fitted = list(results(batch["points"]))
+            lengths = [len(next(iter(series.values()))) for series in fitted]
+            keys = batch.drop_columns("points").take(np.repeat(np.arange(len(batch)), lengths))
+            columns = {name: keys[name] for name in keys.column_names}
+            for name in fitted[0]:
+                column = np.concatenate([series[name] for series in fitted])
+                columns[name] = pa.array(column, schema.field(name).type, from_pandas=True)
+            yield pa.RecordBatch.from_pydict(columns, schema)
 
     return apply
 
@@ -60,7 +73,7 @@ def smooth_by_weekday(
     """Exponential smoothing with a level and an additive term per weekday."""
     weekdays = (dates.astype(np.int64) % 7).tolist()
     level, terms = float(values[0]), [0.0] * 7
-    expected, levels = [None], [level]
+    expected, levels = [np.nan], [level]
     for weekday, value in zip(weekdays[1:], values[1:].tolist(), strict=True):
         expected.append(level + terms[weekday])
         error = value - expected[-1]
@@ -104,7 +117,7 @@ def _best_cut(values: np.ndarray, min_rows: int, max_cost_share: float) -> int |
     return int(left[best]) if cost - savings[best] < max_cost_share * cost else None
 
 
-def day_equations(day_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def day_equations(day_count: int) -> BatchFunction:
     """A task's share of the normal equations for day effects, with site effects eliminated.
 
     Input rows hold one site's day numbers and values. Output rows are the non-zero cells of a

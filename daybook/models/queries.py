@@ -1,4 +1,4 @@
-"""The models fitted to a folder of input tables."""
+"""The models fitted to a lake or to a folder of received tables."""
 
 from __future__ import annotations
 
@@ -10,77 +10,95 @@ from daybook.feeds import APP_PERFORMANCE, MARKETING, OPS_EVENTS, SALES, WEB_TRA
 from daybook.models import classifier, clusters, effects, revenue, root_cause, series, unusual
 from daybook.operators.baseline import find_drops
 from daybook.operators.calendar import REPORTING_YEAR
-from daybook.sources.inputs import Inputs
+from daybook.sources.stages import open_stages
 
-LAST_QUARTER = dt.date(2025, 10, 1)
+# October to December.
+LAST_QUARTER_DAYS = 92
 
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' normal level and spread, free of the incident days that distort a mean."""
-    return series.clipped_baseline(Inputs(spark, data_dir).readings())
+    return series.clipped_baseline(open_stages(spark, data_dir).readings())
 
 
 def seasonal_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """An expected revenue for each day that follows the site's level and weekly rhythm."""
-    return series.smoothed_revenue(Inputs(spark, data_dir).readings(SALES))
+    return series.smoothed_revenue(open_stages(spark, data_dir).readings(SALES))
 
 
 def revenue_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's revenue in stretches of steady level, to tell lasting shifts from short dips."""
-    return series.revenue_levels(Inputs(spark, data_dir).readings(SALES))
+    return series.revenue_levels(open_stages(spark, data_dir).readings(SALES))
 
 
-def trend_weekend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_weekend_model(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """Growth and weekend effect of every site's daily metrics."""
-    return series.trend_and_weekend(Inputs(spark, data_dir).readings(), REPORTING_YEAR)
+    return series.trend_and_weekend(open_stages(spark, data_dir).readings(), period)
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which metrics move with each site's revenue, or lead it by a few days."""
-    return series.lead_correlations(Inputs(spark, data_dir).readings())
+    return series.lead_correlations(open_stages(spark, data_dir).readings())
 
 
-def site_and_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_and_day_effects(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """Each day's revenue against what the site's size and the company's day would suggest."""
-    return effects.site_and_day_effects(Inputs(spark, data_dir).readings(SALES), REPORTING_YEAR)
+    readings = open_stages(spark, data_dir).readings(SALES)
+    return effects.site_and_day_effects(readings, period)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """A forecast of the year's last two weeks of revenue, beside what happened."""
-    return revenue.forecast_revenue(Inputs(spark, data_dir).readings(SALES), REPORTING_YEAR)
+    return revenue.forecast_revenue(open_stages(spark, data_dir).readings(SALES), period)
 
 
-def learned_revenue_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_revenue_fill(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """Missing and held-out revenue estimated from orders, traffic and the calendar."""
-    readings = Inputs(spark, data_dir).readings(SALES, WEB_TRAFFIC)
-    return revenue.estimate_missing_revenue(readings, REPORTING_YEAR)
+    readings = open_stages(spark, data_dir).readings(SALES, WEB_TRAFFIC)
+    return revenue.estimate_missing_revenue(readings, period)
 
 
-def site_week_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_week_clusters(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """The sites in four groups by the shape of their weekly revenue."""
-    return clusters.cluster_sites(Inputs(spark, data_dir).readings(SALES), REPORTING_YEAR)
+    return clusters.cluster_sites(open_stages(spark, data_dir).readings(SALES), period)
 
 
-def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_days(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """How unusual each site's day is across all daily metrics together."""
-    return unusual.unusual_days(Inputs(spark, data_dir).readings(), REPORTING_YEAR)
+    return unusual.unusual_days(open_stages(spark, data_dir).readings(), period)
 
 
 def incident_day_classifier(
-    spark: SparkSession, data_dir: str, test_from: dt.date = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_YEAR,
+    test_days: int = LAST_QUARTER_DAYS,
 ) -> DataFrame:
     """The last quarter's days scored as incident days, by a model of the quarters before."""
-    inputs = Inputs(spark, data_dir)
+    stages = open_stages(spark, data_dir)
+    test_from = period.last - dt.timedelta(days=test_days - 1)
     return classifier.score_incident_days(
-        inputs.readings(), inputs.clean(OPS_EVENTS), REPORTING_YEAR, test_from
+        stages.readings(), stages.clean(OPS_EVENTS), period, test_from
     )
 
 
 def incident_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely chain of causes behind each revenue drop episode."""
-    inputs = Inputs(spark, data_dir)
+    stages = open_stages(spark, data_dir)
     return root_cause.explain_revenue_drops(
-        find_drops(inputs.revenue()),
-        inputs.readings(SALES, WEB_TRAFFIC, APP_PERFORMANCE, MARKETING),
-        inputs.clean(OPS_EVENTS),
+        find_drops(stages.revenue()),
+        stages.readings(SALES, WEB_TRAFFIC, APP_PERFORMANCE, MARKETING),
+        stages.clean(OPS_EVENTS),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybook.feeds import SITE_DAY
 from daybook.functions.arithmetic import add_up, finite, positive
 from daybook.models.series import reported_revenue
-from daybook.operators.calendar import Period, calendar_window
+from daybook.operators.calendar import Period, calendar_window, whole_timeline
 from daybook.operators.reshape import widen
 
 NAIVE_VALUES = 28
@@ -114,10 +114,9 @@ def estimate_missing_revenue(
         add_up(F.zeroifnull(name) * F.col(f"{name}_weight") for name in estimates),
         add_up(map(F.col, weights)),
     )
-    in_order = site.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         _with_weekday_factor(days)
-        .withColumns({**estimates, "mean_fill": F.avg(known).over(in_order)})
+        .withColumns({**estimates, "mean_fill": F.avg(known).over(whole_timeline("site_id"))})
         .withColumns(weights)
         .where("known IS NULL AND mean_fill IS NOT NULL")
         .select(

@@ -25,10 +25,14 @@ def reported_revenue(readings: DataFrame) -> DataFrame:
 def _per_series(
     points: DataFrame, key: Sequence[str], kernel: kernels.SeriesKernel, columns: str
 ) -> DataFrame:
-    series = points.select(*key, "date", "value")
+    """Apply a kernel to each series, which has at most one point a day.
+
+    Series travel to Python as one row each, thousands to a batch; a call per group would cost
+    more than the kernel itself.
+    """
+    series = points.groupBy(*key).agg(F.collect_list(F.struct("date", "value")).alias("points"))
     schema = StructType([*series.select(*key).schema, *StructType.fromDDL(columns)])
-    apply = kernels.on_series(kernel, to_arrow_schema(schema))
-    return series.groupBy(*key).applyInArrow(apply, schema)
+    return series.mapInArrow(kernels.on_series(kernel, to_arrow_schema(schema)), schema)
 
 
 def clipped_baseline(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -116,9 +120,8 @@ def lead_correlations(
     The correlation is null if either side never changes.
     """
     others = [name for name in DAILY_METRICS if name != target]
-    later = [
-        F.max(target).over(calendar_window(["site_id"], lag, lag)) for lag in range(max_lag_days + 1)
-    ]
+    lags = range(max_lag_days + 1)
+    later = [F.max(target).over(calendar_window(["site_id"], lag, lag)) for lag in lags]
     named_values = ", ".join(f"'{name}', {name}" for name in others)
     pairs = (
         widen(dated_values(readings), DAILY_METRICS)

@@ -24,15 +24,15 @@ def deviations(readings: DataFrame, metrics: Sequence[str] = DAILY_METRICS) -> D
     """One row per site and date, each metric as its signed distance from normal, in spreads.
 
     Normal is the site's median for that weekday plus the level of the surrounding four weeks, and
-    a spread is its usual distance from that. Values are compared by asinh, which acts like a
-    logarithm and also takes zeros and negative values. A metric that wasn't reported is null.
+    a spread is its usual distance from that. Values are compared on a signed log scale, which is
+    finite for zeros, negative and huge values too. A metric that wasn't reported is null.
     """
     nearby = (
         "PARTITION BY site_id ORDER BY date "
         f"RANGE BETWEEN {LEVEL_RADIUS_DAYS} PRECEDING AND {LEVEL_RADIUS_DAYS} FOLLOWING"
     )
     steps: list[Callable[[str], str]] = [
-        lambda m: f"asinh({m})",
+        lambda m: f"sign({m}) * log1p(abs({m}))",
         lambda m: f"{m} - median({m}) OVER (PARTITION BY site_id, weekday)",
         lambda m: f"{m} - avg(sign({m}) * least(abs({m}), {MAX_PULL})) OVER ({nearby})",
         lambda m: (

@@ -28,6 +28,17 @@ class Period:
     def year(cls, year: int) -> Period:
         return cls(dt.date(year, 1, 1), dt.date(year, 12, 31))
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """A period written as ``2025`` or as ``2025-07-01..2025-07-31``."""
+        if text.isdigit():
+            return cls.year(int(text))
+        first, _, last = text.partition("..")
+        return cls(dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     @property
     def day_count(self) -> int:
         return (self.last - self.first).days + 1
@@ -62,6 +73,12 @@ def calendar_window(key: Sequence[str | Column], start: int, end: int) -> Window
     return Window.partitionBy(*key).orderBy(F.unix_date("date")).rangeBetween(start, end)
 
 
+def whole_timeline(*key: str) -> WindowSpec:
+    """All of the key's rows in date order, which also fixes the order that doubles are added in."""
+    by_date = Window.partitionBy(*key).orderBy("date")
+    return by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def describe_days(days: DataFrame) -> DataFrame:
     """Add the calendar attributes of each row's ``date``."""
     return days.withColumns(
@@ -79,3 +96,10 @@ def describe_days(days: DataFrame) -> DataFrame:
 def date_dimension(spark: SparkSession, period: Period = REPORTING_YEAR) -> DataFrame:
     """One described row per day of the period."""
     return describe_days(period.days(spark))
+
+
+def calendar_covering(rows: DataFrame, date_columns: Sequence[str]) -> DataFrame:
+    """One described row per day of each year that occurs in any of the columns."""
+    years = rows.select(F.explode(F.array(*map(F.year, date_columns))).alias("year")).distinct()
+    days = F.expr("sequence(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY)")
+    return describe_days(years.select(F.explode(days).alias("date")))

@@ -19,6 +19,11 @@ def flag_missing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({missing_flag(name): F.isnull(name) for name in columns})
 
 
+def unfill(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Turn the values that are flagged as filled back into nulls."""
+    return rows.withColumns({n: F.when(~F.col(missing_flag(n)), F.col(n)) for n in columns})
+
+
 def fill_missing(
     rows: DataFrame, fills: Mapping[str, Fill], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The general-purpose operators applied to a folder of input tables."""
+"""The general-purpose operators applied to a folder of received tables."""
 
 from __future__ import annotations
 
@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.feeds import MARKETING
+from daybook.operators.cleaning import kept_rows
 from daybook.operators.degrade import blank_cells, delay_arrivals, repeat_rows
 from daybook.operators.impute import fill_missing, flag_missing
 from daybook.operators.numbering import with_event_ids
-from daybook.sources.inputs import Inputs
+from daybook.sources.stages import Received
 
 ORDER_KEY = ["o_orderkey"]
 
 
 def fill_table_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing spend with the mean over all sites, so that sites that never report get one."""
-    kept = Inputs(spark, data_dir).kept(MARKETING).drop("ingestion_date")
+    kept = kept_rows(Received(spark, data_dir).typed(MARKETING), MARKETING).drop("ingestion_date")
     return fill_missing(flag_missing(kept, MARKETING.fills), MARKETING.fills)
 
 
 def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of the ``events`` table a running id in the operations log's format."""
-    events = Inputs(spark, data_dir).table("events")
+    events = Received(spark, data_dir).table("events")
     rows = events.select("ts", F.col("event_id").alias("source_event_id"), "event_type")
     return with_event_ids(rows, order=rows.columns).select(
         "event_id", "source_event_id", F.to_date("ts").alias("date"), "event_type"
@@ -32,19 +33,19 @@ def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def degrade_null_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``orders`` table with one in a hundred customer keys and prices blanked."""
     columns = ["o_custkey", "o_totalprice"]
-    orders = Inputs(spark, data_dir).table("orders").select(*ORDER_KEY, "o_orderstatus", *columns)
+    orders = Received(spark, data_dir).table("orders").select(*ORDER_KEY, "o_orderstatus", *columns)
     return blank_cells(orders, ORDER_KEY, columns)
 
 
 def degrade_repeat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``orders`` table plus one random copy for every two hundred rows."""
     columns = ["o_custkey", "o_orderstatus", "o_totalprice"]
-    orders = Inputs(spark, data_dir).table("orders").select(*ORDER_KEY, *columns)
+    orders = Received(spark, data_dir).table("orders").select(*ORDER_KEY, *columns)
     return repeat_rows(orders, ORDER_KEY).select(*ORDER_KEY, "copy_no", *columns)
 
 
 def degrade_late_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with an arrival date that, one time in fifty, is one to five days late."""
-    orders = Inputs(spark, data_dir).table("orders")
+    orders = Received(spark, data_dir).table("orders")
     dated = orders.select(*ORDER_KEY, F.to_date("o_orderdate").alias("date"))
     return delay_arrivals(dated, ORDER_KEY)

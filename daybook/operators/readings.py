@@ -1,16 +1,16 @@
 """All daily feeds cleaned together, straight into long form.
 
 A *reading* is a metric row before filling: its value is null where the site reported none.
-Cleaning the feeds as one stack takes two shuffles in all, and leaves the rows partitioned by site,
-so whatever is then computed per site or per series needs no further shuffle.
+Cleaning the five feeds as one stack takes two shuffles in all: one by business key, which drops
+the repeats, and one by site.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.feeds import (
@@ -21,9 +21,8 @@ from daybook.feeds import (
     SITE_DAY,
     Feed,
 )
-from daybook.operators.dedup import keep_first_arrival
-from daybook.operators.impute import missing_flag
-from daybook.operators.reshape import metric_rows, union_all
+from daybook.operators.calendar import whole_timeline
+from daybook.operators.reshape import union_all
 
 _SLOTS = [f"measure_{n}" for n in range(max(len(feed.measures) for feed in DAILY_FEEDS))]
 
@@ -37,7 +36,9 @@ STACK_SCHEMA = {
 }
 
 
-def stack_feeds(typed: Mapping[Feed, DataFrame]) -> DataFrame:
+def stack_feeds(
+    typed: Mapping[Feed, DataFrame], carried: Sequence[str] = ("ingestion_date",)
+) -> DataFrame:
     """Typed rows of several daily feeds in one frame, their measures in numbered columns."""
 
     def stacked(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def stack_feeds(typed: Mapping[Feed, DataFrame]) -> DataFrame:
         return rows.selectExpr(
             *SITE_DAY,
             f"'{feed.source}' AS source",
-            "ingestion_date",
+            *carried,
             *(f"CAST({name} AS double) AS {slot}" for name, slot in slots),
         )
 
@@ -59,28 +60,12 @@ def _metric_in_slot(position: int) -> str:
     return f"CASE source {' '.join(cases)} END"
 
 
-def unstack(stacked: DataFrame, *carried: str) -> DataFrame:
-    """One reading per measure of each stacked row, with the ``carried`` columns."""
+def unstack(stacked: DataFrame) -> DataFrame:
+    """One reading per measure of each stacked row."""
     pairs = ", ".join(f"{_metric_in_slot(n)}, {slot}" for n, slot in enumerate(_SLOTS))
     # Unlike unpivot, stack keeps the partitioning of its input.
     unstacked = f"stack({len(_SLOTS)}, {pairs}) AS (metric_name, value)"
-    return stacked.selectExpr(*SITE_DAY, unstacked, *carried).where("metric_name IS NOT NULL")
-
-
-def to_readings(stacked: DataFrame) -> DataFrame:
-    """The readings of the first arrival of each site, day and feed."""
-    return unstack(keep_first_arrival(stacked, STACK_KEY).repartition("site_id"))
-
-
-def readings_from_silver(silver: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The same readings from stored silver tables, by blanking the values that were filled."""
-
-    def reported(feed: Feed, rows: DataFrame) -> DataFrame:
-        names = [measure.name for measure in feed.measures]
-        blanked = {name: F.when(~F.col(missing_flag(name)), F.col(name)) for name in names}
-        return metric_rows(rows.withColumns(blanked), feed)
-
-    return union_all(reported(feed, rows) for feed, rows in silver.items())
+    return stacked.selectExpr(*SITE_DAY, unstacked).where("metric_name IS NOT NULL")
 
 
 def fill_value(series_mean: Column) -> Column:
@@ -96,12 +81,7 @@ def fill_value(series_mean: Column) -> Column:
 def fill_readings(readings: DataFrame) -> DataFrame:
     """The published metric rows, with ``was_missing`` marking the filled ones."""
     # Ordering by date costs little here and spares the windows that follow their own sort.
-    series = (
-        Window.partitionBy(*SERIES)
-        .orderBy("date")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    filled = F.coalesce("value", fill_value(F.avg("value").over(series)))
+    filled = F.coalesce("value", fill_value(F.avg("value").over(whole_timeline(*SERIES))))
     return readings.withColumns({"was_missing": F.isnull("value"), "value": filled})
 
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from daybook.feeds import FEEDS, Feed
 from daybook.operators.calendar import REPORTING_YEAR, Period
 from daybook.plans import landing, layers
-from daybook.plans.layers import JobReport
-from daybook.session import concurrently
+from daybook.session import side_by_side
 from daybook.sources.lake import Lake
-from daybook.sources.tables import Table
+from daybook.sources.tables import JobReport, Table
 
 log = logging.getLogger(__name__)
 
@@ -51,86 +51,62 @@ class DailyRun:
 
     def from_rows(self, texts: Mapping[Feed, DataFrame]) -> RunReport:
         """Run the given feeds, starting from their text rows."""
+        lake, run_date = self.lake, self.run_date
 
-        def load(feed: Feed) -> str:
-            raw = self._stage(
-                f"raw/{feed.source}",
-                self.lake.raw(feed, self.run_date),
-                lambda: layers.land_feed(self.lake, feed, texts[feed], self.run_date),
-                str(self.run_date),
-            )
-            return self._bronze_stage(feed, layers.build_bronze, raw)
+        def load_bronze(feed: Feed) -> str:
+            land = partial(layers.land_feed, lake, feed, texts[feed], run_date)
+            raw = self._stage(lake.raw(feed, run_date), land, str(run_date))
+            load = partial(layers.build_bronze, lake, feed, run_date)
+            return self._stage(lake.bronze(feed), load, raw)
 
-        return self._refine(list(texts), load)
+        return self._refine(list(texts), load_bronze)
 
     def from_files(self, deliveries: DataFrame) -> RunReport:
         """Run all feeds, starting from the files delivered for the run date.
 
         Files with a wrong header are recorded and left out. No older file stands in for them.
         """
-        raw_files = self.lake.raw_files
+        lake, run_date = self.lake, self.run_date
+        land = partial(landing.land_run, lake, deliveries, run_date)
+        raw = self._stage(lake.raw_files, land, str(run_date))
 
-        def land() -> JobReport:
-            landed = landing.land_files(self.lake, deliveries, [self.run_date])
-            rejected = landing.record_rejected_files(self.lake, self.run_date)
-            log.info("rejected %d of %d landed files", rejected, landed)
-            return JobReport(raw_files.path, deliveries.schema.simpleString(), landed)
+        def load_bronze(feed: Feed) -> str:
+            load = partial(landing.build_bronze_from_files, lake, feed, run_date)
+            return self._stage(lake.bronze(feed), load, raw)
 
-        raw = self._stage("raw/files", raw_files, land, str(self.run_date))
-        return self._refine(
-            list(FEEDS), lambda feed: self._bronze_stage(feed, landing.build_bronze_from_files, raw)
-        )
+        return self._refine(FEEDS, load_bronze)
 
     def build_silver(self, feed: Feed) -> JobReport:
+        """The silver job; the recovery drill replaces it with one that fails."""
         return layers.build_silver(self.lake, feed)
 
-    def _bronze_stage(
-        self, feed: Feed, job: Callable[[Lake, Feed, dt.date], JobReport], raw: str
-    ) -> str:
-        return self._stage(
-            f"bronze/{feed.source}",
-            self.lake.bronze(feed),
-            lambda: job(self.lake, feed, self.run_date),
-            raw,
-        )
-
-    def _refine(self, feeds: list[Feed], load_bronze: Callable[[Feed], str]) -> RunReport:
+    def _refine(self, feeds: Sequence[Feed], load_bronze: Callable[[Feed], str]) -> RunReport:
         lake = self.lake
 
         def publish_fact(feed: Feed) -> str:
             bronze = load_bronze(feed)
-            silver = self._stage(
-                f"silver/{feed.source}", lake.silver(feed), lambda: self.build_silver(feed), bronze
-            )
-            return self._stage(
-                f"gold/{feed.fact}", lake.fact(feed), lambda: layers.build_fact(lake, feed), silver
-            )
-
-        facts = concurrently(lake.spark, publish_fact, feeds)
-        self._stage(
-            "gold/dim_date",
-            lake.calendar,
-            lambda: layers.build_calendar(lake, self.calendar),
-            f"{self.calendar.first}..{self.calendar.last}",
-        )
-        self._stage(
-            "gold/fact_metric_daily",
-            lake.metrics,
-            lambda: layers.build_metrics(lake, feeds),
-            *facts,
-        )
+            silver = self._stage(lake.silver(feed), partial(self.build_silver, feed), bronze)
+            return self._stage(lake.fact(feed), partial(layers.build_fact, lake, feed), silver)
+
+        def publish_calendar() -> str:
+            build = partial(layers.build_calendar, lake, self.calendar)
+            return self._stage(lake.calendar, build, str(self.calendar))
+
+        chains = [partial(publish_fact, feed) for feed in feeds]
+        *facts, _ = side_by_side(lake.spark, *chains, publish_calendar)
+        self._stage(lake.metrics, partial(layers.build_metrics, lake, feeds), *facts)
         log.info("ran %s; skipped %s", sorted(self.report.ran), sorted(self.report.skipped))
         return self.report
 
-    def _stage(self, name: str, table: Table, job: Callable[[], JobReport], *inputs: str) -> str:
+    def _stage(self, table: Table, job: Callable[[], JobReport], *inputs: str) -> str:
         """Bring one table up to date with the given input versions and return its own version."""
-        folder = table.folder
-        origin = ",".join(inputs)
+        name, folder, origin = self.lake.name_of(table), table.folder, ",".join(inputs)
         version, _, stamped_origin = (folder.read_text(STAMP_FILE) or "").partition(" ")
         if self.resume and stamped_origin == origin and table.is_complete():
             self.report.skipped.append(name)
             return version
         if version:
+            # A job that replaces only some partitions would leave the old stamp standing.
             folder.write_text(STAMP_FILE, "")
         self.report.ran[name] = job()
         version = uuid.uuid4().hex

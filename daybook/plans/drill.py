@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from daybook.feeds import Feed
 from daybook.operators.cleaning import clean_rows
 from daybook.plans.daily_run import DailyRun, RunReport
-from daybook.plans.layers import JobReport
 from daybook.sources.lake import Lake
-from daybook.sources.tables import MARK_SUCCESS
+from daybook.sources.tables import MARK_SUCCESS, JobReport
 
 log = logging.getLogger(__name__)
 

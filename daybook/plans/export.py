@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.feeds import DAILY_MEASURES
 from daybook.functions.arithmetic import round_half_away
-from daybook.plans.layers import publish
-from daybook.sources.lake import METRIC_SCHEMA
+from daybook.sources.lake import METRIC_SCHEMA, Lake
 from daybook.sources.tables import CsvTable
 
 NEVER_NEGATIVE_METRICS = ("error_rate_pct",)
@@ -26,8 +25,8 @@ def at_feed_precision(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("value", floored).withColumn("value", F.coalesce(*rounded, value))
 
 
-def export_metrics(metrics: DataFrame, path: str) -> CsvTable:
-    """Write the metric rows as UTF-8 header CSV, replacing an earlier export."""
-    export = CsvTable(metrics.sparkSession, path, METRIC_SCHEMA)
-    publish(export, at_feed_precision(metrics))
+def export_metrics(lake: Lake, metrics: DataFrame) -> CsvTable:
+    """Write the metric rows as UTF-8 header CSV, replacing the lake's earlier export."""
+    export = CsvTable(lake.spark, lake.path("export/fact_metric_daily"), METRIC_SCHEMA)
+    export.publish(at_feed_precision(metrics))
     return export

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from daybook.operators.deliveries import (
     records,
     with_header_status,
 )
-from daybook.plans.layers import JobReport, publish
 from daybook.sources.lake import Lake
-from daybook.sources.tables import ParquetTable
+from daybook.sources.tables import JobReport, ParquetTable, ddl
+
+log = logging.getLogger(__name__)
 
 REJECTED_FILE_SCHEMA = {
     "file_id": "bigint",
@@ -65,6 +67,13 @@ def record_rejected_files(lake: Lake, run_date: dt.date) -> int:
     return rejected_files(lake).replace_where(rejected, F.col("run_date") == run_date)
 
 
+def land_run(lake: Lake, deliveries: DataFrame, run_date: dt.date) -> JobReport:
+    """Land one run's files and record those that won't be loaded."""
+    landed = land_files(lake, deliveries, [run_date])
+    log.info("rejected %d of %d landed files", record_rejected_files(lake, run_date), landed)
+    return JobReport(lake.raw_files.path, ddl(lake.raw_files.schema), landed)
+
+
 def build_bronze_from_files(lake: Lake, feed: Feed, run_date: dt.date) -> JobReport:
     """Replace a bronze table with the lines of one run's files, each a site's whole history."""
-    return publish(lake.bronze(feed), read_landings(lake, feed, run_date).select(*feed.columns))
+    return lake.bronze(feed).publish(read_landings(lake, feed, run_date).select(*feed.columns))

@@ -6,73 +6,53 @@ A job is a single Spark action: row counts are gathered by the write itself.
 from __future__ import annotations
 
 import datetime as dt
-import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from daybook.feeds import FEEDS, Feed
-from daybook.operators.calendar import REPORTING_YEAR, Period, date_dimension
+from daybook.operators.calendar import REPORTING_YEAR, Period, calendar_covering, date_dimension
 from daybook.operators.cleaning import clean_rows, typed_rows
-from daybook.operators.reshape import fact_rows, long_table
+from daybook.operators.reshape import by_source, fact_rows, long_table
 from daybook.sources.lake import Lake
-from daybook.sources.tables import CsvTable, ParquetTable, RowCounter
-
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class JobReport:
-    """What a job wrote. ``rows_read`` is given by the jobs that take in rows of a feed."""
-
-    path: str
-    schema: str
-    rows_written: int
-    rows_read: int | None = None
-
-
-def publish(
-    table: ParquetTable | CsvTable, rows: DataFrame, read: RowCounter | None = None
-) -> JobReport:
-    """Replace the table, and report on it."""
-    written = table.replace(rows)
-    # An input that turns out to be empty is optimized away, and its counter with it.
-    rows_read = None if read is None else read.rows if written else 0
-    report = JobReport(table.path, rows.schema.simpleString(), written, rows_read)
-    log.info("%s", report)
-    return report
+from daybook.sources.tables import JobReport, RowCounter
 
 
 def land_feed(lake: Lake, feed: Feed, text: DataFrame, run_date: dt.date) -> JobReport:
     """Keep the rows as they were received, as header CSV in the run's raw folder."""
-    return publish(lake.raw(feed, run_date), text)
+    return lake.raw(feed, run_date).publish(text)
 
 
 def build_bronze(lake: Lake, feed: Feed, run_date: dt.date) -> JobReport:
     """Type one run's raw rows. A run holds the feed's whole history, so it replaces the table."""
     read = RowCounter()
     text = read.watch(lake.raw(feed, run_date).read())
-    return publish(lake.bronze(feed), typed_rows(text, feed), read)
+    return lake.bronze(feed).publish(typed_rows(text, feed), read)
 
 
 def build_silver(lake: Lake, feed: Feed) -> JobReport:
     """Clean bronze over all arrival dates, which files late records under their own day."""
     read = RowCounter()
     typed = read.watch(lake.bronze(feed).read())
-    return publish(lake.silver(feed), clean_rows(typed, feed), read)
+    return lake.silver(feed).publish(clean_rows(typed, feed), read)
 
 
 def build_fact(lake: Lake, feed: Feed) -> JobReport:
     """Publish a feed's fact table from its silver table."""
-    return publish(lake.fact(feed), fact_rows(lake.silver(feed).read(), feed))
+    return lake.fact(feed).publish(fact_rows(lake.silver(feed).read(), feed))
 
 
 def build_calendar(lake: Lake, period: Period = REPORTING_YEAR) -> JobReport:
     """Publish the calendar dimension."""
-    return publish(lake.calendar, date_dimension(lake.spark, period))
+    return lake.calendar.publish(date_dimension(lake.spark, period))
+
+
+def build_observed_calendar(lake: Lake, typed: Mapping[Feed, DataFrame]) -> JobReport:
+    """Publish a calendar that follows the data, so that no dated row is lost in a join with it."""
+    days = ["date", "ingestion_date"]
+    return lake.calendar.publish(calendar_covering(by_source(typed, *days), days))
 
 
 def build_metrics(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> JobReport:
     """Publish the long metric table from the fact tables."""
-    return publish(lake.metrics, long_table({feed: lake.fact(feed).read() for feed in feeds}))
+    return lake.metrics.publish(long_table({feed: lake.fact(feed).read() for feed in feeds}))

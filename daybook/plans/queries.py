@@ -1,7 +1,8 @@
-"""Each job run on a folder of input tables, returning what it stored.
+"""Each job run on a folder of received tables, returning what it stored.
 
 A query takes a new lake in the cluster's shared working folder, puts the job's input layer there,
-runs the job and reads its table back.
+runs the job and reads its table back. The input layer is read whole and only once, so it is stored
+without a folder per day.
 """
 
 from __future__ import annotations
@@ -29,14 +30,14 @@ from daybook.plans.drill import stop_and_resume
 from daybook.plans.export import export_metrics
 from daybook.quality.layer_checks import control_totals
 from daybook.session import concurrently
-from daybook.sources.inputs import Inputs
 from daybook.sources.lake import Lake
+from daybook.sources.stages import Received
 
 RUN_DATE = dt.date(2026, 1, 5)
 
 
 def _landed_files(spark: SparkSession, data_dir: str, *feeds: Feed) -> Lake:
-    lake, deliveries = Lake.scratch(spark), Inputs(spark, data_dir).deliveries()
+    lake, deliveries = Lake.scratch(spark), Received(spark, data_dir).deliveries()
     wanted = deliveries.where(F.col("file_name").isin([feed.file_name for feed in feeds]))
     landing.land_files(lake, wanted, landing.run_dates(wanted))
     return lake
@@ -62,7 +63,7 @@ def read_sales_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lake.scratch(spark)
-    layers.land_feed(lake, feed, Inputs(spark, data_dir).text(feed), RUN_DATE)
+    layers.land_feed(lake, feed, Received(spark, data_dir).text(feed), RUN_DATE)
     layers.build_bronze(lake, feed, RUN_DATE)
     return lake.bronze(feed).read()
 
@@ -98,8 +99,8 @@ def bronze_ops_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.scratch(spark)
-    lake.bronze(feed).replace(Inputs(spark, data_dir).typed(feed))
+    lake = Lake.scratch(spark, by_date=["silver"])
+    lake.bronze(feed).replace(Received(spark, data_dir).typed(feed))
     layers.build_silver(lake, feed)
     return lake.silver(feed).read()
 
@@ -134,45 +135,52 @@ def silver_ops_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(spark, data_dir, OPS_EVENTS)
 
 
-def _fact(lake: Lake, inputs: Inputs, feed: Feed) -> DataFrame:
-    lake.silver(feed).replace(inputs.clean(feed))
+def _fact(lake: Lake, received: Received, feed: Feed) -> DataFrame:
+    lake.silver(feed).replace(received.clean(feed))
     layers.build_fact(lake, feed)
     return lake.fact(feed).read()
 
 
 def gold_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five daily fact tables, and return them stacked under their ``fact_name``."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    lake, received = Lake.scratch(spark, by_date=[]), Received(spark, data_dir)
 
     def named_fact(feed: Feed) -> DataFrame:
-        return _fact(lake, inputs, feed).select(F.lit(feed.fact).alias("fact_name"), "*")
+        return _fact(lake, received, feed).select(F.lit(feed.fact).alias("fact_name"), "*")
 
     return union_all(concurrently(spark, named_fact, DAILY_FEEDS), fill_absent_columns=True)
 
 
 def gold_fact_ops_events_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the total event count per site, day and event type."""
-    return _fact(Lake.scratch(spark), Inputs(spark, data_dir), OPS_EVENTS)
+    return _fact(Lake.scratch(spark, by_date=[]), Received(spark, data_dir), OPS_EVENTS)
+
+
+def gold_dim_date_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a calendar of every year in which a record is dated or arrived."""
+    lake = Lake.scratch(spark)
+    layers.build_observed_calendar(lake, Received(spark, data_dir).all_typed())
+    return lake.calendar.read()
 
 
 def gold_fact_metric_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all six facts as one long table with a row per site, day and metric."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    concurrently(spark, lambda feed: lake.fact(feed).replace(inputs.fact(feed)), FEEDS)
+    lake, received = Lake.scratch(spark), Received(spark, data_dir)
+    concurrently(spark, lambda feed: lake.fact(feed).replace(received.fact(feed)), FEEDS)
     layers.build_metrics(lake)
     return lake.metrics.read()
 
 
 def daily_run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all feeds from raw CSV to gold, and account for each of the twenty tables written."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    DailyRun(lake, RUN_DATE).from_rows({feed: inputs.text(feed) for feed in FEEDS})
+    lake, received = Lake.scratch(spark), Received(spark, data_dir)
+    DailyRun(lake, RUN_DATE).from_rows(received.all_text())
     return control_totals(lake)
 
 
 def daily_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the newest run's delivered files into the long metric table."""
-    lake, deliveries = Lake.scratch(spark), Inputs(spark, data_dir).deliveries()
+    lake, deliveries = Lake.scratch(spark), Received(spark, data_dir).deliveries()
     newest = max(landing.run_dates(deliveries), default=RUN_DATE)
     DailyRun(lake, newest).from_files(deliveries)
     return lake.metrics.read()
@@ -181,11 +189,10 @@ def daily_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the event feed's run during silver, resume it, and return the long table it leaves."""
     lake = Lake.scratch(spark)
-    stop_and_resume(lake, RUN_DATE, {OPS_EVENTS: Inputs(spark, data_dir).text(OPS_EVENTS)})
+    stop_and_resume(lake, RUN_DATE, Received(spark, data_dir).all_text(OPS_EVENTS))
     return lake.metrics.read()
 
 
 def export_metrics_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the long table as CSV at the feeds' own precision, and read the export back."""
-    path = Lake.scratch(spark).path("export/fact_metric_daily")
-    return export_metrics(Inputs(spark, data_dir).metrics(), path).read()
+    return export_metrics(Lake.scratch(spark), Received(spark, data_dir).metrics()).read()

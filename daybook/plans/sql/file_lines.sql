@@ -6,7 +6,10 @@ WITH split AS (
             IF line != ''] AS lines
     FROM routed_files
 ), numbered AS (
-    SELECT * EXCLUDE (lines), unnest(lines) AS line_text, unnest(range(len(lines)))::INTEGER AS line_no
+    SELECT
+        * EXCLUDE (lines),
+        unnest(lines) AS line_text,
+        unnest(range(len(lines)))::INTEGER AS line_no
     FROM split
 ), celled AS (
     SELECT

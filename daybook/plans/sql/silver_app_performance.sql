@@ -2,7 +2,8 @@
 WITH kept AS (
     SELECT * FROM bronze_app_performance
     QUALIFY row_number() OVER (
-        PARTITION BY site_id, date ORDER BY ingestion_date, avg_response_time_ms, error_rate_pct) = 1
+        PARTITION BY site_id, date
+        ORDER BY ingestion_date, avg_response_time_ms, error_rate_pct) = 1
 )
 SELECT
     site_id,

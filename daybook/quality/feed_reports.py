@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.feeds import SERIES, SITE_DAY, Feed
+from daybook.feeds import ALLOWED_DELAY_DAYS, OPS_EVENTS, SERIES, SITE_DAY, Feed
 from daybook.operators.calendar import Period
 from daybook.operators.numbering import EVENT_ID_DIGITS, EVENT_ID_PREFIX
+from daybook.operators.readings import STACK_KEY
 from daybook.operators.reshape import by_source, union_all
 
 # An event number has at most 18 digits, which fit 60 bits.
@@ -30,33 +32,58 @@ def lateness(typed: Mapping[Feed, DataFrame]) -> DataFrame:
     return delays.withColumn("cumulative_share", share)
 
 
-def repeated_keys(typed: DataFrame, feed: Feed) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys sent more than once. More than one of ``variants`` means that the copies conflict.
 
-    Both counts of distinct values are partial aggregations, so a key that makes up much of the
-    feed is still counted in parallel.
+    Few keys repeat, so they are found first and only their rows are counted by distinct value.
+    Those counts are partial aggregations: a key that fills much of the feed is counted in parallel.
     """
-    values = [name for name in feed.columns if name not in (*feed.key, "ingestion_date")]
+    whole_key = F.struct(*key)
+    repeated = rows.groupBy(whole_key.alias("repeated")).count().where("count > 1")
+    values = [name for name in rows.columns if name not in (*key, "ingestion_date")]
     return (
-        typed.groupBy(*feed.key)
+        rows.join(repeated, whole_key == F.col("repeated"), "left_semi")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("ingestion_date").alias("arrival_dates"),
             F.count_distinct(F.struct(*values)).alias("variants"),
         )
-        .where("row_count > 1")
     )
 
 
-def duplicates(typed: Mapping[Feed, DataFrame]) -> DataFrame:
-    """``repeated_keys`` of all feeds; columns that are not in a feed's key are null."""
-    keys = dict.fromkeys(name for feed in typed for name in feed.key)
-    reports = [
-        repeated_keys(rows, feed).withColumn("source", F.lit(feed.source))
-        for feed, rows in typed.items()
-    ]
-    stacked = union_all(reports, fill_absent_columns=True)
-    return stacked.select("source", *keys, "row_count", "arrival_dates", "variants")
+def duplicates(daily: DataFrame, events: DataFrame) -> DataFrame:
+    """``repeated_keys`` of the stacked daily feeds and of the typed events, in one report.
+
+    Columns that are not in a feed's key are null.
+    """
+    days = repeated_keys(daily, STACK_KEY)
+    ids = repeated_keys(events, OPS_EVENTS.key).withColumn("source", F.lit(OPS_EVENTS.source))
+    return days.unionByName(ids, allowMissingColumns=True).select(
+        "source", *SITE_DAY, *OPS_EVENTS.key, "row_count", "arrival_dates", "variants"
+    )
+
+
+def freshness(
+    typed: Mapping[Feed, DataFrame], as_of: dt.date, allowed_delay_days: int = ALLOWED_DELAY_DAYS
+) -> DataFrame:
+    """Per site and source: the last day reported up to ``as_of``, and whether that is too long ago.
+
+    A site that appears in any feed is expected in all; one it never sent is stale, without a date.
+    """
+
+    def last_date(feed: Feed) -> Column:
+        in_scope = (F.col("source") == feed.source) & (F.col("date") <= as_of)
+        return F.max(F.when(in_scope, F.col("date"))).alias(feed.source)
+
+    return (
+        by_source(typed, *SITE_DAY)
+        .groupBy("site_id")
+        .agg(*map(last_date, typed))
+        .unpivot("site_id", [feed.source for feed in typed], "source", "last_date")
+        .withColumn("days_behind", F.datediff(F.lit(as_of), "last_date"))
+        .withColumn("is_stale", F.isnull("last_date") | (F.col("days_behind") > allowed_delay_days))
+    )
 
 
 def imputation(daily_metrics: DataFrame) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql.types import DataType
 from daybook.feeds import FEEDS, OPS_EVENTS, Feed
 from daybook.functions.arithmetic import add_up
 from daybook.operators.calendar import REPORTING_YEAR, Period
-from daybook.operators.reshape import union_all
+from daybook.operators.reshape import long_table, union_all
 from daybook.session import concurrently
 from daybook.sources.lake import METRIC_SCHEMA, Lake
 from daybook.sources.tables import ParquetTable
 
 # The nine daily metrics and at least one kind of event.
 MIN_METRIC_COUNT = 10
+# Two sums of the same values may differ by this share of the values' magnitude.
+SUMMING_NOISE = 1e-9
 
 
 def _check(name: str, observed: str, requirement: str) -> str:
@@ -125,6 +127,30 @@ def check_events_kept(lake: Lake) -> DataFrame:
     )
 
 
+def check_metric_totals(lake: Lake) -> DataFrame:
+    """Per metric: whether the long table adds up to what silver holds.
+
+    It doesn't once silver has taken in late events that gold has not been rebuilt for.
+    """
+    silver = long_table({feed: lake.silver(feed).read() for feed in FEEDS})
+    sides = [
+        silver.select("metric_name", F.col("value").alias("silver")),
+        lake.metrics.read().select("metric_name", F.col("value").alias("published")),
+    ]
+    totals = (
+        union_all(sides, fill_absent_columns=True)
+        .groupBy("metric_name")
+        .agg(
+            F.sum("silver").alias("silver_total"),
+            F.sum("published").alias("published_total"),
+            (F.sum(F.abs("silver")) * SUMMING_NOISE).alias("noise"),
+        )
+    )
+    close = F.abs(F.col("silver_total") - F.col("published_total")) <= F.col("noise")
+    both_null = F.isnull("silver_total") & F.isnull("published_total")
+    return totals.withColumn("passed", F.coalesce(close, both_null)).drop("noise")
+
+
 def control_totals(lake: Lake) -> DataFrame:
     """Rows, distinct dates and the sum of all measures of every table, to compare runs by."""
     tables = [lake.calendar, lake.metrics]
@@ -132,17 +158,28 @@ def control_totals(lake: Lake) -> DataFrame:
         tables += [lake.bronze(feed), lake.silver(feed), lake.fact(feed)]
     measures = {"value"} | {measure.name for feed in FEEDS for measure in feed.measures}
 
-    def totals(table: ParquetTable) -> DataFrame:
-        layer, name = table.path.split("/")[-2:]
+    def row_totals(table: ParquetTable) -> DataFrame:
         values = [F.col(column).cast("double") for column in table.schema if column in measures]
         values = values or [F.lit(None).cast("double")]
-        row_total = F.when(F.coalesce(*values).isNotNull(), add_up(map(F.zeroifnull, values)))
-        return table.read().select(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
+        total = F.when(F.coalesce(*values).isNotNull(), add_up(map(F.zeroifnull, values)))
+        name = F.lit(lake.name_of(table)).alias("name")
+        return table.read().select(name, "date", total.alias("total"), F.lit(True).alias("stored"))
+
+    # One row that counts for nothing keeps an empty table in the report.
+    names = F.lit([lake.name_of(table) for table in tables])
+    listed = lake.spark.range(1).select(F.explode(names).alias("name"))
+    return (
+        union_all(concurrently(lake.spark, row_totals, tables))
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("name")
+        .agg(
+            F.count("stored").alias("row_count"),
             F.count_distinct("date").alias("date_count"),
-            F.sum(row_total).alias("measure_total"),
+            F.sum("total").alias("measure_total"),
         )
-
-    return union_all(concurrently(lake.spark, totals, tables))
+        .selectExpr(
+            "split_part(name, '/', 1) AS layer",
+            "split_part(name, '/', 2) AS table_name",
+            "* EXCEPT (name)",
+        )
+    )

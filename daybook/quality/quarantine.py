@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from daybook.feeds import Feed
 from daybook.operators.cleaning import typed_cell
 from daybook.operators.reshape import union_all
-from daybook.plans.layers import JobReport, publish
 from daybook.quality.file_checks import malformed_lines
 from daybook.sources.lake import Lake
-from daybook.sources.tables import ParquetTable
+from daybook.sources.tables import JobReport, ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +83,7 @@ def quarantine_bad_cells(
     With ``strict``, any bad cell fails the job, after the evidence has been stored.
     """
     table = bad_rows_table(lake)
-    publish(table, union_all(rows_with_bad_cells(text, feed) for feed, text in texts.items()))
+    table.publish(union_all(rows_with_bad_cells(text, feed) for feed, text in texts.items()))
     columns = table.read().select("source", F.explode("bad_columns").alias("column_name"))
     counts = columns.groupBy(F.concat_ws(".", "source", "column_name")).count()
     per_column = dict(sorted(counts.collect()))
@@ -96,4 +95,4 @@ def quarantine_bad_cells(
 
 def quarantine_malformed_lines(lake: Lake, deliveries: DataFrame) -> JobReport:
     """Store the lines with too few or too many cells, with the file and place they came from."""
-    return publish(malformed_lines_table(lake), malformed_lines(deliveries))
+    return malformed_lines_table(lake).publish(malformed_lines(deliveries))

@@ -1,4 +1,4 @@
-"""The checks and quality reports run on a folder of input tables.
+"""The checks and quality reports run on a folder of received tables; the reports also on a lake.
 
 Checks of a layer first store that layer in a new lake, since what they examine is the files.
 """
@@ -7,118 +7,165 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.feeds import DAILY_FEEDS, FEEDS, OPS_EVENTS, SALES
+from daybook.feeds import DAILY_FEEDS, FEEDS, OPS_EVENTS, SALES, Feed
 from daybook.operators.calendar import REPORTING_YEAR, date_dimension
+from daybook.operators.readings import stack_feeds
 from daybook.plans import layers
-from daybook.quality import feed_reports, file_checks, layer_checks, outage_check, quarantine
+from daybook.quality import (
+    feed_reports,
+    file_checks,
+    layer_checks,
+    outage_check,
+    quarantine,
+    value_checks,
+)
 from daybook.session import concurrently
-from daybook.sources.inputs import Inputs
 from daybook.sources.lake import Lake
+from daybook.sources.stages import Received, open_stages
+
+
+def _new_lake(spark: SparkSession) -> Lake:
+    """A lake whose tables are read whole and only once, and so need no folder per day."""
+    return Lake.scratch(spark, by_date=[])
 
 
 def check_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every site delivered all six files for every run."""
-    return file_checks.check_landing(Inputs(spark, data_dir).deliveries())
+    return file_checks.check_landing(Received(spark, data_dir).deliveries())
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file has its feed's header, and what is wrong if not."""
-    return file_checks.check_headers(Inputs(spark, data_dir).deliveries())
+    return file_checks.check_headers(Received(spark, data_dir).deliveries())
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each delivered file holds, to spot drifting formats."""
-    return file_checks.infer_column_types(Inputs(spark, data_dir).deliveries())
+    return file_checks.infer_column_types(Received(spark, data_dir).deliveries())
 
 
 def check_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored bronze tables have rows and their declared types, with null counts."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    concurrently(spark, lambda feed: lake.bronze(feed).replace(inputs.typed(feed)), FEEDS)
+    lake, received = _new_lake(spark), Received(spark, data_dir)
+    concurrently(spark, lambda feed: lake.bronze(feed).replace(received.typed(feed)), FEEDS)
     return layer_checks.check_bronze(lake)
 
 
 def check_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored silver tables have rows, unique keys, no arrival date and no nulls."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    concurrently(spark, lambda feed: lake.silver(feed).replace(inputs.clean(feed)), FEEDS)
+    lake, received = _new_lake(spark), Received(spark, data_dir)
+    concurrently(spark, lambda feed: lake.silver(feed).replace(received.clean(feed)), FEEDS)
     return layer_checks.check_silver(lake)
 
 
 def check_events_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every event in stored bronze is in stored silver exactly once."""
-    lake = Lake.scratch(spark)
-    lake.bronze(OPS_EVENTS).replace(Inputs(spark, data_dir).typed(OPS_EVENTS))
+    lake = _new_lake(spark)
+    lake.bronze(OPS_EVENTS).replace(Received(spark, data_dir).typed(OPS_EVENTS))
     layers.build_silver(lake, OPS_EVENTS)
     return layer_checks.check_events_kept(lake)
 
 
 def check_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stored gold has a full calendar, six facts with rows and a sound long table."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    concurrently(spark, lambda feed: lake.fact(feed).replace(inputs.fact(feed)), FEEDS)
+    lake, received = _new_lake(spark), Received(spark, data_dir)
+    concurrently(spark, lambda feed: lake.fact(feed).replace(received.fact(feed)), FEEDS)
     layers.build_calendar(lake)
     layers.build_metrics(lake)
     return layer_checks.check_gold(lake)
 
 
+def check_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each metric of the stored long table adds up to what stored silver holds."""
+    lake, received = _new_lake(spark), Received(spark, data_dir)
+
+    def publish(feed: Feed) -> None:
+        lake.silver(feed).replace(received.clean(feed))
+        layers.build_fact(lake, feed)
+
+    concurrently(spark, publish, FEEDS)
+    layers.build_metrics(lake)
+    return layer_checks.check_metric_totals(lake)
+
+
 def check_revenue_dip_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the known outage still shows in each site's published revenue."""
-    return outage_check.check_revenue_dip(Inputs(spark, data_dir).fact(SALES))
+    return outage_check.check_revenue_dip(open_stages(spark, data_dir).fact(SALES))
 
 
 def check_revenue_dip_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the known outage shows in each site's sales feed before anything is filled."""
-    return outage_check.check_raw_revenue_dip(Inputs(spark, data_dir).typed(SALES))
+    return outage_check.check_raw_revenue_dip(open_stages(spark, data_dir).typed(SALES))
 
 
 def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows with unreadable cells, and count those cells by site and text."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    quarantine.quarantine_bad_cells(lake, {feed: inputs.text(feed) for feed in FEEDS})
+    lake, received = _new_lake(spark), Received(spark, data_dir)
+    quarantine.quarantine_bad_cells(lake, received.all_text())
     return quarantine.bad_cell_counts(lake)
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines with too few or too many cells, and return them as stored."""
-    lake = Lake.scratch(spark)
-    quarantine.quarantine_malformed_lines(lake, Inputs(spark, data_dir).deliveries())
+    lake = _new_lake(spark)
+    quarantine.quarantine_malformed_lines(lake, Received(spark, data_dir).deliveries())
     return quarantine.malformed_lines_table(lake).read()
 
 
 def lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each feed's records arrive, which tells how long a day must stay open."""
-    return feed_reports.lateness(Inputs(spark, data_dir).all_typed())
+    return feed_reports.lateness(open_stages(spark, data_dir).all_typed())
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys that were sent more than once, and whether their copies agree."""
-    return feed_reports.duplicates(Inputs(spark, data_dir).all_typed())
+    stages = open_stages(spark, data_dir)
+    daily = stack_feeds(stages.all_typed(*DAILY_FEEDS))
+    return feed_reports.duplicates(daily, stages.typed(OPS_EVENTS))
+
+
+def feed_freshness(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
+    """Which sites had stopped sending which daily feed by the end of the period."""
+    typed = open_stages(spark, data_dir).all_typed(*DAILY_FEEDS)
+    return feed_reports.freshness(typed, period.last)
+
+
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that report numbers which can't be true, like more visitors than visits."""
+    return value_checks.broken_rules(open_stages(spark, data_dir).readings())
 
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each site's published metrics was filled in rather than reported."""
-    return feed_reports.imputation(Inputs(spark, data_dir).daily_metrics())
+    return feed_reports.imputation(open_stages(spark, data_dir).daily_metrics())
 
 
-def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_day_gaps(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """The runs of days for which a site sent nothing in a daily feed."""
-    typed = Inputs(spark, data_dir).all_typed(*DAILY_FEEDS)
-    return feed_reports.missing_days(typed, REPORTING_YEAR)
+    typed = open_stages(spark, data_dir).all_typed(*DAILY_FEEDS)
+    return feed_reports.missing_days(typed, period)
 
 
 def event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that never arrived, found as holes in the log's running numbers."""
-    return feed_reports.missing_event_numbers(Inputs(spark, data_dir).text(OPS_EVENTS))
+    return feed_reports.missing_event_numbers(open_stages(spark, data_dir).typed(OPS_EVENTS))
 
 
-def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_completeness(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """For each day and daily feed, how many active sites reported on time, late or never."""
-    typed = Inputs(spark, data_dir).all_typed(*DAILY_FEEDS)
-    return feed_reports.completeness(typed, REPORTING_YEAR)
+    typed = open_stages(spark, data_dir).all_typed(*DAILY_FEEDS)
+    return feed_reports.completeness(typed, period)
 
 
-def dates_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def dates_outside_calendar(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
+) -> DataFrame:
     """The metric rows that have no day in the calendar and would vanish from its reports."""
-    metrics = Inputs(spark, data_dir).metrics()
-    return feed_reports.outside_calendar(metrics, date_dimension(spark))
+    metrics = open_stages(spark, data_dir).metrics()
+    return feed_reports.outside_calendar(metrics, date_dimension(spark, period))

@@ -5,7 +5,8 @@ WITH texts AS (
     UNION ALL BY NAME SELECT 'app_performance' AS source, * FROM app_performance_daily
     UNION ALL BY NAME SELECT 'marketing' AS source, * FROM marketing_spend_daily
     UNION ALL BY NAME SELECT 'customers' AS source, * FROM customers_daily
-    UNION ALL BY NAME SELECT 'ops_events' AS source, * EXCLUDE (event_id, event_type) FROM ops_events
+    UNION ALL BY NAME
+    SELECT 'ops_events' AS source, * EXCLUDE (event_id, event_type) FROM ops_events
 ), cells AS (
     UNPIVOT texts ON COLUMNS(* EXCLUDE (source, site_id)) INTO NAME column_name VALUE raw_value
 ), parsed AS (

@@ -1,12 +1,10 @@
-"""Creating a Spark session, and sharing one between jobs."""
+"""Creating a Spark session, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,16 +18,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Feed rows compress to about ten bytes, so a megabyte is already a good deal of work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_borrowers: Counter[tuple[int, str]] = Counter()
-_borrowers_lock = threading.Lock()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,44 +30,48 @@ def build_session(
     builder = SparkSession.builder.appName("daybook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    fit_to_machine(spark)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session's owner has not chosen, for the length of the block.
+def fit_to_machine(spark: SparkSession) -> None:
+    """Size a single-machine session's tasks to its cores.
 
-    Blocks may overlap across threads; a setting is withdrawn when the last of them ends.
+    Feed rows compress to about ten bytes, so Spark's defaults give a million of them to one task
+    and leave the other cores idle. A cluster's session is left alone, as is any setting that the
+    session's owner has chosen. None of these settings changes a result.
     """
-    session = id(spark)
-    with _borrowers_lock:
-        borrowed = [
-            name
-            for name in settings
-            if _borrowers[session, name] or spark.conf.get(name, None) is None
-        ]
-        for name in borrowed:
-            spark.conf.set(name, settings[name])
-            _borrowers[session, name] += 1
-    try:
-        yield
-    finally:
-        with _borrowers_lock:
-            for name in borrowed:
-                _borrowers[session, name] -= 1
-                if not _borrowers[session, name]:
-                    del _borrowers[session, name]
-                    spark.conf.unset(name)
+    if not is_single_machine(spark):
+        return
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    }
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
-def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit one independent Spark job per item at once, so that small ones don't idle a cluster.
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs at once, so that small ones don't idle a cluster.
 
     Every job runs to its end even if another fails; the first failure is then raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run one job for each item, side by side."""
+    return side_by_side(spark, *(partial(job, item) for item in items))

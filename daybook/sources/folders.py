@@ -28,6 +28,11 @@ class Folder:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def first_visible_name(self) -> str | None:
+        """The name of one entry that Spark would read as data, if there is any."""
+        entries = self._file_system.globStatus(self._child("[^_.]*"))
+        return entries[0].getPath().getName() if entries else None
+
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 

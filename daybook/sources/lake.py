@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from daybook.feeds import SITE_DAY, Feed
 from daybook.operators.impute import missing_flag
 from daybook.sources.keyed_table import KeyedTable
-from daybook.sources.tables import CsvTable, ParquetTable, Schema
+from daybook.sources.tables import CsvTable, ParquetTable, Schema, Table
 from daybook.sources.workspace import work_folder
 
 METRIC_SCHEMA = {"site_id": "bigint", "date": "date", "metric_name": "string", "value": "double"}
@@ -38,27 +39,35 @@ DELIVERY_SCHEMA = {
     "content": "string",
 }
 
+LAYERS = ("bronze", "silver", "gold")
+LAYERS_BY_DATE = ("bronze", "silver")
+
 
 @dataclass(frozen=True)
 class Lake:
     """All tables under one storage root.
 
-    ``facts_by_date`` partitions the gold facts by date, which lets a backfill replace a range of
-    days and lets readers skip the rest.
+    ``by_date`` names the layers whose tables are written with a folder per day. That lets readers
+    skip days and lets a backfill replace some, at the price of many files. A table is read the
+    same way whichever layout it has.
     """
 
     spark: SparkSession
     root: str
-    facts_by_date: bool = False
+    by_date: Collection[str] = LAYERS_BY_DATE
 
     @classmethod
-    def scratch(cls, spark: SparkSession, facts_by_date: bool = False) -> Lake:
+    def scratch(cls, spark: SparkSession, by_date: Collection[str] = LAYERS_BY_DATE) -> Lake:
         """A new, empty lake in the cluster's shared working folder."""
-        return cls(spark, work_folder(spark, "lake"), facts_by_date)
+        return cls(spark, work_folder(spark, "lake"), by_date)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def name_of(self, table: Table) -> str:
+        """A table's path within the lake, like ``silver/sales``."""
+        return table.path.removeprefix(self.path(""))
+
     def table(self, name: str, schema: Schema, *partition_by: str) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name), schema, partition_by)
 
@@ -82,21 +91,21 @@ class Lake:
 
     def bronze(self, feed: Feed) -> ParquetTable:
         """Typed rows, repeats included, filed under the day they arrived."""
-        return self.table(f"bronze/{feed.source}", feed.typed_schema, "ingestion_date")
+        return self._layer_table("bronze", feed.source, feed.typed_schema, "ingestion_date")
 
     def silver(self, feed: Feed) -> ParquetTable:
         """One clean row per business key, filed under the day it is about."""
         schema = {name: t for name, t in feed.typed_schema.items() if name != "ingestion_date"}
         if feed.is_daily:
             schema |= {missing_flag(measure.name): "boolean" for measure in feed.measures}
-        return self.table(f"silver/{feed.source}", schema, "date")
+        return self._layer_table("silver", feed.source, schema, "date")
 
     def fact(self, feed: Feed) -> ParquetTable:
         """The published measures per site and day; for events, per type as well."""
         columns = [*SITE_DAY, *(measure.name for measure in feed.measures)]
         daily_schema = {name: feed.typed_schema[name] for name in columns}
         schema = daily_schema if feed.is_daily else EVENT_FACT_SCHEMA
-        return self.table(f"gold/{feed.fact}", schema, *(["date"] if self.facts_by_date else []))
+        return self._layer_table("gold", feed.fact, schema, "date")
 
     @property
     def calendar(self) -> ParquetTable:
@@ -106,3 +115,7 @@ class Lake:
     def metrics(self) -> ParquetTable:
         """All facts in long form: one row per site, day and metric."""
         return self.table("gold/fact_metric_daily", METRIC_SCHEMA)
+
+    def _layer_table(self, layer: str, name: str, schema: Schema, day: str) -> ParquetTable:
+        partition_by = [day] if layer in self.by_date else []
+        return self.table(f"{layer}/{name}", schema, *partition_by)

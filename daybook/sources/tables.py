@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
@@ -11,9 +13,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.session import default_settings
 from daybook.sources.folders import SUCCESS_MARKER, Folder
 
+log = logging.getLogger(__name__)
+
 Schema = Mapping[str, str]
 
 # Standard CSV: quotes are escaped by doubling and white space belongs to the cell.
@@ -32,6 +35,10 @@ class IncompleteTableError(RuntimeError):
     """A table was never written, or its last rewrite did not finish."""
 
 
+class LayoutError(ValueError):
+    """A table is not partitioned the way that a partial write needs it to be."""
+
+
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())
 
@@ -57,13 +64,41 @@ class RowCounter:
 
 
 @dataclass(frozen=True)
-class Table:
+class JobReport:
+    """What a job wrote. ``rows_read`` is given by the jobs that take in rows of a feed."""
+
+    path: str
+    schema: str
+    rows_written: int
+    rows_read: int | None = None
+
+
+@dataclass(frozen=True)
+class Table(ABC):
     """A folder of files. It counts as a table only once a write to it has finished."""
 
     spark: SparkSession
     path: str
     schema: Schema
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The rows, with the declared columns in the declared order."""
+
+    @abstractmethod
+    def replace(self, rows: DataFrame) -> int:
+        """Replace the whole table and return the number of rows written."""
+
+    def publish(self, rows: DataFrame, read: RowCounter | None = None) -> JobReport:
+        """Replace the whole table and report on it. ``read`` watches the input of ``rows``."""
+        written = self.replace(rows)
+        report = JobReport(self.path, ddl(self.schema), written)
+        if read:
+            # An input that turns out to be empty is optimized away, and its counter with it.
+            report = replace(report, rows_read=read.rows if written else 0)
+        log.info("%s", report)
+        return report
+
     @property
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -81,20 +116,18 @@ class Table:
 
 
 class CsvTable(Table):
-    """Header CSV files that return any text exactly as it was written."""
+    """Header CSV files that return any text exactly as it was written.
+
+    Reading fails on a file whose header doesn't match the schema. Cells may hold line breaks, so
+    a file can't be split between readers; bounding the size of each file keeps reading parallel.
+    """
 
     def read(self) -> DataFrame:
-        """The rows. Reading fails on a file whose header doesn't match the schema."""
         self.require_complete()
         reader = self.spark.read.schema(ddl(self.schema)).options(**CSV_DIALECT)
         return reader.csv(self.path, enforceSchema=False, multiLine=True, lineSep="\n")
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all files and return the number of rows written.
-
-        Cells may hold line breaks, so a file can't be split between readers. Bounding the size
-        of each file keeps reading parallel.
-        """
         counter = RowCounter()
         (
             counter.watch(rows.select(*self.schema))
@@ -113,9 +146,7 @@ class ParquetTable(Table):
 
     def read(self) -> DataFrame:
         self.require_complete()
-        with self._many_partitions():
-            stored = self.spark.read.schema(ddl(self.schema)).parquet(self.path)
-        return stored.select(*self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.is_complete() else no_rows(self.spark, self.schema)
@@ -124,8 +155,7 @@ class ParquetTable(Table):
         """The rows with the schema found in the files, for checks that must not assume it."""
         self.require_complete()
         try:
-            with self._many_partitions():
-                return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -133,13 +163,13 @@ class ParquetTable(Table):
             return no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table."""
         return self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, starting the table if there is none."""
         if not self.is_complete():
             return self.replace(rows)
+        self._require_same_layout()
         # A killed write leaves its finished tasks' files pending. Under the same attempt number
         # the next commit would publish them along with its own, doubling their rows.
         attempt = str(1 + secrets.randbelow(2**30))
@@ -148,9 +178,10 @@ class ParquetTable(Table):
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that the rows fall in and leave all other files untouched."""
         if not self.partition_by:
-            raise ValueError(f"{self.path} is not partitioned")
+            raise LayoutError(f"{self.path} is not partitioned")
         if not self.is_complete():
             return self.replace(rows)
+        self._require_same_layout()
         return self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def replace_where(self, rows: DataFrame, scope: Column) -> int:
@@ -159,19 +190,30 @@ class ParquetTable(Table):
         ``scope`` is a condition on partition columns that are dates or plain names. Unlike
         ``replace_partitions``, this also empties a stored partition that gets no new rows.
         """
-        if not self.is_complete():
-            return self.replace_partitions(rows.where(scope))
-        partition = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), c) for c in self.partition_by])
-        witnesses = self.read().where(scope).groupBy(partition).agg(F.min("_metadata.file_name"))
-        before = witnesses.collect()
+        old_files = self._one_file_per_partition(scope)
         written = self.replace_partitions(rows.where(scope))
         folder = self.folder
         data_columns = {n: t for n, t in self.schema.items() if n not in self.partition_by}
-        for name, old_file in before:
-            if folder.has(f"{name}/{old_file}"):
-                no_rows(self.spark, data_columns).write.parquet(f"{self.path}/{name}", "overwrite")
+        for partition, old_file in old_files.items():
+            if folder.has(f"{partition}/{old_file}"):
+                outdated = ParquetTable(self.spark, f"{self.path}/{partition}", data_columns)
+                outdated.replace(no_rows(self.spark, data_columns))
         return written
 
+    def _one_file_per_partition(self, scope: Column) -> dict[str, str]:
+        if not (self.partition_by and self.is_complete()):
+            return {}
+        partition = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), c) for c in self.partition_by])
+        files = self.read().where(scope).groupBy(partition).agg(F.min("_metadata.file_name"))
+        return dict(files.collect())
+
+    def _require_same_layout(self) -> None:
+        """Spark would read a mix of plain files and partition folders as the folders alone."""
+        expected = f"{self.partition_by[0]}=" if self.partition_by else "part-"
+        entry = self.folder.first_visible_name()
+        if entry and not entry.startswith(expected):
+            raise LayoutError(f"{self.path} holds {entry}, but is declared with {expected}*")
+
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> int:
         rows = rows.select(*self.schema)
         if self.partition_by:
@@ -180,16 +222,5 @@ class ParquetTable(Table):
             rows = rows.hint("rebalance", *self.partition_by)
         counter = RowCounter()
         writer = counter.watch(rows).write.option(MARK_SUCCESS, True).options(**options)
-        with self._many_partitions(rows.sparkSession):
-            writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
+        writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
         return counter.rows
-
-    def _many_partitions(self, spark: SparkSession | None = None):
-        """Settings for tables whose cost lies in the number of folders as much as in bytes."""
-        settings = {
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                self.spark.sparkContext.defaultParallelism
-            ),
-        }
-        return default_settings(spark or self.spark, settings if self.partition_by else {})

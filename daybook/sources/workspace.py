@@ -9,6 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return Path(_process_folder().name).as_uri()
 

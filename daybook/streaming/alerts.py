@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.feeds import SALES, SITE_DAY
+from daybook.feeds import ALLOWED_DELAY_DAYS, SALES, SITE_DAY
 from daybook.operators.baseline import STANDARD_RULE, DropRule
+from daybook.operators.calendar import whole_timeline
 from daybook.operators.dedup import keep_first
-from daybook.session import concurrently
+from daybook.session import side_by_side
 from daybook.sources.lake import Lake
-from daybook.streaming.inbox import ALLOWED_DELAY_DAYS, Inbox, in_loads, in_time
+from daybook.streaming.inbox import Inbox, in_loads, in_time
 
 _ALERT_SCHEMA = {"site_id": "bigint", "date": "date", "revenue": "double", "baseline": "double"}
 _VERDICT_SCHEMA = _ALERT_SCHEMA | {"is_drop": "boolean"}
@@ -63,7 +64,7 @@ class RevenueAlertStream:
             verdicts = judged.where("baseline IS NOT NULL AND (is_drop OR was_drop)")
             self._verdicts.upsert_once(verdicts, load_no)
 
-        concurrently(self._lake.spark, lambda step: step(), [set_aside, alert])
+        side_by_side(self._lake.spark, set_aside, alert)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
@@ -78,8 +79,7 @@ class RevenueAlertStream:
         )
         days = keep_first(candidates, SITE_DAY, ["was_drop", "ingestion_date", "revenue"])
 
-        timeline = Window.partitionBy("site_id").orderBy("date")
-        site = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        timeline, site = Window.partitionBy("site_id").orderBy("date"), whole_timeline("site_id")
         first_open_day = F.date_sub(F.max("ingestion_date").over(site), self._allowed_delay_days)
         last_dependent_day = F.lead("date", self._rule.oldest).over(timeline)
         is_drop = self._rule.is_drop(F.col("revenue"), F.col("baseline"))

@@ -38,7 +38,9 @@ class BronzeFileStream:
         self._newest = lake.keyed_table(
             "state/bronze_files/newest", DELIVERY_SCHEMA | {"source": "string"}, *_SENDER
         )
-        self.rejected = lake.keyed_table("quarantine/rejected_live", REJECTED_FILE_SCHEMA, "file_id")
+        self.rejected = lake.keyed_table(
+            "quarantine/rejected_live", REJECTED_FILE_SCHEMA, "file_id"
+        )
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
         return in_loads(inbox.deliveries(), self._lake, "bronze_files", self.apply)

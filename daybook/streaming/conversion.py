@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.feeds import SALES, SITE_DAY, WEB_TRAFFIC, Feed
+from daybook.feeds import ALLOWED_DELAY_DAYS, SALES, SITE_DAY, WEB_TRAFFIC, Feed
 from daybook.operators.reshape import union_all
 from daybook.sources.lake import Lake
-from daybook.streaming.inbox import ALLOWED_DELAY_DAYS, Inbox, in_loads, in_time
+from daybook.streaming.inbox import Inbox, in_loads, in_time
 
 _PAIR_SCHEMA = {
     "site_id": "bigint",

@@ -42,7 +42,7 @@ class SilverEventStream:
 
 
 class EventCountStream:
-    """Keeps company-wide counts per day and event type, correcting past days as events come late."""
+    """Keeps company-wide counts per day and event type, correcting past days for late events."""
 
     def __init__(self, lake: Lake) -> None:
         self._lake = lake

@@ -11,13 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.feeds import Feed
 from daybook.operators.cleaning import typed_rows
-from daybook.sources.inputs import DELIVERIES_TABLE
 from daybook.sources.lake import DELIVERY_SCHEMA, Lake
+from daybook.sources.stages import DELIVERIES_TABLE
 from daybook.sources.tables import Schema, ddl
 
-# How many days after its date a record is still waited for, where a job has to stop waiting.
-ALLOWED_DELAY_DAYS = 5
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -58,3 +55,8 @@ def in_loads(
     """
     writer = rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
     return writer.option("checkpointLocation", lake.path(f"state/{job_name}/checkpoint"))
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Start a stream from its checkpoint, process all that has come in, and stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,12 +1,12 @@
-"""The stream jobs, with a folder of input tables replayed through them into a new lake."""
+"""The stream jobs, with a folder of received tables replayed through them into a new lake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.feeds import DAILY_FEEDS, OPS_EVENTS, SALES, WEB_TRAFFIC, Feed
-from daybook.sources.inputs import Inputs
+from daybook.feeds import DAILY_FEEDS, OPS_EVENTS, SALES, WEB_TRAFFIC
 from daybook.sources.lake import Lake
+from daybook.sources.stages import Received
 from daybook.streaming.alerts import RevenueAlertStream
 from daybook.streaming.bronze import BronzeFileStream
 from daybook.streaming.conversion import ConversionStream
@@ -15,47 +15,43 @@ from daybook.streaming.metrics import MetricStream
 from daybook.streaming.replay import replay_deliveries, replay_feeds
 
 
-def _texts(spark: SparkSession, data_dir: str, *feeds: Feed) -> dict[Feed, DataFrame]:
-    return {feed: Inputs(spark, data_dir).text(feed) for feed in feeds}
-
-
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep bronze at each site's newest valid file, and list what it holds in the end."""
     stream = BronzeFileStream(Lake.scratch(spark))
-    replay_deliveries(Inputs(spark, data_dir).deliveries(), stream.writer)
+    replay_deliveries(Received(spark, data_dir).deliveries(), stream.writer)
     return stream.summary()
 
 
 def stream_silver_ops_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the operations log as it arrives, passing on each event once."""
     stream = SilverEventStream(Lake.scratch(spark))
-    replay_feeds(_texts(spark, data_dir, OPS_EVENTS), stream.writer)
+    replay_feeds(Received(spark, data_dir).all_text(OPS_EVENTS), stream.writer)
     return stream.read()
 
 
 def stream_ops_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep company-wide daily event counts by type, however late the events come."""
     stream = EventCountStream(Lake.scratch(spark))
-    replay_feeds(_texts(spark, data_dir, OPS_EVENTS), stream.writer)
+    replay_feeds(Received(spark, data_dir).all_text(OPS_EVENTS), stream.writer)
     return stream.read()
 
 
 def stream_metric_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the long table of daily metrics current as the five feeds arrive."""
     stream = MetricStream(Lake.scratch(spark))
-    replay_feeds(_texts(spark, data_dir, *DAILY_FEEDS), stream.writer)
+    replay_feeds(Received(spark, data_dir).all_text(*DAILY_FEEDS), stream.writer)
     return stream.read()
 
 
 def stream_revenue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise revenue drop alerts as sales arrive, and return those that stand in the end."""
     stream = RevenueAlertStream(Lake.scratch(spark))
-    replay_feeds(_texts(spark, data_dir, SALES), stream.writer)
+    replay_feeds(Received(spark, data_dir).all_text(SALES), stream.writer)
     return stream.read()
 
 
 def stream_sales_traffic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair sales and traffic by site and day as they arrive, with the day's conversion rate."""
     stream = ConversionStream(Lake.scratch(spark))
-    replay_feeds(_texts(spark, data_dir, SALES, WEB_TRAFFIC), stream.writer)
+    replay_feeds(Received(spark, data_dir).all_text(SALES, WEB_TRAFFIC), stream.writer)
     return stream.read()

@@ -10,29 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.feeds import Feed
 from daybook.functions.cells import parse_date
-from daybook.session import concurrently, default_settings
+from daybook.session import concurrently
 from daybook.sources.folders import Folder
-from daybook.sources.inputs import DELIVERIES_TABLE
+from daybook.sources.stages import DELIVERIES_TABLE
 from daybook.sources.workspace import work_folder
-from daybook.streaming.inbox import Inbox
+from daybook.streaming.inbox import Inbox, drain
 
 StreamJob = Callable[[Inbox], DataStreamWriter]
 
 BATCH_COUNT = 3
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint, process all that has come in, and stop."""
-    settings = {
-        # A stream's state is not coalesced adaptively, and is never split again once it exists.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with default_settings(spark, settings):
-        query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
 def replay_feeds(
     texts: Mapping[Feed, DataFrame], job: StreamJob, batch_count: int = BATCH_COUNT
 ) -> None:
@@ -82,4 +70,4 @@ def _replay(
         for table, held in pending.items():
             if held.has(f"batch={number}"):
                 held.move(f"batch={number}", Folder(spark, inbox.path(table)))
-        drain(spark, writer)
+        drain(writer)

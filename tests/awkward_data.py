@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All of it, the corrupt text too, is made up for the tests."""
+"""Small tables full of odd rows. All of it, the corrupt text too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -18,16 +18,18 @@ SITES = (-3, 5_100_000_001, 2**62, STEADY_SITE, SILENT_SITE, UNDATED_SITE)
 ODD_NUMBERS = [
     *(None, "", " ", " 12 ", "\t12", "12\n", "0", "-0.0", "-7", "+5", "5.", ".5", ".", "5.12e2"),
     *("1E-2", "1e", "9e9", "1e999", "1e-999", "2147483647", "2147483648", "-2147483648", "512.7"),
-    *("NaN", "inf", "Infinity", "null", "7.5d", "1f", "0x10", "1_000", "12,5", "４２", '"3"', "#N/A"),
+    *("NaN", "inf", "Infinity", "null", "7.5d", "1f", "0x10", "1_000", "12,5", "４２"),
+    *('"3"', "#N/A"),
 ]
 ODD_DATES = [
     *(None, "", " ", " 2025-07-04 ", "2025-07-04\n", "2025-07-04T10:00", "2025-7-4", "2025"),
-    *("20250704", "04/07/2025", "2025-02-30", "2024-02-29", "0000-00-00", "0000-01-01", "+2025-07-04"),
-    *("0001-01-01", "1582-10-10", "1970-01-01", "2026-01-02", "9999-12-31"),
+    *("20250704", "04/07/2025", "2025-02-30", "2024-02-29", "0000-00-00", "0000-01-01"),
+    *("+2025-07-04", "0001-01-01", "1582-10-10", "1970-01-01", "2026-01-02", "9999-12-31"),
 ]
 ODD_TEXTS = [
     *(None, "", " ", "null", "unknown", "Deploy", "deploy ", " incident", "a,b", 'say "hi"', '"'),
-    *('""', "back\\slash", "ends\\", '\\"', "zone/east=2", "#1", "障害", "😀", "\N{HALFWIDTH BLACK SQUARE}"),
+    *('""', "back\\slash", "ends\\", '\\"', "zone/east=2", "#1", "障害"),
+    *("😀", "\N{HALFWIDTH BLACK SQUARE}"),
     *("two\nlines", "cr\rlf\r\n", "\r", "tab\t", "nul\0", f"{BYTE_ORDER_MARK}mark", "note " * 1000),
 ]
 EVENT_TYPES = ["deploy", "deploy", "config_change", "incident", "scheduled_maintenance"]

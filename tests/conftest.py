@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,17 @@ from tests import awkward_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, gives a failed task another attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
+            # On this little data, optimizing generated code takes longer than running it.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -26,6 +33,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def set_conf(spark):
+    """Sets a setting that the session leaves at its default, for the length of one test."""
+    with ExitStack() as undo:
+
+        def set_for_test(name: str, value: str) -> None:
+            undo.callback(spark.conf.unset, name)
+            spark.conf.set(name, value)
+
+        yield set_for_test
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
@@ -50,6 +69,6 @@ def empty_dir(tmp_path_factory) -> str:
     return awkward_data.write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+    return request.getfixturevalue(request.param)

@@ -1,19 +1,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.definitions import sql_definition
 from daybook.feeds import Feed
 from daybook.operators.cleaning import typed_rows
 from daybook.sources.lake import DELIVERY_SCHEMA, METRIC_SCHEMA
-from daybook.sources.tables import Schema, ddl
+from daybook.sources.tables import MARK_SUCCESS, ParquetTable, Schema, ddl
 
 
 def day(number: int) -> dt.date:
@@ -66,6 +70,16 @@ def run_definition(name: str, data_dir: str, select: str = "SELECT * FROM result
         return connection.sql(f"WITH result AS ({sql_definition(name)}) {select}").to_arrow_table()
 
 
+@cache
+def reported_series(data_dir: str, year: int | None = None) -> dict[tuple, dict[dt.date, float]]:
+    """The reported values of each site and metric, in date order."""
+    series = {}
+    for site, date, metric, value in rows_of(run_definition("reported_values", data_dir)):
+        if year in (None, date.year):
+            series.setdefault((site, metric), {})[date] = value
+    return series
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows in an order that floating-point noise can't change, as long as there is a key."""
     if isinstance(table, DataFrame):
@@ -90,3 +104,44 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         cells = zip(got, wanted, strict=True)
         assert got == wanted or all(_same_value(*pair, tolerance) for pair in cells), (got, wanted)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def data_files(path: str, pattern: str = "**") -> set[str]:
+    """The data files under a table's folder, by their path within it."""
+    return {str(file.relative_to(path)) for file in Path(path).glob(f"{pattern}/part-*")}
+
+
+def partitions(path: str) -> list[str]:
+    return sorted({str(Path(name).parent) for name in data_files(path)})
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def doomed(rows: DataFrame) -> DataFrame:
+    """The same columns, but any job that reads the rows fails."""
+    return rows.where("assert_true(site_id IS NULL, 'failure made up for the test') IS NULL")
+
+
+def fails():
+    """Expect the failure of a job that read ``doomed`` rows or met ``fail_once``."""
+    return pytest.raises(Exception, match="failure made up for the test")
+
+
+def fail_once(monkeypatch, path_part: str) -> None:
+    """Make the next write to a matching Parquet table die with its files in place, unmarked."""
+    replace, pending = ParquetTable.replace, [path_part]
+
+    def replace_or_die(table: ParquetTable, rows: DataFrame) -> int:
+        if not (pending and path_part in table.path):
+            return replace(table, rows)
+        pending.clear()
+        writer = rows.select(*table.schema).write.option(MARK_SUCCESS, False)
+        writer.parquet(table.path, mode="overwrite", partitionBy=list(table.partition_by))
+        raise OSError("failure made up for the test")
+
+    monkeypatch.setattr(ParquetTable, "replace", replace_or_die)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.catalog import named_queries
@@ -11,10 +13,25 @@ from tests.helpers import assert_same_rows, run_definition
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run a few at a time: on small input a query mostly plans and waits."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.parent is request.node]
+    cases = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
+def test_query_returns_what_its_sql_states(results, data_dir, name):
     expected = run_definition(name, data_dir)
-    actual = QUERIES[name](spark, data_dir).toArrow()
+    actual = results[name, data_dir].result()
 
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
