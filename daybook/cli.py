@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -12,18 +13,21 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from daybook.catalog import named_queries
-from daybook.feeds import OPS_EVENTS
+from daybook.feeds import FEEDS, OPS_EVENTS
 from daybook.incremental.events import backfill_event_fact
 from daybook.operators.calendar import REPORTING_YEAR, Period
+from daybook.operators.degrade import SEED
 from daybook.plans import layers
 from daybook.plans.daily_run import DailyRun
 from daybook.plans.export import export_metrics
+from daybook.plans.rehearsal import write_rehearsal_feeds
 from daybook.quality import layer_checks
-from daybook.quality.quarantine import quarantine_bad_cells
-from daybook.session import build_session
+from daybook.quality.quarantine import BadCellsError, quarantine_bad_cells
+from daybook.session import build_session, side_by_side
 from daybook.sources.lake import LAYERS, LAYERS_BY_DATE, Lake
 from daybook.sources.site_files import read_site_files
 from daybook.sources.stages import Received
+from daybook.sources.tables import IncompleteTableError, LayoutError
 from daybook.streaming.alerts import RevenueAlertStream
 from daybook.streaming.bronze import BronzeFileStream
 from daybook.streaming.conversion import ConversionStream
@@ -39,10 +43,15 @@ STREAMS = {
     "revenue-alerts": RevenueAlertStream,
     "conversion": ConversionStream,
 }
+
+# Exit codes.
 CHECKS_FAILED = 1
+REFUSED = 2
 
 Command = Callable[[Namespace], int | None]
 
+_PERIOD = {"type": Period.parse, "metavar": "YEAR|FIRST..LAST"}
+
 
 def _session(args: Namespace) -> SparkSession:
     return build_session(args.master)
@@ -69,6 +78,23 @@ def run(args: Namespace) -> None:
         print(f"{name:45}{'up to date':>20}")
 
 
+def build(args: Namespace) -> None:
+    """Rebuild one kind of table from what the layer before it stored."""
+    if args.step == "bronze" and not args.run_date:
+        raise SystemExit("bronze is built from one run's raw folder: give --run-date")
+    lake = Lake(_session(args), args.lake, args.by_date)
+    feeds = [feed for feed in FEEDS if args.source in (None, feed.source)]
+    jobs = {
+        "bronze": [partial(layers.build_bronze, lake, feed, args.run_date) for feed in feeds],
+        "silver": [partial(layers.build_silver, lake, feed) for feed in feeds],
+        "facts": [partial(layers.build_fact, lake, feed) for feed in feeds],
+        "calendar": [partial(layers.build_calendar, lake, args.calendar)],
+        "metrics": [partial(layers.build_metrics, lake)],
+    }
+    for job in side_by_side(lake.spark, *jobs[args.step]):
+        print(f"{job.path}: {job.rows_written:,} rows")
+
+
 def check(args: Namespace) -> int | None:
     """Check the stored layers, print every failed check and exit with 1 if there is any."""
     lake = Lake(_session(args), args.lake)
@@ -104,6 +130,11 @@ def export(args: Namespace) -> None:
     print(export_metrics(lake, lake.metrics.read()).path)
 
 
+def rehearse(args: Namespace) -> None:
+    """Write the lake's clean rows out as received tables, with blanks, repeats and late rows."""
+    write_rehearsal_feeds(Lake(_session(args), args.lake), args.to, args.seed)
+
+
 def stream(args: Namespace) -> None:
     """Run a stream job on what has come into the inbox, resuming from its checkpoint."""
     spark = _session(args)
@@ -133,11 +164,21 @@ def queries(_: Namespace) -> None:
     print("\n".join(f"{name:30}{function.__doc__}" for name, function in named_queries().items()))
 
 
+def _add_layout_options(options: ArgumentParser) -> None:
+    options.add_argument("--calendar", default=REPORTING_YEAR, **_PERIOD)
+    options.add_argument(
+        "--by-date",
+        nargs="*",
+        choices=LAYERS,
+        default=LAYERS_BY_DATE,
+        help="the layers to store with a folder per day (default: bronze silver)",
+    )
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="daybook", description="Daily feeds in, trustworthy metrics out.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    period = {"type": Period.parse, "metavar": "YEAR|FIRST..LAST"}
 
     def add(command: Command, on_lake: bool = True) -> ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__)
@@ -154,14 +195,7 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--csv", metavar="FOLDER", help="the six CSV files of one site")
     options.add_argument("--site-id", type=int, default=1, help="the site that sent --csv")
     options.add_argument("--resume", action="store_true", help="skip the finished stages")
-    options.add_argument("--calendar", default=REPORTING_YEAR, **period)
-    options.add_argument(
-        "--by-date",
-        nargs="*",
-        choices=LAYERS,
-        default=LAYERS_BY_DATE,
-        help="the layers to store with a folder per day (default: bronze silver)",
-    )
+    _add_layout_options(options)
     options.add_argument(
         "--bad-cells",
         choices=["ignore", "quarantine", "fail"],
@@ -169,10 +203,20 @@ def build_parser() -> ArgumentParser:
         help="what to do about unreadable cells of --tables or --csv, besides making them null",
     )
 
-    add(check).add_argument("--calendar", default=REPORTING_YEAR, **period)
-    add(backfill).add_argument("days", **period)
+    options = add(build)
+    options.add_argument("step", choices=["bronze", "silver", "facts", "calendar", "metrics"])
+    options.add_argument("--source", choices=[feed.source for feed in FEEDS], help="only this feed")
+    options.add_argument("--run-date", type=dt.date.fromisoformat)
+    _add_layout_options(options)
+
+    add(check).add_argument("--calendar", default=REPORTING_YEAR, **_PERIOD)
+    add(backfill).add_argument("days", **_PERIOD)
     add(export)
 
+    options = add(rehearse)
+    options.add_argument("--to", metavar="FOLDER", required=True, help="a new folder")
+    options.add_argument("--seed", type=int, default=SEED)
+
     options = add(stream)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--inbox", metavar="FOLDER", required=True)
@@ -181,7 +225,7 @@ def build_parser() -> ArgumentParser:
     options = add(query, on_lake=False)
     options.add_argument("name", choices=named_queries(), metavar="NAME")
     options.add_argument("folder", help="received tables; for reports and models also a lake")
-    options.add_argument("--period", help="for the queries that cover a calendar", **period)
+    options.add_argument("--period", help="for the queries that cover a calendar", **_PERIOD)
     options.add_argument("--to", metavar="FOLDER", help="a new folder for the result, as Parquet")
 
     add(queries, on_lake=False)
@@ -192,4 +236,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
-    return args.command(args) or 0
+    try:
+        return args.command(args) or 0
+    except (BadCellsError, IncompleteTableError, LayoutError) as error:
+        print(f"daybook: {error}", file=sys.stderr)
+        return REFUSED

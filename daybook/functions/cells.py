@@ -2,8 +2,8 @@
 
 Spark's own readers are both too strict and too lenient for these feeds: an integer column loses
 ``512.0``, while a cast accepts ``7.5d``, ``NaN`` and ``2025``. Each cell is therefore matched
-against its exact format first. The functions take a column name and are written in SQL, which
-keeps planning cheap for jobs that type every column of all six feeds.
+against a pattern first. The functions take a column name and are written in SQL, which keeps
+planning cheap for jobs that type every column of all six feeds.
 """
 
 from __future__ import annotations
@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear on cells of any length.
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
-_INTEGER = r"[+-]?\d{1,18}+"
+_DAY = r"\A *(?!0000)\d\d\d\d-\d\d-\d\d *\z"
+_INTEGER = r"\A *[+-]?\d{1,18} *\z"
+# Of all text made of these characters, a cast to double accepts exactly the decimal numbers.
+_DECIMAL = r"\A[0-9.eE +-]*+\z"
 
 
 def _cast_if_matching(column: str, pattern: str, sql_type: str) -> str:
-    matches = rf"`{column}` RLIKE r'\A *+{pattern} *+\z'"
-    return f"if({matches}, try_cast(`{column}` AS {sql_type}), NULL)"
+    return f"if(`{column}` RLIKE r'{pattern}', try_cast(`{column}` AS {sql_type}), NULL)"
 
 
 def parse_date(column: str) -> Column:

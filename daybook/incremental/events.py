@@ -14,9 +14,9 @@ from daybook.sources.keyed_table import KeyedTable
 from daybook.sources.lake import Lake
 from daybook.sources.tables import ParquetTable
 
-# Ids are running numbers, so a batch touches few blocks of ten thousand. Other ids are matched
-# just as exactly; they only narrow the stored table less.
-_ID_BLOCK = "left(event_id, length(event_id) - 4)"
+# Ids are running numbers, so without their last digits a batch has few different ones: the larger
+# the batch, the more digits go. Other ids are matched just as exactly; they only narrow less.
+_DROPPED_DIGITS = (3, 6, 9)
 
 
 def with_load_no(table: ParquetTable) -> ParquetTable:
@@ -32,7 +32,8 @@ def load_arrival_dates(lake: Lake, feed: Feed, typed: DataFrame, load_no: int) -
 
 def new_events(typed: DataFrame, stored: DataFrame) -> DataFrame:
     """The clean rows of the events whose id is not stored yet, under any date."""
-    known = narrowed(stored, typed, F.expr(_ID_BLOCK))
+    blocks = [F.left("event_id", F.length("event_id") - digits) for digits in _DROPPED_DIGITS]
+    known = narrowed(stored, typed, *blocks)
     fresh = new_arrivals(typed.select(*OPS_EVENTS.columns), known, OPS_EVENTS.key)
     return fill_missing(fresh.drop("ingestion_date"), OPS_EVENTS.fills)
 

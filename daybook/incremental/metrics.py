@@ -110,9 +110,10 @@ class LiveMetrics:
 
     def _event_changes(self, events: DataFrame, load_no: int) -> DataFrame:
         fresh = remember_new_events(self._events, events, load_no)
-        published = self._table.read(as_of=load_no - 1).select(*METRIC_SCHEMA)
-        counts = published.where(F.col("metric_name").startswith(EVENT_METRIC_PREFIX))
+        is_count = F.col("metric_name").startswith(EVENT_METRIC_PREFIX)
+        history = self._table.history(as_of=load_no - 1).where(is_count)
+        counts = self._table.current(narrowed(history, fresh, F.col("date")))
         deltas = metric_rows(fact_rows(fresh, OPS_EVENTS), OPS_EVENTS)
-        return accumulate(deltas, narrowed(counts, fresh, F.col("date")), METRIC_KEY).selectExpr(
+        return accumulate(deltas, counts, METRIC_KEY).selectExpr(
             *METRIC_KEY, "value", "stored.value AS old_value", "stored IS NULL AS inserted"
         )

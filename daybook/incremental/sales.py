@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.feeds import SALES, SITE_DAY
 from daybook.operators.dedup import keep_first
-from daybook.operators.merge import narrowed, with_stored
+from daybook.operators.merge import narrowed
 from daybook.sources.keyed_table import KeyedTable
 from daybook.sources.lake import Lake
 from daybook.sources.tables import JobReport, ParquetTable
@@ -35,24 +35,22 @@ def apply_corrections(lake: Lake, typed: DataFrame) -> DataFrame:
     may be cut anywhere, come in any order and be applied twice.
     """
     table = current_sales(lake)
-    dated = typed.where("date IS NOT NULL")
-    load = dated.groupBy(*SITE_DAY).agg(
-        F.expr("max(struct(ingestion_date, orders, revenue)) AS record"),
-        F.expr("min(struct(orders, revenue)) != max(struct(orders, revenue)) AS was_corrected"),
+    load = typed.where("date IS NOT NULL").withColumn("was_corrected", F.lit(False))
+    stored = narrowed(table.history(), load, F.col("date"))
+
+    def outcome(considered: Column) -> Column:
+        record = F.when(considered, F.struct("ingestion_date", "orders", "revenue"))
+        values = F.when(considered, F.struct("orders", "revenue"))
+        was_corrected = F.bool_or("was_corrected") | (F.min(values) != F.max(values))
+        return F.struct(F.max(record).alias("record"), was_corrected.alias("was_corrected"))
+
+    changed = (
+        load.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*SITE_DAY)
+        .agg(outcome(F.isnotnull("load_no")).alias("old"), outcome(F.lit(True)).alias("new"))
+        .where("NOT new <=> old")
     )
-    stored = narrowed(table.read(), dated, F.col("date")).selectExpr(
-        *SITE_DAY, "struct(ingestion_date, orders, revenue) AS record", "was_corrected"
-    )
-    agrees = "record.orders <=> stored.record.orders AND record.revenue <=> stored.record.revenue"
-    merged = with_stored(load, stored, SITE_DAY).selectExpr(
-        *SITE_DAY,
-        "greatest(record, stored.record) AS record",
-        f"was_corrected OR (stored IS NOT NULL AND (stored.was_corrected OR NOT ({agrees})))"
-        " AS was_corrected",
-        "stored",
-    )
-    changed = merged.where("NOT struct(record, was_corrected) <=> stored")
-    return table.upsert(changed.select(*SITE_DAY, "record.*", "was_corrected"))
+    return table.upsert(changed.select(*SITE_DAY, "new.record.*", "new.was_corrected"))
 
 
 def version_history(typed: DataFrame) -> DataFrame:

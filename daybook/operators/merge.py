@@ -9,24 +9,26 @@ from pyspark.sql import functions as F
 
 from daybook.operators.dedup import arrival_order, keep_first
 
-MAX_NARROWING_VALUES = 20_000
+MAX_NARROWING_VALUES = 5_000
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, coarse_key: Column) -> DataFrame:
+def narrowed(stored: DataFrame, batch: DataFrame, *coarse_keys: Column) -> DataFrame:
     """The part of ``stored`` that can share a key with ``batch``, so that only it is shuffled.
 
-    ``coarse_key`` is a function of the key with few values in a batch, like its date. They become
-    a filter on the scan. If there are too many to list, the whole table is returned instead.
+    A coarse key is a function of the key with few values in a batch, like its date. The first one
+    whose values are few enough to list becomes a filter on the scan. If there is none, the whole
+    table is returned.
     """
-    if not stored.inputFiles():
+    if stored.isEmpty():
         return stored
-    distinct = batch.select(coarse_key.alias("value")).distinct()
-    listed = distinct.select(F.col("value").cast("string")).take(MAX_NARROWING_VALUES + 1)
-    if len(listed) > MAX_NARROWING_VALUES:
-        return stored
-    values = [value for (value,) in listed if value is not None]
-    matches = coarse_key.isin(values)
-    return stored.where(matches if len(values) == len(listed) else matches | coarse_key.isNull())
+    for coarse_key in coarse_keys:
+        distinct = batch.select(coarse_key.alias("value")).distinct()
+        listed = distinct.select(F.col("value").cast("string")).take(MAX_NARROWING_VALUES + 1)
+        if len(listed) <= MAX_NARROWING_VALUES:
+            values = [value for (value,) in listed if value is not None]
+            has_null = len(values) < len(listed)
+            return stored.where(coarse_key.isin(values) | (coarse_key.isNull() & has_null))
+    return stored
 
 
 def new_arrivals(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,19 +43,15 @@ def new_arrivals(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Dat
     return winners.where("_known IS NULL").drop("_known")
 
 
-def with_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the struct ``stored``: the other columns of the stored row with the same key, if any.
+def accumulate(deltas: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the stored totals to the deltas' other columns, and keep them in the struct ``stored``.
 
-    Both sides have one row per key, and null matches null.
+    Both sides have one row per key, and null matches null. For a new key ``stored`` is null.
     """
-    others = [name for name in stored.columns if name not in key]
-    lookup = stored.select(F.struct(*key).alias("_key"), F.struct(*others).alias("stored"))
-    return batch.join(lookup, F.struct(*key) == F.col("_key"), "left").drop("_key")
-
-
-def accumulate(deltas: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the stored totals to the deltas' other columns. The old row is kept as ``stored``."""
     totals = [name for name in deltas.columns if name not in key]
-    return with_stored(deltas, stored, key).withColumns(
-        {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in totals}
+    lookup = stored.select(F.struct(*key).alias("_key"), F.struct(*totals).alias("stored"))
+    return (
+        deltas.join(lookup, F.struct(*key) == F.col("_key"), "left")
+        .drop("_key")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in totals})
     )

@@ -35,20 +35,18 @@ def lateness(typed: Mapping[Feed, DataFrame]) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys sent more than once. More than one of ``variants`` means that the copies conflict.
 
-    Few keys repeat, so they are found first and only their rows are counted by distinct value.
-    Those counts are partial aggregations: a key that fills much of the feed is counted in parallel.
+    Both counts of distinct values are partial aggregations, so a key that makes up much of the
+    feed is still counted in parallel.
     """
-    whole_key = F.struct(*key)
-    repeated = rows.groupBy(whole_key.alias("repeated")).count().where("count > 1")
     values = [name for name in rows.columns if name not in (*key, "ingestion_date")]
     return (
-        rows.join(repeated, whole_key == F.col("repeated"), "left_semi")
-        .groupBy(*key)
+        rows.groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("ingestion_date").alias("arrival_dates"),
             F.count_distinct(F.struct(*values)).alias("variants"),
         )
+        .where("row_count > 1")
     )
 
 

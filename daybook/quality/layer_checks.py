@@ -22,80 +22,87 @@ MIN_METRIC_COUNT = 10
 SUMMING_NOISE = 1e-9
 
 
-def _check(name: str, observed: str, requirement: str) -> str:
-    """The SQL of one check's result; ``observed`` is an aggregate."""
-    return (
-        f"named_struct('check_name', '{name}', 'observed', CAST({observed} AS bigint), "
-        f"'passed', {observed} {requirement})"
-    )
+def _struct(**fields: object) -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def _exactly(name: str, observed: Column | int, expected: int) -> Column:
+    observed = F.zeroifnull(F.lit(observed)).cast("bigint")
+    return _struct(check_name=name, observed=observed, passed=observed == expected)
+
+
+def _at_least(name: str, observed: Column, minimum: int) -> Column:
+    observed = F.zeroifnull(observed)
+    return _struct(check_name=name, observed=observed, passed=observed >= minimum)
+
+
+def _run_checks(rows: DataFrame, checks: Sequence[Column], **labels: str) -> DataFrame:
+    """One labelled row per check. A check is a struct of aggregates, so all run in one pass."""
+    results = rows.agg(_struct(**labels).alias("labels"), F.array(*checks).alias("results"))
+    return results.select("labels.*", F.inline("results"))
 
 
-def _run_checks(rows: DataFrame, label: Column, checks: Sequence[str]) -> DataFrame:
-    """One row per check, all of them computed in a single aggregation."""
-    results = rows.agg(F.expr(f"array({', '.join(checks)}) AS results"))
-    return results.select(label, F.inline("results"))
+def _column_or_null(rows: DataFrame, name: str) -> Column:
+    """A column that a table has lost must fail its check, not the job."""
+    return F.col(name) if name in rows.columns else F.lit(None)
 
 
 def check_bronze(lake: Lake) -> DataFrame:
     """Per source and value column: whether the table has rows and the column its declared type."""
 
-    def check(feed: Feed) -> DataFrame:
-        stored = lake.bronze(feed).read_as_stored()
-        actual_types = {field.name: field.dataType.typeName() for field in stored.schema}
-
-        def column_check(name: str) -> str:
-            expected = DataType.fromDDL(feed.typed_schema[name]).typeName()
-            actual = actual_types.get(name, "absent")
-            nulls = f"count_if({name} IS NULL)" if name in actual_types else "count(*)"
-            return (
-                f"named_struct('column_name', '{name}', 'expected_type', '{expected}', "
-                f"'actual_type', '{actual}', 'row_count', count(*), 'null_count', {nulls}, "
-                f"'passed', {expected == actual} AND count(*) > 0)"
-            )
+    def check_column(stored: DataFrame, name: str, sql_type: str) -> Column:
+        expected = DataType.fromDDL(sql_type).typeName()
+        actual = stored.schema[name].dataType.typeName() if name in stored.columns else "absent"
+        return _struct(
+            column_name=name,
+            expected_type=expected,
+            actual_type=actual,
+            row_count=F.count("*"),
+            null_count=F.count_if(_column_or_null(stored, name).isNull()),
+            passed=(F.count("*") > 0) & (actual == expected),
+        )
 
-        checks = [column_check(name) for name in feed.fills]
-        return _run_checks(stored, F.lit(feed.source).alias("source"), checks)
+    def check_table(feed: Feed) -> DataFrame:
+        stored = lake.bronze(feed).read_as_stored()
+        checks = [check_column(stored, name, feed.typed_schema[name]) for name in feed.fills]
+        return _run_checks(stored, checks, source=feed.source)
 
-    return union_all(concurrently(lake.spark, check, FEEDS))
+    return union_all(concurrently(lake.spark, check_table, FEEDS))
 
 
 def check_silver(lake: Lake) -> DataFrame:
     """Per source: rows present, keys unique, arrival date gone and filled columns free of nulls."""
 
-    def check(feed: Feed) -> DataFrame:
+    def check_table(feed: Feed) -> DataFrame:
         stored = lake.silver(feed).read_as_stored()
-        absent = {name: F.lit(None) for name in feed.fills if name not in stored.columns}
-        nulls = [F.expr(f"count_if({name} IS NULL) AS {name}") for name in feed.fills]
-        per_key = stored.withColumns(absent).groupBy(*feed.key).agg(F.expr("count(*) rows"), *nulls)
+        nulls = [F.count_if(_column_or_null(stored, n).isNull()).alias(n) for n in feed.fills]
+        per_key = stored.groupBy(*feed.key).agg(F.count("*").alias("rows"), *nulls)
         checks = [
-            _check("non_empty", "coalesce(sum(rows), 0)", "> 0"),
-            _check("no_ingestion_date", str(stored.columns.count("ingestion_date")), "= 0"),
-            _check("unique_key", "coalesce(sum(rows - 1), 0)", "= 0"),
-            *(_check(f"no_null_{name}", f"coalesce(sum({name}), 0)", "= 0") for name in feed.fills),
+            _at_least("non_empty", F.sum("rows"), 1),
+            _exactly("no_ingestion_date", stored.columns.count("ingestion_date"), 0),
+            _exactly("unique_key", F.sum("rows") - F.count("*"), 0),
+            *(_exactly(f"no_null_{name}", F.sum(name), 0) for name in feed.fills),
         ]
-        return _run_checks(per_key, F.lit(feed.source).alias("source"), checks)
+        return _run_checks(per_key, checks, source=feed.source)
 
-    return union_all(concurrently(lake.spark, check, FEEDS))
+    return union_all(concurrently(lake.spark, check_table, FEEDS))
 
 
 def check_gold(lake: Lake, calendar: Period = REPORTING_YEAR) -> DataFrame:
     """A full calendar, six facts with rows, and a long table of the right shape and breadth."""
-
-    def checked(table_name: str, rows: DataFrame, *checks: str) -> DataFrame:
-        return _run_checks(rows, F.lit(table_name).alias("table_name"), checks)
-
     metrics = lake.metrics.read_as_stored()
-    wrong_columns = len(set(metrics.columns) ^ set(METRIC_SCHEMA))
-    full_calendar = _check("row_count", "count(*)", f"= {calendar.day_count}")
-    non_empty = _check("non_empty", "count(*)", "> 0")
-    right_columns = _check("columns", str(wrong_columns), "= 0")
-    names = "metric_name" if "metric_name" in metrics.columns else "NULL"
-    enough_metrics = _check("metric_count", f"count(DISTINCT {names})", f">= {MIN_METRIC_COUNT}")
+    metric_count = F.count_distinct(_column_or_null(metrics, "metric_name"))
+    calendar_checks = [_exactly("row_count", F.count("*"), calendar.day_count)]
+    fact_checks = [_at_least("non_empty", F.count("*"), 1)]
+    metric_checks = [
+        _exactly("columns", len(set(metrics.columns) ^ set(METRIC_SCHEMA)), 0),
+        _at_least("metric_count", metric_count, MIN_METRIC_COUNT),
+    ]
     return union_all(
         [
-            checked("dim_date", lake.calendar.read(), full_calendar),
-            *(checked(feed.fact, lake.fact(feed).read(), non_empty) for feed in FEEDS),
-            checked("fact_metric_daily", metrics, right_columns, enough_metrics),
+            _run_checks(lake.calendar.read(), calendar_checks, table_name="dim_date"),
+            *(_run_checks(lake.fact(f).read(), fact_checks, table_name=f.fact) for f in FEEDS),
+            _run_checks(metrics, metric_checks, table_name="fact_metric_daily"),
         ]
     )
 

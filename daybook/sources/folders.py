@@ -33,6 +33,9 @@ class Folder:
         entries = self._file_system.globStatus(self._child("[^_.]*"))
         return entries[0].getPath().getName() if entries else None
 
+    def size_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 

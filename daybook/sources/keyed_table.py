@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet: one folder per load, and the newest load of a key wins."""
+"""Upserts on plain Parquet: one partition per load, and the newest load of a key wins."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.reshape import union_all
 from daybook.sources.folders import Folder
-from daybook.sources.tables import ParquetTable, Schema, no_rows
+from daybook.sources.tables import ParquetTable, Schema, no_rows, parquet_reader
 
-_LOAD, _SNAPSHOT = "load-", "snapshot-"
+_LOAD, _SNAPSHOT = "kind=load", "kind=snapshot"
+_NUMBER = "load_no="
 
 
 @dataclass(frozen=True)
@@ -20,15 +20,18 @@ class KeyedTable:
 
     A load holds only the keys it adds or replaces, so its cost follows the change and not the
     table. It never touches an earlier load and counts only once it is completely written: a load
-    that fails leaves the table as it was. Every ``loads_per_snapshot`` loads the current rows are
-    written out whole, and readers start from there.
+    that fails leaves the table as it was.
+
+    Once at least ``loads_per_snapshot`` loads have together outgrown the last snapshot, the current
+    rows are written out as a new one, and readers start from there. A large table is thus never
+    rewritten for the sake of small loads.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     key: tuple[str, ...]
-    loads_per_snapshot: int = 20
+    loads_per_snapshot: int = 4
 
     def last_load(self) -> int:
         """The number of the newest complete load, 0 if there is none."""
@@ -36,21 +39,25 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after load ``as_of``. A key may have several rows."""
-        newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("load_no")))
-        ranked = self.history(as_of).withColumn("_rank", newest)
-        return ranked.where("_rank = 1").select(*self.schema)
+        return self.current(self.history(as_of))
 
     def history(self, as_of: int | None = None) -> DataFrame:
         """Current and replaced rows with their ``load_no``, without a shuffle.
 
         For a table whose loads only ever add keys, these are its rows.
         """
-        as_of = self.last_load() if as_of is None else as_of
-        snapshot = self._newest(_SNAPSHOT, as_of)
-        parts = [(_SNAPSHOT, snapshot)] if snapshot else []
-        parts += [(_LOAD, number) for number in self._numbers(_LOAD) if snapshot < number <= as_of]
-        frames = [self._part(kind, n).read().withColumn("load_no", F.lit(n)) for kind, n in parts]
-        return union_all(frames or [no_rows(self.spark, {**self.schema, "load_no": "int"})])
+        schema = {**self.schema, "load_no": "int"}
+        snapshots, loads = self._parts(self.last_load() if as_of is None else as_of)
+        paths = [part.path for part in snapshots + loads]
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = parquet_reader(self.spark, schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema)
+
+    def current(self, history: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``history``, which may have been narrowed by key."""
+        newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("load_no")))
+        return history.withColumn("_rank", newest).where("_rank = 1").select(*self.schema)
 
     def load(self, load_no: int) -> DataFrame:
         """The rows that one load wrote."""
@@ -59,9 +66,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, load_no: int | None = None) -> DataFrame:
         """Store the rows as the next load, or as a new attempt at ``load_no``; read them back."""
         load_no = load_no or self.last_load() + 1
-        settled = load_no - 1
-        if settled - self._newest(_SNAPSHOT) >= self.loads_per_snapshot:
-            self._part(_SNAPSHOT, settled).replace(self.read(as_of=settled))
+        self._snapshot_if_due(as_of=load_no - 1)
         self._part(_LOAD, load_no).replace(rows)
         return self.load(load_no)
 
@@ -71,12 +76,26 @@ class KeyedTable:
             return self.load(load_no)
         return self.upsert(rows, load_no)
 
+    def _snapshot_if_due(self, as_of: int) -> None:
+        def size(parts: list[ParquetTable]) -> int:
+            return sum(part.folder.size_bytes() for part in parts)
+
+        snapshots, loads = self._parts(as_of)
+        if len(loads) >= self.loads_per_snapshot and size(loads) >= size(snapshots):
+            self._part(_SNAPSHOT, as_of).replace(self.read(as_of))
+
+    def _parts(self, as_of: int) -> tuple[list[ParquetTable], list[ParquetTable]]:
+        """The last snapshot up to a load, if there is one, and the loads since."""
+        base = self._newest(_SNAPSHOT, as_of)
+        loads = [self._part(_LOAD, n) for n in self._numbers(_LOAD) if base < n <= as_of]
+        return [self._part(_SNAPSHOT, base)] if base else [], loads
+
     def _part(self, kind: str, number: int) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/{kind}{number:06d}", self.schema)
+        return ParquetTable(self.spark, f"{self.path}/{kind}/{_NUMBER}{number}", self.schema)
 
     def _numbers(self, kind: str) -> list[int]:
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.removeprefix(kind)) for name in names if name.startswith(kind))
+        names = Folder(self.spark, f"{self.path}/{kind}").names()
+        return sorted(int(name.removeprefix(_NUMBER)) for name in names if name.startswith(_NUMBER))
 
     def _newest(self, kind: str, as_of: int | None = None) -> int:
         numbers = [n for n in self._numbers(kind) if as_of is None or n <= as_of]

@@ -77,7 +77,8 @@ class Received(Stages):
     """The Parquet tables ``<folder>/<name>.parquet`` in which the receiver collects all sites.
 
     Nothing is stored. A report built on these views is one Spark plan, and gives the same answer
-    as it would on the lake's tables after a daily run.
+    as it would on the lake's tables after a daily run. Opening the folder fits a single-machine
+    session to these tables; see ``fit_to_machine``.
     """
 
     spark: SparkSession

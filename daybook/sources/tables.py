@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.sources.folders import SUCCESS_MARKER, Folder
@@ -30,6 +30,15 @@ CSV_DIALECT = {
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _ROWS_PER_CSV_FILE = 2_000_000
 
+# Parquet pages carry their own checksums. Verifying those makes Hadoop's extra checksum file beside
+# every data file on a local disk unnecessary. Other file systems are not affected.
+_PARQUET_READ = {"parquet.page.verify-checksum.enabled": "true"}
+_PARQUET_WRITE = {
+    MARK_SUCCESS: "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class IncompleteTableError(RuntimeError):
     """A table was never written, or its last rewrite did not finish."""
@@ -49,6 +58,12 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).selectExpr(*columns).limit(0)
 
 
+def parquet_reader(spark: SparkSession, schema: Schema | None = None) -> DataFrameReader:
+    """A reader for what ``ParquetTable`` writes. Without a schema it takes that of the files."""
+    reader = spark.read.options(**_PARQUET_READ)
+    return reader.schema(ddl(schema)) if schema else reader
+
+
 class RowCounter:
     """Counts rows as they pass through a write, which saves a second job."""
 
@@ -146,7 +161,7 @@ class ParquetTable(Table):
 
     def read(self) -> DataFrame:
         self.require_complete()
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
+        return parquet_reader(self.spark, self.schema).parquet(self.path).select(*self.schema)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.is_complete() else no_rows(self.spark, self.schema)
@@ -155,7 +170,7 @@ class ParquetTable(Table):
         """The rows with the schema found in the files, for checks that must not assume it."""
         self.require_complete()
         try:
-            return self.spark.read.parquet(self.path)
+            return parquet_reader(self.spark).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -212,7 +227,7 @@ class ParquetTable(Table):
         expected = f"{self.partition_by[0]}=" if self.partition_by else "part-"
         entry = self.folder.first_visible_name()
         if entry and not entry.startswith(expected):
-            raise LayoutError(f"{self.path} holds {entry}, but is declared with {expected}*")
+            raise LayoutError(f"{self.path} is not stored by {list(self.partition_by)}")
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> int:
         rows = rows.select(*self.schema)
@@ -221,6 +236,6 @@ class ParquetTable(Table):
             # folder, and splits an oversized partition over as many tasks as it needs.
             rows = rows.hint("rebalance", *self.partition_by)
         counter = RowCounter()
-        writer = counter.watch(rows).write.option(MARK_SUCCESS, True).options(**options)
+        writer = counter.watch(rows).write.options(**_PARQUET_WRITE, **options)
         writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
         return counter.rows

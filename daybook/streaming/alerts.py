@@ -73,7 +73,7 @@ class RevenueAlertStream:
     def _judge(self, arrivals: DataFrame, load_no: int) -> DataFrame:
         """The carried and the new days of the sites that sent something, each with its verdict."""
         record = [*SITE_DAY, "revenue", "ingestion_date"]
-        carried = self._judged.read(as_of=load_no - 1).where("still_needed")
+        carried = self._judged.current(self._judged.history(load_no - 1).where("still_needed"))
         candidates = arrivals.select(*record).unionByName(
             carried.selectExpr(*record, "is_drop AS was_drop"), allowMissingColumns=True
         )

@@ -11,9 +11,9 @@ from daybook.cli import main
 from daybook.feeds import FEEDS, OPS_EVENTS, SALES
 from daybook.incremental.events import load_arrival_dates
 from daybook.operators.cleaning import typed_rows
-from daybook.quality.quarantine import BadCellsError
+from daybook.plans.layers import land_feed
 from daybook.sources.lake import Lake
-from daybook.sources.tables import LayoutError
+from daybook.sources.stages import Received
 from tests.helpers import assert_same_rows, day, run_definition, text_frame
 
 
@@ -42,8 +42,8 @@ def test_a_site_s_files_become_a_lake_that_passes_its_checks(spark, lake, site_f
 
     export = spark.read.csv(capsys.readouterr().out.splitlines()[-1], header=True)
     assert_same_rows(export.groupBy("site_id", "value").count(), [("9", "4.0", 20)])
-    with pytest.raises(LayoutError):
-        main(["backfill", lake.root, "2025"])
+    assert main(["backfill", lake.root, "2025"]) == 2
+    assert "is not stored by ['date']" in capsys.readouterr().err
 
 
 def test_a_streamed_late_event_fails_the_checks_until_bronze_and_gold_have_it_too(
@@ -62,12 +62,22 @@ def test_a_streamed_late_event_fails_the_checks_until_bronze_and_gold_have_it_to
     assert main(["check", lake.root]) == 0
 
 
-def test_a_strict_run_stops_before_it_loads_anything(lake, site_folder):
+def test_each_table_can_be_built_on_its_own(spark, lake, site_folder):
+    run_site(lake, site_folder)
+    land_feed(lake, SALES, text_frame(spark, SALES, [(1, day(0), 1, 99, day(0))]), day(3))
+
+    for step in ("bronze", "silver", "facts", "metrics"):
+        assert main(["build", lake.root, step, "--source", "sales", "--run-date", str(day(3))]) == 0
+
+    assert_same_rows(lake.metrics.read().groupBy("value").count(), [(1.0, 1), (4.0, 16), (99.0, 1)])
+
+
+def test_a_strict_run_stops_before_it_loads_anything(lake, site_folder, capsys):
     # The unreadable cell is made up for the test.
     (site_folder / SALES.file_name).write_text(f"{','.join(SALES.header)}\n2025-01-01,many,1,\n")
 
-    with pytest.raises(BadCellsError):
-        run_site(lake, site_folder, "--bad-cells", "fail")
+    assert run_site(lake, site_folder, "--bad-cells", "fail") == 2
+    assert "sales.orders" in capsys.readouterr().err
     assert not lake.bronze(SALES).is_complete()
 
 
@@ -89,6 +99,17 @@ def test_a_report_gives_the_same_rows_on_the_lake(spark, awkward_dir, awkward_la
     assert_same_rows(spark.read.parquet(result), run_definition(name, awkward_dir))
 
 
+def test_rehearsal_feeds_are_messy_and_clean_to_the_same_keys(spark, awkward_lake, tmp_path):
+    lake, rehearsal = Lake(spark, awkward_lake), Received(spark, str(tmp_path / "rehearsal"))
+
+    main(["rehearse", lake.root, "--to", rehearsal.folder])
+
+    for feed in (SALES, OPS_EVENTS):
+        keys = lake.silver(feed).read().select(*feed.key)
+        assert rehearsal.text(feed).count() > keys.count()
+        assert_same_rows(rehearsal.clean(feed).select(*feed.key), keys)
+
+
 def test_a_period_is_passed_to_the_queries_that_take_one(awkward_lake, capsys):
     main(["query", "daily_completeness", awkward_lake, "--period", "2024-02-29..2024-02-29"])
     assert capsys.readouterr().out.count("2024-02-29") == 5

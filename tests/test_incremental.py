@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pytest
+
 from daybook.feeds import MARKETING, OPS_EVENTS, SALES
 from daybook.incremental import events, sales
 from daybook.incremental.metrics import LiveMetrics
@@ -63,9 +65,10 @@ def test_a_merge_that_stopped_midway_is_finished_by_running_it_again(spark, lake
     )
 
 
-def test_a_batch_too_scattered_to_narrow_the_table_is_merged_against_all(spark, lake, monkeypatch):
+@pytest.mark.parametrize("distance", [1, 10**4, 10**10])
+def test_stored_ids_are_found_however_scattered_the_batch_is(spark, lake, monkeypatch, distance):
     monkeypatch.setattr(merge, "MAX_NARROWING_VALUES", 2)
-    scattered = [event(f"evt-{n}00000", 0, 0) for n in range(6)]
+    scattered = [event(f"evt-{n * distance:06d}", 0, 0) for n in range(6)]
     events.merge_into_silver(lake, log(spark, *scattered[:5]), 1)
 
     assert events.merge_into_silver(lake, log(spark, *scattered), 2) == 1

@@ -79,7 +79,7 @@ def test_a_feed_stream_survives_crashes(
 ):
     stream, crashes = job(lake), crash_in_second_batch(monkeypatch, lake, last_table)
 
-    replay.replay_feeds(Received(spark, awkward_dir).all_text(*feeds), stream.writer, batch_count=4)
+    replay.replay_feeds(Received(spark, awkward_dir).all_text(*feeds), stream.writer, batch_count=6)
 
     assert crashes
     assert_same_rows(stream.read(), run_definition(definition, awkward_dir))

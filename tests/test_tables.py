@@ -91,6 +91,19 @@ def test_a_half_written_table_is_not_read(spark, table, monkeypatch):
         table.read()
 
 
+def test_a_damaged_file_fails_the_read(spark, lake):
+    table = lake.table("ids", {"id": "bigint"})
+    table.replace(spark.range(5000, numPartitions=1).selectExpr("xxhash64(id) AS id"))
+    [file] = [Path(table.path, name) for name in data_files(table.path)]
+    # The flipped bit is made up for the test.
+    content = bytearray(file.read_bytes())
+    content[20_000] ^= 1
+    file.write_bytes(content)
+
+    with pytest.raises(Exception, match="(?i)checksum"):
+        table.read().agg(F.max("id")).collect()
+
+
 def test_an_append_does_not_publish_what_a_killed_one_left_pending(spark, table):
     pending = Path(table.path, "_temporary/0/task_202501010000_0000_m_000000/date=2025-01-04")
     frame(spark, {"site_id": "bigint"}, [(4,)]).write.parquet(str(pending))
@@ -135,8 +148,16 @@ class TestKeyedTable:
 
         assert_same_rows(keyed.read(), [(1, day(0)), (2, day(1)), (None, day(3)), (3, day(4))])
         assert_same_rows(keyed.read(as_of=1), [(1, day(0)), (2, day(0)), (None, day(0))])
-        folders = {Path(file).parent.name for file in keyed.read().inputFiles()}
-        assert folders == {"snapshot-000004", "load-000005"}
+        parts_read = {"/".join(Path(file).parts[-3:-1]) for file in keyed.read().inputFiles()}
+        assert parts_read == {"kind=snapshot/load_no=4", "kind=load/load_no=5"}
+
+    def test_a_large_table_is_not_rewritten_for_small_loads(self, spark, keyed):
+        keyed.upsert(spark.range(50_000).selectExpr("id AS site_id", "DATE'2025-01-01' AS date"))
+        for n in range(5):
+            keyed.upsert(frame(spark, SCHEMA, [(n, day(1))]))
+
+        assert partitions(f"{keyed.path}/kind=snapshot") == ["load_no=2"]
+        assert_same_rows(keyed.read().groupBy("date").count(), [(day(0), 49_995), (day(1), 5)])
 
     def test_a_failed_load_leaves_the_table_as_it_was(self, spark, keyed):
         keyed.upsert(frame(spark, SCHEMA, THREE_DAYS))
