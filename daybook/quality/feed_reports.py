@@ -35,16 +35,20 @@ def lateness(typed: Mapping[Feed, DataFrame]) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys sent more than once. More than one of ``variants`` means that the copies conflict.
 
-    Both counts of distinct values are partial aggregations, so a key that makes up much of the
-    feed is still counted in parallel.
+    Rows are counted per variant first, which spreads a key that makes up much of the feed over many
+    tasks. The only sets are of arrival dates, which the calendar bounds.
     """
-    values = [name for name in rows.columns if name not in (*key, "ingestion_date")]
+    variants = rows.groupBy(*rows.drop("ingestion_date").columns).agg(
+        F.count("*").alias("copies"), F.collect_set("ingestion_date").alias("arrivals")
+    )
+    arrivals = variants.select(*key, "copies", F.posexplode_outer("arrivals").alias("n", "arrival"))
+    once_per_variant = F.zeroifnull("n") == 0
     return (
-        rows.groupBy(*key)
+        arrivals.groupBy(*key)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("ingestion_date").alias("arrival_dates"),
-            F.count_distinct(F.struct(*values)).alias("variants"),
+            F.sum(F.when(once_per_variant, F.col("copies"))).alias("row_count"),
+            F.size(F.collect_set("arrival")).cast("bigint").alias("arrival_dates"),
+            F.count_if(once_per_variant).alias("variants"),
         )
         .where("row_count > 1")
     )
@@ -164,10 +168,13 @@ def completeness(typed: Mapping[Feed, DataFrame], period: Period) -> DataFrame:
     )
 
 
-def outside_calendar(metrics: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The metric rows that a join with the calendar would drop, counted per metric and date."""
+def outside_calendar(metrics: DataFrame, calendar: Period) -> DataFrame:
+    """The metric rows that a join with the calendar would drop, counted per metric and date.
+
+    Unlike an anti-join, the filter reaches the scans of the daily feeds and of stored tables.
+    """
     return (
-        metrics.join(calendar.select("date"), "date", "left_anti")
+        metrics.where(F.isnull("date") | ~calendar.contains())
         .groupBy("metric_name", "date")
         .agg(F.count("*").alias("row_count"), F.min("site_id").alias("first_site_id"))
     )

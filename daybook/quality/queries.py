@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.feeds import DAILY_FEEDS, FEEDS, OPS_EVENTS, SALES, Feed
-from daybook.operators.calendar import REPORTING_YEAR, Period, date_dimension
+from daybook.operators.calendar import REPORTING_YEAR, Period
 from daybook.operators.readings import stack_feeds
 from daybook.plans import layers
 from daybook.quality import (
@@ -167,5 +167,4 @@ def dates_outside_calendar(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
 ) -> DataFrame:
     """The metric rows that have no day in the calendar and would vanish from its reports."""
-    metrics = open_stages(spark, data_dir).metrics()
-    return feed_reports.outside_calendar(metrics, date_dimension(spark, period))
+    return feed_reports.outside_calendar(open_stages(spark, data_dir).metrics(), period)
