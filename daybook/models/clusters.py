@@ -60,7 +60,8 @@ def _best_centres(profiles: DataFrame, cluster_count: int) -> list[list[float]]:
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=cluster_count, seed=seed, tol=1e-6, maxIter=300).fit(vectors)
+        # The default solver fails on fewer different profiles than clusters.
+        return KMeans(k=cluster_count, seed=seed, tol=1e-6, maxIter=300, solver="row").fit(vectors)
 
     models = concurrently(profiles.sparkSession, fit, SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)

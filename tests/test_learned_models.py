@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.feeds import OPS_EVENTS, SALES, WEB_TRAFFIC
-from daybook.models import classifier, queries, revenue, root_cause
+from daybook.models import classifier, clusters, queries, revenue, root_cause, unusual
 from daybook.operators.baseline import find_drops
 from daybook.operators.calendar import REPORTING_YEAR
 from daybook.sources.stages import Received
@@ -24,6 +24,7 @@ from tests.helpers import (
     reported_series,
     rows_of,
     run_definition,
+    series_rows,
     typed_frame,
 )
 
@@ -175,6 +176,34 @@ def test_clusters_are_tight_and_each_site_is_nearest_to_its_own_centre(spark, da
         assert (result.distance**2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize(
+    ("weekends", "cluster_numbers"), [([5], [0]), ([5, 5], [0, 0]), ([20, 5, 20], [0, 1, 0])]
+)
+def test_fewer_different_weeks_than_clusters_each_get_their_own(spark, weekends, cluster_numbers):
+    weeks = [[10, 10, 10, weekend, weekend, 10, 10] for weekend in weekends]
+    rows = [row for site, week in enumerate(weeks) for row in series_rows(week * 4, site=site)]
+
+    result = clusters.cluster_sites(metric_frame(spark, rows), REPORTING_YEAR)
+
+    assert_same_rows(result.select("site_id", "cluster_no"), enumerate(cluster_numbers))
+
+
+@pytest.mark.parametrize(
+    ("model", "column"),
+    [
+        (revenue.forecast_revenue, "forecast"),
+        (revenue.estimate_missing_revenue, "estimate"),
+        (unusual.unusual_days, "score"),
+    ],
+)
+def test_results_stay_finite_on_the_most_extreme_numbers(spark, model, column):
+    readings = metric_frame(spark, series_rows([1e308, 1.7e308, -1e308, 1e-320, 0, None] * 20))
+
+    values = model(readings, REPORTING_YEAR).toArrow()[column].to_pylist()
+
+    assert values and all(map(math.isfinite, values))
+
+
 class TestRootCause:
     def test_every_revenue_episode_gets_one_explanation(self, spark, data_dir):
         columns = ["site_id", "start_date", "end_date", "day_count", "shortfall"]
