@@ -24,10 +24,17 @@ def with_load_no(table: ParquetTable) -> ParquetTable:
     return table.with_columns(load_no="int")
 
 
+def _ready_for_load(table: ParquetTable, load_no: int) -> ParquetTable:
+    """Only a first load may start a table. A later one would pass its rows off as all there are."""
+    if load_no > 1:
+        table.require_complete()
+    return with_load_no(table)
+
+
 def load_arrival_dates(lake: Lake, feed: Feed, typed: DataFrame, load_no: int) -> int:
     """Replace the bronze rows of the arrival dates in ``typed``; other dates' files stay."""
-    table = with_load_no(lake.bronze(feed))
-    return table.replace_partitions(typed.withColumn("load_no", F.lit(load_no)))
+    bronze = _ready_for_load(lake.bronze(feed), load_no)
+    return bronze.replace_partitions(typed.withColumn("load_no", F.lit(load_no)))
 
 
 def new_events(typed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def merge_into_silver(lake: Lake, typed: DataFrame, load_no: int) -> int:
     Stored events are never rewritten. A merge that stopped midway is simply run again: what it
     had committed is then recognised as stored.
     """
-    silver = with_load_no(lake.silver(OPS_EVENTS))
+    silver = _ready_for_load(lake.silver(OPS_EVENTS), load_no)
     fresh = new_events(typed, silver.read_or_empty())
     return silver.append(fresh.withColumn("load_no", F.lit(load_no)))
 

@@ -47,5 +47,6 @@ def number_rows(
 def with_event_ids(events: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add an ``event_id`` in the operations log's format: evt-000001, evt-000002 and so on."""
     numbered = number_rows(events, order, name="event_id", start=1)
-    id_format = f"{EVENT_ID_PREFIX}%0{EVENT_ID_DIGITS}d"
-    return numbered.withColumn("event_id", F.format_string(id_format, "event_id"))
+    number = F.col("event_id").cast("string")
+    digits = F.lpad(number, F.greatest(F.length(number), F.lit(EVENT_ID_DIGITS)), "0")
+    return numbered.withColumn("event_id", F.concat(F.lit(EVENT_ID_PREFIX), digits))

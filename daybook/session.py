@@ -53,6 +53,7 @@ def fit_to_machine(spark: SparkSession) -> None:
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     }
     for name, value in settings.items():

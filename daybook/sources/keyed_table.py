@@ -48,6 +48,8 @@ class KeyedTable:
         """
         schema = {**self.schema, "load_no": "int"}
         snapshots, loads = self._parts(self.last_load() if as_of is None else as_of)
+        for load in loads:
+            load.require_complete()
         paths = [part.path for part in snapshots + loads]
         if not paths:
             return no_rows(self.spark, schema)

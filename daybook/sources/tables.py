@@ -29,6 +29,8 @@ CSV_DIALECT = {
 }
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _ROWS_PER_CSV_FILE = 2_000_000
+# Enough for most days to get a shuffle partition of their own; small ones are merged again.
+_REBALANCE_PARTITIONS = 1024
 
 # Parquet pages carry their own checksums. Verifying those makes Hadoop's extra checksum file beside
 # every data file on a local disk unnecessary. Other file systems are not affected.
@@ -191,13 +193,18 @@ class ParquetTable(Table):
         return self._write(rows, "append", {"mapreduce.job.application.attempt.id": attempt})
 
     def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that the rows fall in and leave all other files untouched."""
+        """Replace the partitions that the rows fall in and leave all other files untouched.
+
+        Partitions are swapped one by one, so a write that was killed has to be run again.
+        """
         if not self.partition_by:
             raise LayoutError(f"{self.path} is not partitioned")
-        if not self.is_complete():
-            return self.replace(rows)
         self._require_same_layout()
-        return self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        if not self.is_complete():
+            # Spark doesn't mark a table that this kind of write has started.
+            self.folder.write_text(SUCCESS_MARKER, "")
+        return written
 
     def replace_where(self, rows: DataFrame, scope: Column) -> int:
         """Make the partitions in ``scope`` hold exactly the given rows of that scope.
@@ -234,7 +241,7 @@ class ParquetTable(Table):
         if self.partition_by:
             # Rebalancing gathers each partition's rows, so tasks don't all write into every
             # folder, and splits an oversized partition over as many tasks as it needs.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", _REBALANCE_PARTITIONS, *self.partition_by)
         counter = RowCounter()
         writer = counter.watch(rows).write.options(**_PARQUET_WRITE, **options)
         writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))

@@ -35,11 +35,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def set_conf(spark):
-    """Sets a setting that the session leaves at its default, for the length of one test."""
+    """Changes a setting of the session for the length of one test."""
     with ExitStack() as undo:
 
         def set_for_test(name: str, value: str) -> None:
-            undo.callback(spark.conf.unset, name)
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
             spark.conf.set(name, value)
 
         yield set_for_test

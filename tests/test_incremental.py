@@ -15,6 +15,7 @@ from daybook.operators.cleaning import clean_rows
 from daybook.operators.readings import stack_feeds
 from daybook.operators.reshape import fact_rows
 from daybook.sources.stages import Received
+from daybook.sources.tables import IncompleteTableError
 from tests.helpers import (
     assert_same_rows,
     data_files,
@@ -65,6 +66,19 @@ def test_a_merge_that_stopped_midway_is_finished_by_running_it_again(spark, lake
     )
 
 
+def test_a_later_load_refuses_a_table_that_was_left_unfinished(spark, lake, monkeypatch):
+    rows = log(spark, event("a", 0, 0))
+    fail_once(monkeypatch, "silver")
+    with fails():
+        events.merge_into_silver(lake, rows, 1)
+
+    with pytest.raises(IncompleteTableError):
+        events.merge_into_silver(lake, rows, 2)
+    with pytest.raises(IncompleteTableError):
+        events.load_arrival_dates(lake, OPS_EVENTS, rows, 2)
+    assert events.merge_into_silver(lake, rows, 1) == 1
+
+
 @pytest.mark.parametrize("distance", [1, 10**4, 10**10])
 def test_stored_ids_are_found_however_scattered_the_batch_is(spark, lake, monkeypatch, distance):
     monkeypatch.setattr(merge, "MAX_NARROWING_VALUES", 2)

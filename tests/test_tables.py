@@ -50,6 +50,15 @@ def test_replacing_partitions_leaves_the_files_of_others_untouched(spark, table)
     assert len(others) == 2 and others < data_files(table.path)
 
 
+@pytest.mark.parametrize("rows", [THREE_DAYS, []])
+def test_replacing_partitions_can_start_a_table(spark, lake, rows):
+    table = lake.table("days", SCHEMA, "date")
+
+    table.replace_partitions(frame(spark, SCHEMA, rows))
+
+    assert_same_rows(table.read(), rows)
+
+
 def test_replacing_a_scope_empties_its_partitions_that_get_no_rows(spark, table):
     table.replace_where(frame(spark, SCHEMA, [(8, day(0)), (9, day(2))]), F.col("date") >= day(1))
 
