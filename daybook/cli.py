@@ -17,7 +17,7 @@ from daybook.feeds import FEEDS, OPS_EVENTS
 from daybook.incremental.events import backfill_event_fact
 from daybook.operators.calendar import REPORTING_YEAR, Period
 from daybook.operators.degrade import SEED
-from daybook.plans import layers
+from daybook.plans import landing, layers
 from daybook.plans.daily_run import DailyRun
 from daybook.plans.export import export_metrics
 from daybook.plans.rehearsal import write_rehearsal_feeds
@@ -63,7 +63,10 @@ def run(args: Namespace) -> None:
     lake = Lake(spark, args.lake, args.by_date)
     daily_run = DailyRun(lake, args.run_date, args.resume, args.calendar)
     if args.deliveries:
-        report = daily_run.from_files(Received(spark, args.deliveries).deliveries())
+        deliveries = Received(spark, args.deliveries).deliveries()
+        if args.run_date not in landing.run_dates(deliveries):
+            raise SystemExit(f"no files came for {args.run_date}; the run would empty the lake")
+        report = daily_run.from_files(deliveries)
     else:
         if args.csv:
             texts = read_site_files(spark, args.csv, args.site_id)
@@ -138,11 +141,14 @@ def rehearse(args: Namespace) -> None:
 def stream(args: Namespace) -> None:
     """Run a stream job on what has come into the inbox, resuming from its checkpoint."""
     spark = _session(args)
-    writer = STREAMS[args.job](Lake(spark, args.lake)).writer(Inbox(spark, args.inbox))
+    job = STREAMS[args.job](Lake(spark, args.lake))
+    writer = job.writer(Inbox(spark, args.inbox))
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
         drain(writer)
+    if args.show:
+        job.read().show(truncate=40)
 
 
 def query(args: Namespace) -> None:
@@ -221,6 +227,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--inbox", metavar="FOLDER", required=True)
     options.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    options.add_argument("--show", action="store_true", help="then show the table's first rows")
 
     options = add(query, on_lake=False)
     options.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from daybook.feeds import ALLOWED_DELAY_DAYS, OPS_EVENTS, SERIES, SITE_DAY, Feed
 from daybook.operators.calendar import Period
+from daybook.operators.gaps import find_gaps
 from daybook.operators.numbering import EVENT_ID_DIGITS, EVENT_ID_PREFIX
 from daybook.operators.readings import STACK_KEY
-from daybook.operators.reshape import by_source, union_all
+from daybook.operators.reshape import by_source
 
-# An event number has at most 18 digits, which fit 60 bits.
-_EVENT_NUMBER = rf"\A{EVENT_ID_PREFIX}\d{{{EVENT_ID_DIGITS},18}}\z"
-_BLOCK_BITS = (20, 40, 60)
+_MAX_ID_DIGITS = 18
+_EVENT_ID = rf"\A{EVENT_ID_PREFIX}\d{{{EVENT_ID_DIGITS},{_MAX_ID_DIGITS}}}\z"
 
 
 def lateness(typed: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -102,38 +102,25 @@ def imputation(daily_metrics: DataFrame) -> DataFrame:
 
 def missing_days(typed: Mapping[Feed, DataFrame], period: Period) -> DataFrame:
     """Each unbroken run of days without a row that lies between two days with one."""
-    present = by_source(typed, *SITE_DAY).where(period.contains()).distinct()
-    previous = F.lag("date").over(Window.partitionBy("site_id", "source").orderBy("date"))
-    return present.select(
+    present = by_source(typed, *SITE_DAY).where(period.contains())
+    gaps = find_gaps(present, period.day_number(), period.day_count, within=["site_id", "source"])
+    return gaps.select(
         "source",
         "site_id",
-        F.date_add(previous, 1).alias("gap_start"),
-        F.date_sub("date", 1).alias("gap_end"),
-        (F.datediff("date", previous) - 1).alias("missing_days"),
-    ).where("missing_days > 0")
+        F.date_add(F.lit(period.first), "first_missing").alias("gap_start"),
+        F.date_add(F.lit(period.first), "last_missing").alias("gap_end"),
+        F.col("missing_count").alias("missing_days"),
+    )
 
 
 def missing_event_numbers(events: DataFrame) -> DataFrame:
     """Each unbroken run of event numbers that never arrived, between two that did.
 
-    All sites share one sequence, which is too long for one window. Holes are first found within
-    blocks of a million numbers; each block then shrinks to the span it covers, and the same step
-    finds the holes between spans. No window holds more than a million rows, however sparse the ids.
+    All sites share one sequence. Ids in any other format are ignored.
     """
     number = F.substr("event_id", F.lit(len(EVENT_ID_PREFIX) + 1)).try_cast("bigint")
-    numbers = events.where(F.col("event_id").rlike(_EVENT_NUMBER)).select(number.alias("low"))
-    spans = numbers.distinct().withColumn("high", F.col("low"))
-    holes = []
-    for bits in _BLOCK_BITS:
-        blocks = spans.withColumn("block", F.shiftright("low", bits)).repartition("block")
-        before = F.lag("high").over(Window.partitionBy("block").orderBy("low"))
-        holes.append(blocks.select(before.alias("before"), "low").where("low > before + 1"))
-        spans = blocks.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return union_all(holes).selectExpr(
-        "before + 1 AS first_missing",
-        "low - 1 AS last_missing",
-        "low - before - 1 AS missing_count",
-    )
+    well_formed = events.where(F.col("event_id").rlike(_EVENT_ID))
+    return find_gaps(well_formed, number, greatest=10**_MAX_ID_DIGITS - 1)
 
 
 def completeness(typed: Mapping[Feed, DataFrame], period: Period) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return Path(_process_folder().name).as_uri()
+    return f"file://{_process_folder().name}"
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

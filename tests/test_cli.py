@@ -53,7 +53,8 @@ def test_a_streamed_late_event_fails_the_checks_until_bronze_and_gold_have_it_to
     late = text_frame(spark, OPS_EVENTS, [("evt-000007", 1, day(0), "deploy", 1, day(4))])
     late.write.parquet(str(tmp_path / "inbox" / OPS_EVENTS.table))
 
-    main(["stream", lake.root, "silver-events", "--inbox", str(tmp_path / "inbox")])
+    main(["stream", lake.root, "silver-events", "--inbox", str(tmp_path / "inbox"), "--show"])
+    assert "evt-000007" in capsys.readouterr().out
     assert main(["check", lake.root]) == 1
     assert re.findall("FAILED (.*?):", capsys.readouterr().out) == ["events kept", "metric totals"]
 
@@ -81,6 +82,14 @@ def test_a_strict_run_stops_before_it_loads_anything(lake, site_folder, capsys):
     assert not lake.bronze(SALES).is_complete()
 
 
+def test_a_run_date_without_deliveries_is_refused(lake, awkward_dir):
+    with pytest.raises(SystemExit, match="no files came for 2024-12-31"):
+        main(["run", lake.root, "--run-date", "2024-12-31", "--deliveries", awkward_dir])
+
+    main(["run", lake.root, "--run-date", "2025-12-31", "--deliveries", awkward_dir, "--by-date"])
+    assert_same_rows(lake.metrics.read(), run_definition("daily_run_from_files", awkward_dir))
+
+
 @pytest.fixture(scope="module")
 def awkward_lake(spark, awkward_dir) -> str:
     root = Lake.scratch(spark).root

@@ -127,6 +127,12 @@ class TestUnusualDays:
 
         assert area_under_roc([r[:2] in incidents for r in scored], [r[3] for r in scored]) >= 0.75
 
+    def test_scores_do_not_depend_on_how_the_rows_are_divided(self, spark, awkward_dir):
+        readings = Received(spark, awkward_dir).readings()
+        scores = [unusual.unusual_days(readings.repartition(n), REPORTING_YEAR) for n in (2, 7)]
+
+        assert rows_of(scores[0]) == rows_of(scores[1])
+
 
 class TestIncidentClassifier:
     def test_every_day_of_the_last_quarter_gets_its_label_and_a_probability(self, spark, data_dir):
