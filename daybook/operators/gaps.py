@@ -25,7 +25,7 @@ def find_gaps(
     it covers, and the same step finds the holes between those spans. No window holds more than a
     million rows, however sparse the numbers are.
     """
-    spans, holes = _unbroken_spans(rows, number, within), []
+    spans, holes = unbroken_spans(rows, number, within), []
     for bits in range(0, max(greatest.bit_length(), 1), _BITS_PER_LEVEL):
         block_no = F.shiftright("low", min(bits + _BITS_PER_LEVEL, _WORD_SIZE - 1))
         block = [*within, "block"]
@@ -46,7 +46,7 @@ def find_gaps(
     )
 
 
-def _unbroken_spans(rows: DataFrame, number: Column, within: Sequence[str]) -> DataFrame:
+def unbroken_spans(rows: DataFrame, number: Column, within: Sequence[str]) -> DataFrame:
     """The numbers as spans from ``low`` to ``high``, each within one 64-bit word.
 
     A number is one bit of its word, so neighbours and repeats collapse before the shuffle.

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from daybook.feeds import ALLOWED_DELAY_DAYS, OPS_EVENTS, SERIES, SITE_DAY, Feed
 from daybook.operators.calendar import Period
-from daybook.operators.gaps import find_gaps
+from daybook.operators.gaps import find_gaps, unbroken_spans
 from daybook.operators.numbering import EVENT_ID_DIGITS, EVENT_ID_PREFIX
 from daybook.operators.readings import STACK_KEY
-from daybook.operators.reshape import by_source
+from daybook.operators.reshape import by_source, union_all
 
 _MAX_ID_DIGITS = 18
 _EVENT_ID = rf"\A{EVENT_ID_PREFIX}\d{{{EVENT_ID_DIGITS},{_MAX_ID_DIGITS}}}\z"
@@ -126,32 +126,40 @@ def missing_event_numbers(events: DataFrame) -> DataFrame:
 def completeness(typed: Mapping[Feed, DataFrame], period: Period) -> DataFrame:
     """Per source and day: how many active sites reported on time, late or not at all.
 
-    A site is active from its first to its last date in any of the feeds. Sites with the same span
-    are counted together, so everything after the two aggregations is bounded by the calendar.
+    A site is active from its first to its last date in any of the feeds. What a site was, and when,
+    is held as spans of days, and sites with the same span are counted together.
     """
     rows = by_source(typed, *SITE_DAY, "ingestion_date").where(period.contains())
-    reports = rows.groupBy("source", *SITE_DAY).agg(
-        F.expr("bool_or((ingestion_date <= date) <=> true) AS on_time")
+    states = F.expr("if(ingestion_date <= date, array('reporting', 'on_time'), array('reporting'))")
+    reports = unbroken_spans(
+        rows.withColumn("state", F.explode(states)),
+        period.day_number(),
+        within=["site_id", "source", "state"],
     )
-    per_day = reports.groupBy("source", "date").agg(
-        F.expr("count_if(on_time) AS on_time_sites"), F.expr("count_if(NOT on_time) AS late_sites")
+    active = reports.groupBy("site_id").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.lit("active").alias("state")
     )
-    spans = rows.groupBy("site_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    active = (
-        spans.groupBy("first", "last")
-        .count()
-        .select(F.explode(F.sequence("first", "last")).alias("date"), "count")
-        .groupBy("date")
-        .agg(F.sum("count").alias("active_sites"))
+    # A span without a state gives every day its row.
+    all_days = rows.sparkSession.range(1).selectExpr("0 AS low", f"{period.day_count - 1} AS high")
+    in_every_source = union_all([active, all_days], fill_absent_columns=True).withColumn(
+        "source", F.explode(F.lit([feed.source for feed in typed]))
     )
-    sources = F.explode(F.lit([feed.source for feed in typed])).alias("source")
+
+    def sites(state: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("state") == state, F.col("count"))))
+
     return (
-        period.days(rows.sparkSession)
-        .select(sources, "date")
-        .join(active, "date", "left")
-        .join(per_day, ["source", "date"], "left")
-        .fillna(0)
-        .withColumn("absent_sites", F.expr("active_sites - on_time_sites - late_sites"))
+        reports.unionByName(in_every_source)
+        .groupBy("source", "state", "low", "high")
+        .count()
+        .withColumn("day", F.explode(F.sequence("low", "high")))
+        .groupBy("source", F.date_add(F.lit(period.first), "day").alias("date"))
+        .agg(
+            sites("active").alias("active_sites"),
+            sites("on_time").alias("on_time_sites"),
+            (sites("reporting") - sites("on_time")).alias("late_sites"),
+            (sites("active") - sites("reporting")).alias("absent_sites"),
+        )
     )
 
 
