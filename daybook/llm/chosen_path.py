@@ -76,8 +76,8 @@ class ChosenPaths:
         """The ``path`` and ``size`` of each leaf of several sets, once for each of its nodes."""
         level = self._children(sets.withColumn("path", F.lit(self.seed).cast("bigint")), self.runs)
         leaves = []
-        while not (large := level.where(F.col("size") > self.leaf_size)).isEmpty():
-            children = self._children(large.join(sets, "node"), self.branches)
+        while large := self._sparse_nodes(level, sets):
+            children = self._children(large, self.branches)
             partners = F.sum(F.col("size").cast("double") - 1)
             before = large.groupBy("path").agg(partners.alias("before"))
             after = children.groupBy(F.col("origin").alias("path")).agg(partners.alias("after"))
@@ -92,16 +92,33 @@ class ChosenPaths:
         parts = (part.select("node", "path", "size") for part in [*leaves, level])
         return reduce(DataFrame.union, parts)
 
-    def _children(self, members: DataFrame, branches: int) -> DataFrame:
-        """Send each set down every branch of its node, and keep the children of several sets."""
-        branch = F.explode(F.sequence(F.lit(1), F.lit(branches))).alias("branch")
-        rows = members.select("node", "sketch", F.col("path").alias("origin"), branch)
+    def _sparse_nodes(self, level: DataFrame, sets: DataFrame) -> DataFrame | None:
+        """The sets of the large nodes that one trial branch thins out enough, if there are any."""
+        large = level.where(F.col("size") > self.leaf_size).join(sets, "node")
+        trial = self._follow(large, F.lit(0)).groupBy("origin", "size", "path").count()
+        together = F.expr("sum(count / size * (count - 1) / (size - 1)) AS together")
+        nodes = trial.groupBy(F.col("origin").alias("path")).agg(together)
+        promising = self.branches * F.col("together") <= _WORTH_SPLITTING
+        sparse = materialize(nodes.where(promising), "sparse")
+        if sparse.isEmpty():
+            return None
+        members = look_up(large, sparse, "path", salt_by="node").where("together IS NOT NULL")
+        return materialize(members, "members")
+
+    def _follow(self, members: DataFrame, branch: Column) -> DataFrame:
+        """Move each set from its node, the ``origin``, to the child that its tokens choose."""
+        rows = members.withColumnRenamed("path", "origin").withColumn("branch", branch)
         rows = rows.withColumn("path", F.xxhash64("origin", "branch"))
         place = (F.pmod("path", F.lit(SKETCH_TOKENS)) * TOKEN_BYTES + 1).cast("int")
         step = F.xxhash64("path", F.substring("sketch", place, TOKEN_BYTES))
         for _ in range(self.tokens_per_branch):
             rows = rows.withColumn("path", step)
-        rows = rows.select("node", "origin", "path")
+        return rows
+
+    def _children(self, members: DataFrame, branches: int) -> DataFrame:
+        """Send each set down every branch of its node, and keep the children of several sets."""
+        every_branch = F.explode(F.sequence(F.lit(1), F.lit(branches)))
+        rows = self._follow(members, every_branch).select("node", "origin", "path")
         rows, _ = screen(rows, rows.groupBy("path").count().where("count > 1"), "path")
         sized = with_totals(rows, ["path"], salt_by="node", size=F.count("*"))
         return materialize(sized.where("size > 1"), "paths")
