@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.joins import look_up, screen, with_totals
@@ -107,7 +107,7 @@ class ChosenPaths:
 
     def _follow(self, members: DataFrame, branch: Column) -> DataFrame:
         """Move each set from its node, the ``origin``, to the child that its tokens choose."""
-        rows = members.withColumnRenamed("path", "origin").withColumn("branch", branch)
+        rows = members.withColumn("origin", F.col("path")).withColumn("branch", branch)
         rows = rows.withColumn("path", F.xxhash64("origin", "branch"))
         place = (F.pmod("path", F.lit(SKETCH_TOKENS)) * TOKEN_BYTES + 1).cast("int")
         step = F.xxhash64("path", F.substring("sketch", place, TOKEN_BYTES))
