@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.models.series import reported_revenue
@@ -25,6 +25,8 @@ def week_profiles(readings: DataFrame, period: Period) -> DataFrame:
     return (
         reported_revenue(readings)
         .where(period.contains() & (F.col("value") > 0))
+        # As shares of the site's greatest, even the largest values add up without overflow.
+        .withColumn("value", F.col("value") / F.max("value").over(Window.partitionBy("site_id")))
         .groupBy("site_id")
         .agg(
             F.array(*map(F.avg, on_day)).alias("means"),

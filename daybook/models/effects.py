@@ -6,13 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.models import kernels
 from daybook.models.series import reported_revenue
 from daybook.operators.calendar import Period
 from daybook.sources.workspace import materialize
 
-# The system that is solved in one place has the square of this many numbers at most.
-MAX_DAYS = 2000
+# The fit ends when no day's errors of log revenue average more than this.
+_TOLERANCE = 1e-11
 
 
 def site_and_day_effects(readings: DataFrame, period: Period) -> DataFrame:
@@ -20,10 +19,8 @@ def site_and_day_effects(readings: DataFrame, period: Period) -> DataFrame:
 
     ``local_ratio`` is what neither explains. A site's effect is the mean of what the day effects
     leave over, so it can be substituted away. That leaves one equation per day of the period,
-    however many sites there are; tasks sum them up in one pass and they are solved exactly.
+    however many sites there are; each pass over the sites exchanges one vector of days.
     """
-    if period.day_count > MAX_DAYS:
-        raise ValueError(f"the period has {period.day_count} days, more than {MAX_DAYS}")
     point = F.struct("date", period.day_number().alias("day"), F.col("value").alias("revenue"))
     sites = materialize(
         reported_revenue(readings)
@@ -32,7 +29,7 @@ def site_and_day_effects(readings: DataFrame, period: Period) -> DataFrame:
         .agg(F.collect_list(point).alias("points")),
         "site-revenue",
     )
-    effects = f"array({', '.join(f'{effect!r}D' for effect in _day_effects(sites, period))})"
+    effects = _as_sql(_day_effects(sites, period))
     residuals = f"aggregate(points, 0D, (sum, p) -> sum + ln(p.revenue) - {effects}[p.day])"
     return (
         sites.selectExpr("site_id", "points", f"{residuals} / size(points) AS site_effect")
@@ -44,17 +41,40 @@ def site_and_day_effects(readings: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _day_effects(sites: DataFrame, period: Period) -> list[float]:
-    days = period.day_count
-    cells = (
-        sites.selectExpr("points.day AS days", "transform(points, p -> ln(p.revenue)) AS values")
-        .mapInArrow(kernels.day_equations(days), "cell bigint, amount double")
-        .groupBy("cell")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
+def _day_effects(sites: DataFrame, period: Period) -> np.ndarray:
+    """Solve the days' equations by conjugate gradients, scaled by each day's number of sites.
+
+    Any constant can move between the two kinds of effect, and every solution gives the same sums.
+    """
+    residual, counts = _centred_sums(sites, "ln(p.revenue)", period)
+    scale = 1 / np.maximum(counts, 1)
+    effects, direction = np.zeros(period.day_count), residual * scale
+    error = residual @ direction
+    while np.abs(residual * scale).max() > _TOLERANCE:
+        response, _ = _centred_sums(sites, f"{_as_sql(direction)}[p.day]", period)
+        step = error / (direction @ response)
+        effects += step * direction
+        residual = residual - step * response
+        previous_error, error = error, residual @ (residual * scale)
+        direction = residual * scale + error / previous_error * direction
+    return effects
+
+
+def _centred_sums(sites: DataFrame, value: str, period: Period) -> np.ndarray:
+    """Per day: the sum of a value of each point ``p`` less its site's mean, and the points."""
+    days = (
+        sites.selectExpr(f"transform(points, p -> (p.day AS day, {value} AS value)) AS points")
+        .selectExpr("points", "aggregate(points, 0D, (sum, p) -> sum + p.value) AS total")
+        .selectExpr("points", "total / size(points) AS mean")
+        .select("mean", F.inline("points"))
+        .groupBy("day")
+        .agg(F.expr("sum(value - mean)"), F.count("*"))
     )
-    system = np.zeros((days, days + 1))
-    system.flat[cells["cell"].to_numpy()] = cells["amount"].to_numpy()
-    # Any constant can move between the two kinds of effect, so the system is singular. Every
-    # solution gives the same sums; the shortest one is taken.
-    return np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-12)[0].tolist()
+    sums = np.zeros((2, period.day_count))
+    for day, *totals in days.collect():
+        sums[:, day] = totals
+    return sums
+
+
+def _as_sql(vector: np.ndarray) -> str:
+    return f"array({', '.join(f'{number!r}D' for number in vector.tolist())})"

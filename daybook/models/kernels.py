@@ -117,28 +117,4 @@ def _best_cut(values: np.ndarray, min_rows: int, max_cost_share: float) -> int |
     return int(left[best]) if cost - savings[best] < max_cost_share * cost else None
 
 
-def day_equations(day_count: int) -> BatchFunction:
-    """A task's share of the normal equations for day effects, with site effects eliminated.
-
-    Input rows hold one site's day numbers and values. Output rows are the non-zero cells of a
-    ``day_count`` by ``day_count + 1`` matrix whose last column is the right-hand side.
-    """
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((day_count, day_count + 1))
-        for batch in batches:
-            sizes = batch["days"].value_lengths().to_numpy()
-            days, values = (batch[name].flatten().to_numpy() for name in ("days", "values"))
-            sites = np.repeat(np.arange(len(sizes)), sizes)
-            present = np.zeros((len(sizes), day_count))
-            present[sites, days] = 1
-            system[:, :-1] += np.diag(present.sum(axis=0)) - (present.T / sizes) @ present
-            site_means = np.bincount(sites, values) / sizes
-            system[:, -1] += np.bincount(days, values - site_means[sites], day_count)
-        cells = np.flatnonzero(system)
-        yield pa.record_batch({"cell": cells, "amount": system.flat[cells]})
-
-    return accumulate
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.feeds import APP_PERFORMANCE, MARKETING, OPS_EVENTS, SALES, WEB_TRAFFIC
+from daybook.feeds import OPS_EVENTS, SALES, WEB_TRAFFIC
 from daybook.models import classifier, clusters, effects, revenue, root_cause, series, unusual
 from daybook.operators.baseline import find_drops
 from daybook.operators.calendar import REPORTING_YEAR, Period
@@ -98,7 +98,5 @@ def incident_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely chain of causes behind each revenue drop episode."""
     stages = open_stages(spark, data_dir)
     return root_cause.explain_revenue_drops(
-        find_drops(stages.revenue()),
-        stages.readings(SALES, WEB_TRAFFIC, APP_PERFORMANCE, MARKETING),
-        stages.clean(OPS_EVENTS),
+        find_drops(stages.metric("revenue")), stages.readings(), stages.clean(OPS_EVENTS)
     )

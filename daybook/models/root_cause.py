@@ -5,12 +5,13 @@
 
 A signal joins an episode's chain only if it moved the harmful way, beyond its usual spread, and
 the signal it acts through moved as well. A signal that was reported and isn't in the chain is ruled
-out; one that wasn't reported is neither blamed nor cleared.
+out; one that wasn't reported is neither blamed nor cleared. Where traffic wasn't reported, new
+customers stand in for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.analytics.drops import episodes
@@ -19,7 +20,14 @@ from daybook.feeds import SITE_DAY
 from daybook.models.unusual import deviations
 from daybook.sources.workspace import materialize
 
-SIGNALS = ("revenue", "traffic_visits", "avg_response_time_ms", "error_rate_pct", "marketing_spend")
+SIGNALS = (
+    "revenue",
+    "traffic_visits",
+    "avg_response_time_ms",
+    "error_rate_pct",
+    "marketing_spend",
+    "new_customers",
+)
 # In spreads. A cause has to stand out; for its effects, a clear move is enough.
 STANDS_OUT = 3.0
 MOVES = 2.0
@@ -31,22 +39,35 @@ def _outage_dates(days: DataFrame) -> DataFrame:
     """The dates on which most sites were strained, which no one site's change can explain."""
     strained = F.count_if(F.col("strain") > STANDS_OUT)
     is_outage = (strained >= MIN_SITES_IN_OUTAGE) & (2 * strained > F.count("strain"))
-    return days.groupBy(F.col("date").alias("start_date")).agg(is_outage.alias("in_outage"))
+    return days.groupBy("date").agg(is_outage.alias("in_outage"))
 
 
 def _with_evidence(drop_episodes: DataFrame, days: DataFrame) -> DataFrame:
-    """Add each signal's mean deviation over the days of the episode."""
+    """Add each signal's mean deviation over the episode's abnormal days, and their first ``date``.
+
+    An episode often opens with an ordinary quiet day, which says nothing about what follows. So
+    days are graded, and only those of the episode's highest grade are evidence.
+    """
+    stands_out = (F.col("strain") > STANDS_OUT) | (F.col("revenue") < -STANDS_OUT)
+    grade = F.when(stands_out, 2).when(F.col("revenue") < -MOVES, 1).otherwise(0)
+    episode = Window.partitionBy("site_id", "start_date")
     return (
         drop_episodes.withColumn("date", F.explode(F.sequence("start_date", "end_date")))
         .join(days, list(SITE_DAY), "left")
-        .groupBy("site_id", "start_date", "end_date", "day_count", "shortfall")
+        # One row per date: the calendar bounds its size.
+        .join(F.broadcast(_outage_dates(days)), "date", "left")
+        .withColumn("is_evidence", grade == F.max(grade).over(episode))
+        .withColumn("in_outage", F.bool_or("in_outage").over(episode))
+        .where("is_evidence")
+        .groupBy("site_id", "start_date", "end_date", "day_count", "shortfall", "in_outage")
         .agg(
+            F.expr(f"coalesce(min(if(strain > {STANDS_OUT}, date, NULL)), min(date)) AS date"),
             F.avg("revenue").alias("revenue_deviation"),
             F.avg("traffic_visits").alias("traffic_deviation"),
             F.avg("strain").alias("performance_deviation"),
             F.avg("marketing_spend").alias("spend_deviation"),
+            F.avg("new_customers").alias("customer_deviation"),
         )
-        .join(_outage_dates(days), "start_date", "left")
     )
 
 
@@ -60,18 +81,18 @@ def explain_revenue_drops(
     """
     strain = F.greatest("avg_response_time_ms", "error_rate_pct")
     days = materialize(deviations(readings, SIGNALS).withColumn("strain", strain), "deviations")
-    evidence = _with_evidence(episodes(revenue_drops), days)
-    cases = with_last_change(evidence.withColumn("date", F.col("start_date")), events)
+    cases = with_last_change(_with_evidence(episodes(revenue_drops), days), events)
 
     def holds(condition: str):
         return F.expr(f"coalesce({condition}, false)")
 
     performance = holds(f"performance_deviation > {STANDS_OUT}")
-    outage = performance & holds("in_outage")
+    revenue = holds(f"revenue_deviation < -{MOVES}")
+    outage = (performance | revenue) & holds("in_outage")
     recent_change = holds(f"days_since <= {CHANGE_LEAD_DAYS}")
     change = performance & recent_change & ~outage
-    revenue = holds(f"revenue_deviation < -{MOVES}")
-    traffic = holds(f"traffic_deviation < -{MOVES}") & (revenue | performance)
+    fewer_visits = holds(f"coalesce(traffic_deviation, customer_deviation) < -{MOVES}")
+    traffic = fewer_visits & (revenue | performance)
     spend = holds(f"spend_deviation < -{STANDS_OUT}") & traffic & ~performance
 
     links = [
@@ -106,4 +127,6 @@ def explain_revenue_drops(
         "traffic_deviation",
         "performance_deviation",
         "spend_deviation",
+        "customer_deviation",
+        F.col("date").alias("onset_date"),
     )

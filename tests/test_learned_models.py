@@ -13,9 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.feeds import OPS_EVENTS, SALES, WEB_TRAFFIC
-from daybook.models import classifier, clusters, queries, revenue, root_cause, unusual
+from daybook.models import classifier, clusters, effects, queries, revenue, root_cause, unusual
 from daybook.operators.baseline import find_drops
-from daybook.operators.calendar import REPORTING_YEAR
+from daybook.operators.calendar import REPORTING_YEAR, Period
 from daybook.sources.stages import Received
 from tests.helpers import (
     assert_same_rows,
@@ -254,3 +254,47 @@ class TestRootCause:
                 *[(site, day(70), outage, "spend") for site in range(1, 6)],
             ],
         )
+
+    def test_an_episode_that_opens_with_a_quiet_saturday_is_judged_by_its_bad_day(self, spark):
+        slow = {"avg_response_time_ms": 4, "traffic_visits": 0.7, "revenue": 0.6}
+        troubles = {(1, 39): slow} | {(site, 74): slow for site in range(1, 6)}
+        rng = random.Random(5)
+
+        def value(site: int, n: int, metric: str) -> float:
+            rhythm = 0.6 if metric == "revenue" and day(n).weekday() >= 5 else 1
+            return rng.uniform(490, 510) * rhythm * troubles.get((site, n), {}).get(metric, 1)
+
+        cells = [(s, n, m) for s in range(1, 6) for n in range(110) for m in root_cause.SIGNALS]
+        readings = metric_frame(spark, [(s, day(n), m, value(s, n, m)) for s, n, m in cells])
+        deploys = [(f"evt-{n}", 1, day(n), "deploy", 1, day(n)) for n in (39, 73)]
+        drops = find_drops(readings.where("metric_name = 'revenue'"))
+
+        result = root_cause.explain_revenue_drops(
+            drops, readings, typed_frame(spark, OPS_EVENTS, deploys)
+        )
+
+        blamed = result.where("root_cause IN ('deploy', 'company_outage')")
+        assert_same_rows(
+            blamed.select("site_id", "start_date", "onset_date", "root_cause"),
+            [
+                (1, day(38), day(39), "deploy"),
+                *[(site, day(73), day(74), "company_outage") for site in range(1, 6)],
+            ],
+        )
+
+
+def test_the_largest_numbers_do_not_overflow_a_week_profile(spark):
+    rows = series_rows([1e308, 1, 1, 1e308, 1e308, 1, 1e308] * 4) + series_rows([5] * 28, site=2)
+
+    result = clusters.cluster_sites(metric_frame(spark, rows), REPORTING_YEAR)
+
+    assert_same_rows(result.select("site_id", "weekend_index"), [(1, 1.75), (2, 1.0)])
+
+
+def test_site_and_day_effects_are_fitted_over_ten_years(spark):
+    spans = {1: range(0, 2_000), 2: range(1_500, 3_650), 3: range(0, 3_650, 3)}
+    rows = [(s, day(n), "revenue", 10.0**s * (1 + n % 7)) for s, ns in spans.items() for n in ns]
+
+    fit = effects.site_and_day_effects(metric_frame(spark, rows), Period(day(0), day(3_649)))
+
+    assert_same_rows(fit.select("local_ratio"), [(1.0,)] * len(rows))
