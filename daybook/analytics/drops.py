@@ -5,16 +5,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.feeds import SERIES, SITE_DAY
-from daybook.functions.arithmetic import positive
-from daybook.operators.baseline import STANDARD_RULE, DropRule, with_baseline
+from daybook.feeds import SALES, SERIES, SITE_DAY
+from daybook.functions.arithmetic import TOLERANCE, positive
+from daybook.operators.baseline import STANDARD_RULE, DropRule, find_drops, with_baseline
 from daybook.operators.calendar import month_start
+from daybook.operators.reshape import metric_rows
 
 
-def episodes(drops: DataFrame) -> DataFrame:
+def episodes(drops: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Merge drops on consecutive calendar days, so that one outage raises one alert per metric."""
     # Along a run of consecutive days, the date minus the row number stays the same.
     run = F.date_sub("date", F.row_number().over(Window.partitionBy(*SERIES).orderBy("date")))
@@ -27,11 +28,36 @@ def episodes(drops: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("day_count"),
             F.min("value").alias("lowest_value"),
             F.expr("sum(baseline - value) AS shortfall"),
+            *more_aggregates,
         )
         .drop("run")
     )
 
 
+def recoveries(clean_sales: DataFrame) -> DataFrame:
+    """Each revenue episode with the first later day that reports its first day's baseline again.
+
+    A filled value is no recovery. A site has one row a day, so its reported days fit in one list.
+    """
+    revenue_drops = find_drops(metric_rows(clean_sales, SALES).where("metric_name = 'revenue'"))
+    reported = F.expr("collect_list(if(revenue_was_missing, NULL, (date, revenue))) AS days")
+    is_back = f"day -> day.date > end_date AND day.revenue >= baseline - {TOLERANCE}"
+    return (
+        episodes(revenue_drops, F.min_by("baseline", "date").alias("baseline"))
+        .join(clean_sales.groupBy("site_id").agg(reported), "site_id")
+        .withColumn("recovery", F.expr(f"array_min(filter(days, {is_back}))"))
+        .selectExpr(
+            "site_id",
+            "start_date",
+            "end_date",
+            "baseline",
+            "recovery.date AS recovery_date",
+            "recovery.revenue AS recovery_revenue",
+            "datediff(recovery.date, start_date) AS days_to_recover",
+        )
+    )
+
+
 def costliest_per_month(revenue_drops: DataFrame, count: int = 10) -> DataFrame:
     """Each month's drops with the greatest shortfall against their baseline, over all sites.
 

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.feeds import CHANGE_TYPES, INCIDENT_TYPE, SITE_DAY, UNKNOWN_TYPE
+from daybook.feeds import (
+    CHANGE_TYPES,
+    DAILY_METRICS,
+    INCIDENT_TYPE,
+    METRIC_KEY,
+    SERIES,
+    SITE_DAY,
+    UNKNOWN_TYPE,
+)
 from daybook.functions.arithmetic import positive
 from daybook.operators.calendar import Period, calendar_window, month_start
 from daybook.operators.readings import dated_values
@@ -57,26 +65,21 @@ def with_last_change(site_days: DataFrame, events: DataFrame) -> DataFrame:
 def impact(daily_metrics: DataFrame, events: DataFrame) -> DataFrame:
     """Each metric's mean during each incident, against its mean in the days before.
 
-    An incident day is spread over the twelve dates it looks at, which makes this an equi-join.
+    Incident days are put on each series' timeline, where range windows look around them.
     """
-    offsets = F.explode(F.lit([*DAYS_BEFORE, *DAYS_DURING])).alias("offset")
-    dates = (
-        incident_days(events)
-        .select("site_id", F.col("date").alias("incident_date"), offsets)
-        .withColumn("date", F.date_add("incident_date", "offset"))
-    )
-    before = F.when(F.col("offset") < 0, F.col("value"))
-    during = F.when(F.col("offset") >= 0, F.col("value"))
+    metric = F.explode(F.lit(list(DAILY_METRICS))).alias("metric_name")
+    marks = incident_days(events).select(*SITE_DAY, metric)
+    values = dated_values(daily_metrics).select(*METRIC_KEY, "value")
+    measures = []
+    for name, days in (("before", DAYS_BEFORE), ("during", DAYS_DURING)):
+        window = calendar_window(list(SERIES), days[0], days[-1])
+        measures.append(F.count("value").over(window).cast("int").alias(f"{name}_days"))
+        measures.append(F.avg("value").over(window).alias(f"{name}_mean"))
     return (
-        dated_values(daily_metrics)
-        .join(dates, list(SITE_DAY))
-        .groupBy("site_id", "incident_date", "metric_name")
-        .agg(
-            F.count(before).cast("int").alias("before_days"),
-            F.avg(before).alias("before_mean"),
-            F.count(during).cast("int").alias("during_days"),
-            F.avg(during).alias("during_mean"),
-        )
+        values.unionByName(marks, allowMissingColumns=True)
+        .select("site_id", F.col("date").alias("incident_date"), "metric_name", "value", *measures)
+        .where("value IS NULL")
+        .drop("value")
         .where("before_days > 0 AND during_days > 0")
         .withColumn("ratio", F.col("during_mean") / positive(F.col("before_mean")))
     )

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.analytics import drops, estimates, incidents, summaries
-from daybook.feeds import CUSTOMERS, DAILY_FEEDS, OPS_EVENTS, SITE_DAY
+from daybook.feeds import CUSTOMERS, DAILY_FEEDS, OPS_EVENTS, SALES, SITE_DAY
 from daybook.operators.baseline import find_drops
 from daybook.operators.calendar import REPORTING_YEAR, Period, date_dimension
 from daybook.operators.readings import unstack
 from daybook.sources.stages import open_stages
 
 
-def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published revenue of all sites, numbered in date order."""
-    return summaries.ordered_series(open_stages(spark, data_dir).revenue(), "revenue")
+def revenue_series(spark: SparkSession, data_dir: str, metric: str = "revenue") -> DataFrame:
+    """The published revenue, or another metric, of all sites, numbered in date order."""
+    return summaries.ordered_series(open_stages(spark, data_dir).metric(metric), metric)
 
 
 def metric_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,11 @@ def drop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drops.episodes(find_drops(open_stages(spark, data_dir).daily_metrics()))
 
 
+def drop_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each revenue drop episode, the days until revenue is back at its old baseline."""
+    return drops.recoveries(open_stages(spark, data_dir).clean(SALES))
+
+
 def revenue_drop_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each revenue drop, the three other metrics that moved most on that day."""
     return drops.biggest_movers(open_stages(spark, data_dir).daily_metrics())
@@ -79,13 +84,14 @@ def revenue_drop_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_revenue_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten costliest revenue drops across all sites."""
-    return drops.costliest_per_month(find_drops(open_stages(spark, data_dir).revenue()))
+    return drops.costliest_per_month(find_drops(open_stages(spark, data_dir).metric("revenue")))
 
 
 def drop_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revenue drop with the site's most recent deploy or configuration change."""
     stages = open_stages(spark, data_dir)
-    revenue_drops = find_drops(stages.revenue()).select(*SITE_DAY, F.col("value").alias("revenue"))
+    found = find_drops(stages.metric("revenue"))
+    revenue_drops = found.select(*SITE_DAY, F.col("value").alias("revenue"))
     return incidents.with_last_change(revenue_drops, stages.clean(OPS_EVENTS))
 
 

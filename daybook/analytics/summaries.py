@@ -23,17 +23,30 @@ def ordered_series(metrics: DataFrame, metric_name: str) -> DataFrame:
 
 
 def inventory(metrics: DataFrame) -> DataFrame:
-    """Each metric's coverage and range of values."""
-    return metrics.groupBy("metric_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull("value")).alias("null_values"),
-        F.count_distinct("site_id").alias("site_count"),
-        F.count_distinct("date").alias("date_count"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
+    """Each metric's coverage and range of values.
+
+    Two distinct counts would expand the table threefold. Instead each series is summed up first,
+    and its totals ride on the first of its dates, of which it has one a day at most.
+    """
+    totals = "count(*) n, count(value) known, min(value) low, max(value) high, sum(value) total"
+    series = metrics.groupBy(*SERIES).agg(
+        F.expr(f"struct({totals}) AS totals"), F.collect_list("date").alias("dates")
+    )
+    days = series.selectExpr("metric_name", "totals", "posexplode_outer(dates) AS (place, date)")
+    return (
+        days.withColumn("totals", F.expr("if(place > 0, NULL, totals)"))
+        .groupBy("metric_name")
+        .agg(
+            F.sum("totals.n").alias("row_count"),
+            F.expr("sum(totals.n - totals.known) AS null_values"),
+            F.count("totals").alias("site_count"),
+            F.count_distinct("date").alias("date_count"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.min("totals.low").alias("min_value"),
+            F.max("totals.high").alias("max_value"),
+            F.try_divide(F.sum("totals.total"), F.sum("totals.known")).alias("mean_value"),
+        )
     )
 
 

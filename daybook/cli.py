@@ -10,26 +10,31 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.catalog import named_queries
 from daybook.feeds import FEEDS, OPS_EVENTS
+from daybook.incremental import compaction
 from daybook.incremental.events import backfill_event_fact
 from daybook.operators.calendar import REPORTING_YEAR, Period
 from daybook.operators.degrade import SEED
+from daybook.operators.deliveries import has_expected_header, routed, text_records
 from daybook.plans import landing, layers
 from daybook.plans.daily_run import DailyRun
 from daybook.plans.export import export_metrics
 from daybook.plans.rehearsal import write_rehearsal_feeds
 from daybook.quality import layer_checks
+from daybook.quality.audit import audit_lake, check_raw_run, summarize
+from daybook.quality.outage_check import check_published_dip
 from daybook.quality.quarantine import BadCellsError, quarantine_bad_cells
 from daybook.session import build_session, side_by_side
 from daybook.sources.lake import LAYERS, LAYERS_BY_DATE, Lake
-from daybook.sources.site_files import read_site_files
-from daybook.sources.stages import Received
+from daybook.sources.site_files import read_inbox, read_site_files
+from daybook.sources.stages import Published, Received
 from daybook.sources.tables import IncompleteTableError, LayoutError
 from daybook.streaming.alerts import RevenueAlertStream
-from daybook.streaming.bronze import BronzeFileStream
+from daybook.streaming.bronze import BronzeFileStream, GoldFileStream
 from daybook.streaming.conversion import ConversionStream
 from daybook.streaming.events import EventCountStream, SilverEventStream
 from daybook.streaming.inbox import Inbox, drain
@@ -37,6 +42,7 @@ from daybook.streaming.metrics import MetricStream
 
 STREAMS = {
     "bronze": BronzeFileStream,
+    "files-to-gold": GoldFileStream,
     "silver-events": SilverEventStream,
     "event-counts": EventCountStream,
     "metrics": MetricStream,
@@ -57,24 +63,32 @@ def _session(args: Namespace) -> SparkSession:
     return build_session(args.master)
 
 
+def _delivered_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    if args.inbox:
+        return read_inbox(spark, f"{args.inbox}/{args.run_date}", now)
+    if args.csv:
+        return read_site_files(spark, args.csv, args.site_id, args.run_date, now)
+    return Received(spark, args.deliveries).deliveries()
+
+
 def run(args: Namespace) -> None:
     """Build all layers of the lake for one run date."""
     spark = _session(args)
     lake = Lake(spark, args.lake, args.by_date)
     daily_run = DailyRun(lake, args.run_date, args.resume, args.calendar)
-    if args.deliveries:
-        deliveries = Received(spark, args.deliveries).deliveries()
-        if args.run_date not in landing.run_dates(deliveries):
-            raise SystemExit(f"no files came for {args.run_date}; the run would empty the lake")
-        report = daily_run.from_files(deliveries)
+    if args.tables:
+        texts = Received(spark, args.tables).all_text()
+        start = partial(daily_run.from_rows, texts)
     else:
-        if args.csv:
-            texts = read_site_files(spark, args.csv, args.site_id)
-        else:
-            texts = Received(spark, args.tables).all_text()
-        if args.bad_cells != "ignore":
-            quarantine_bad_cells(lake, texts, strict=args.bad_cells == "fail")
-        report = daily_run.from_rows(texts)
+        deliveries = _delivered_files(spark, args).where(F.col("run_date") == args.run_date)
+        if routed(deliveries).where(has_expected_header()).isEmpty():
+            raise SystemExit(f"no files came for {args.run_date} with a known name and header")
+        texts = {feed: text_records(routed(deliveries), feed) for feed in FEEDS}
+        start = partial(daily_run.from_files, deliveries, whole=bool(args.deliveries))
+    if args.bad_cells != "ignore":
+        quarantine_bad_cells(lake, texts, strict=args.bad_cells == "fail")
+    report = start()
     for name, job in sorted(report.ran.items()):
         print(f"{name:45}{job.rows_written:>15,} rows")
     for name in sorted(report.skipped):
@@ -110,6 +124,10 @@ def check(args: Namespace) -> int | None:
         "gold": layer_checks.check_gold(lake, args.calendar),
         "metric totals": layer_checks.check_metric_totals(lake),
     }
+    if args.run_date:
+        results["raw"] = check_raw_run(lake, args.run_date)
+    if args.outage:
+        results["outage"] = check_published_dip(Published(lake))
     failures = 0
     for name, rows in results.items():
         for row in rows.where("NOT passed").drop("passed").toLocalIterator():
@@ -119,6 +137,21 @@ def check(args: Namespace) -> int | None:
     return CHECKS_FAILED if failures else None
 
 
+def audit(args: Namespace) -> int | None:
+    """Count the failed checks of every suite, from the raw area to the known outage."""
+    checks = audit_lake(Lake(_session(args), args.lake), args.run_date, args.calendar)
+    suites = sorted(summarize(checks).collect())
+    for suite in suites:
+        print(f"{suite.suite:10}{suite.failed_count:>10,} of {suite.check_count:,} checks failed")
+    return None if all(suite.passed for suite in suites) else CHECKS_FAILED
+
+
+def compact(args: Namespace) -> None:
+    """Merge the small files that appends have left in the silver events table."""
+    rows = compaction.compact(Lake(_session(args), args.lake).silver(OPS_EVENTS))
+    print(f"rewrote {rows:,} rows")
+
+
 def backfill(args: Namespace) -> None:
     """Rebuild some days of the event fact from silver, then the long table. Needs gold by date."""
     lake = Lake(_session(args), args.lake, by_date=LAYERS)
@@ -148,17 +181,16 @@ def stream(args: Namespace) -> None:
     else:
         drain(writer)
     if args.show:
-        job.read().show(truncate=40)
+        (job.summary() if isinstance(job, BronzeFileStream) else job.read()).show(truncate=40)
 
 
 def query(args: Namespace) -> None:
     """Run a named query, and show its first rows or store all of them."""
     function = named_queries()[args.name]
-    if args.period:
-        if "period" not in inspect.signature(function).parameters:
-            raise SystemExit(f"{args.name} covers all dates and takes no --period")
-        function = partial(function, period=args.period)
-    rows = function(_session(args), args.folder)
+    given = {name: value for name in ("period", "metric") if (value := getattr(args, name))}
+    for name in given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} takes no --{name}")
+    rows = function(_session(args), args.folder, **given)
     if args.to:
         rows.write.parquet(args.to)
     else:
@@ -198,7 +230,8 @@ def build_parser() -> ArgumentParser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", metavar="FOLDER", help="received tables of all sites")
     source.add_argument("--deliveries", metavar="FOLDER", help="received table of whole files")
-    source.add_argument("--csv", metavar="FOLDER", help="the six CSV files of one site")
+    source.add_argument("--csv", metavar="FOLDER", help="one site's CSV files; other sites stay")
+    source.add_argument("--inbox", metavar="FOLDER", help="CSV files under RUN_DATE/SITE_ID/")
     options.add_argument("--site-id", type=int, default=1, help="the site that sent --csv")
     options.add_argument("--resume", action="store_true", help="skip the finished stages")
     _add_layout_options(options)
@@ -206,7 +239,7 @@ def build_parser() -> ArgumentParser:
         "--bad-cells",
         choices=["ignore", "quarantine", "fail"],
         default="ignore",
-        help="what to do about unreadable cells of --tables or --csv, besides making them null",
+        help="what to do about unreadable cells, besides making them null",
     )
 
     options = add(build)
@@ -215,7 +248,16 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--run-date", type=dt.date.fromisoformat)
     _add_layout_options(options)
 
-    add(check).add_argument("--calendar", default=REPORTING_YEAR, **_PERIOD)
+    options = add(check)
+    options.add_argument("--calendar", default=REPORTING_YEAR, **_PERIOD)
+    options.add_argument("--run-date", type=dt.date.fromisoformat, help="check its raw files too")
+    options.add_argument("--outage", action="store_true", help="look for the known outage too")
+
+    options = add(audit)
+    options.add_argument("--run-date", type=dt.date.fromisoformat, required=True)
+    options.add_argument("--calendar", default=REPORTING_YEAR, **_PERIOD)
+
+    add(compact)
     add(backfill).add_argument("days", **_PERIOD)
     add(export)
 
@@ -233,6 +275,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=named_queries(), metavar="NAME")
     options.add_argument("folder", help="received tables; for reports and models also a lake")
     options.add_argument("--period", help="for the queries that cover a calendar", **_PERIOD)
+    options.add_argument("--metric", help="for the queries that extract one metric")
     options.add_argument("--to", metavar="FOLDER", help="a new folder for the result, as Parquet")
 
     add(queries, on_lake=False)

@@ -9,14 +9,16 @@ from daybook.feeds import OPS_EVENTS, Feed
 from daybook.operators.calendar import Period
 from daybook.operators.impute import fill_missing
 from daybook.operators.merge import narrowed, new_arrivals
+from daybook.operators.numbering import EVENT_ID_PREFIX
 from daybook.operators.reshape import fact_rows
 from daybook.sources.keyed_table import KeyedTable
 from daybook.sources.lake import Lake
 from daybook.sources.tables import ParquetTable
 
-# Ids are running numbers, so without their last digits a batch has few different ones: the larger
-# the batch, the more digits go. Other ids are matched just as exactly; they only narrow less.
-_DROPPED_DIGITS = (3, 6, 9)
+# Ids are running numbers, so a batch falls into few blocks of them. Other ids get a block far
+# below these, by their first character; they are matched just as exactly and only narrow less.
+_IDS_PER_BLOCK = 1_000
+_BLOCKS = 2**18
 
 
 def with_load_no(table: ParquetTable) -> ParquetTable:
@@ -26,6 +28,7 @@ def with_load_no(table: ParquetTable) -> ParquetTable:
 
 def _ready_for_load(table: ParquetTable, load_no: int) -> ParquetTable:
     """Only a first load may start a table. A later one would pass its rows off as all there are."""
+    table.finish_rewrite()
     if load_no > 1:
         table.require_complete()
     return with_load_no(table)
@@ -39,8 +42,10 @@ def load_arrival_dates(lake: Lake, feed: Feed, typed: DataFrame, load_no: int) -
 
 def new_events(typed: DataFrame, stored: DataFrame) -> DataFrame:
     """The clean rows of the events whose id is not stored yet, under any date."""
-    blocks = [F.left("event_id", F.length("event_id") - digits) for digits in _DROPPED_DIGITS]
-    known = narrowed(stored, typed, *blocks)
+    digits = F.regexp_extract("event_id", f"^{EVENT_ID_PREFIX}([0-9]+)", 1)
+    numbered = F.floor(digits.try_cast("bigint") / _IDS_PER_BLOCK) % _BLOCKS
+    irregular = -_BLOCKS * (1 + F.pmod(F.ascii("event_id"), F.lit(128)))
+    known = narrowed(stored, typed, "event_id", F.coalesce(numbered, irregular))
     fresh = new_arrivals(typed.select(*OPS_EVENTS.columns), known, OPS_EVENTS.key)
     return fill_missing(fresh.drop("ingestion_date"), OPS_EVENTS.fills)
 
@@ -58,7 +63,7 @@ def merge_into_silver(lake: Lake, typed: DataFrame, load_no: int) -> int:
 
 def event_memory(lake: Lake, name: str) -> KeyedTable:
     """A job's own record of the events it has counted."""
-    return lake.keyed_table(name, lake.silver(OPS_EVENTS).schema, *OPS_EVENTS.key)
+    return lake.keyed_table(name, lake.silver(OPS_EVENTS).schema, "event_id", cluster_by="event_id")
 
 
 def remember_new_events(memory: KeyedTable, typed: DataFrame, load_no: int) -> DataFrame:

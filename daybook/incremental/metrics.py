@@ -1,4 +1,4 @@
-"""A long metric table that is brought up to date from new arrivals alone."""
+"""The published long metric table, brought up to date from new arrivals alone."""
 
 from __future__ import annotations
 
@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from daybook.feeds import (
     EVENT_METRIC_PREFIX,
+    FEEDS,
     MEAN_FILLED_METRICS,
     METRIC_KEY,
     OPS_EVENTS,
     SERIES,
 )
 from daybook.functions.arithmetic import differs
-from daybook.incremental.events import event_memory, remember_new_events
-from daybook.operators.merge import accumulate, narrowed, new_arrivals
+from daybook.incremental.events import remember_new_events
+from daybook.operators.merge import accumulate, new_arrivals, on_batch_dates
 from daybook.operators.readings import STACK_KEY, STACK_SCHEMA, fill_value, unstack
 from daybook.operators.reshape import fact_rows, metric_rows, union_all
 from daybook.session import side_by_side
 from daybook.sources.lake import METRIC_SCHEMA, Lake
+from daybook.sources.stages import Published
+from daybook.sources.tables import IncompleteTableError, no_rows
 
-_CHANGE_SCHEMA = METRIC_SCHEMA | {"old_value": "double", "inserted": "boolean"}
 _GAP_SCHEMA = {name: METRIC_SCHEMA[name] for name in METRIC_KEY}
 _TOTALS_SCHEMA = {
     "site_id": "bigint",
@@ -38,29 +40,34 @@ class LiveMetrics:
     is never cleaned again. Tables of state stand in for it: the daily records and the events seen
     so far, each series' running total, from which its mean follows, and the gaps it fills.
 
-    The long table's load is written last and decides whether a refresh happened. State that a
-    failed refresh left under the same load number is ignored, and overwritten by the next one.
+    The first refresh after a daily run starts that state from silver. Changes are stored as
+    revisions of the published long table, where every reader of the lake finds them, until the
+    next daily run rebuilds it. The revision is written last and decides whether a refresh happened.
+    State that a failed refresh left under the same load number is overwritten by the next one.
     """
 
     def __init__(self, lake: Lake) -> None:
-        self._spark = lake.spark
-        self._table = lake.keyed_table("gold/fact_metric_live", _CHANGE_SCHEMA, *METRIC_KEY)
-        self._records = lake.keyed_table("state/live_metrics/records", STACK_SCHEMA, *STACK_KEY)
-        self._totals = lake.keyed_table("state/live_metrics/totals", _TOTALS_SCHEMA, *SERIES)
-        self._gaps = lake.keyed_table("state/live_metrics/gaps", _GAP_SCHEMA, *METRIC_KEY)
-        self._events = event_memory(lake, "state/live_metrics/events")
+        self._lake, self._spark, state = lake, lake.spark, lake.metrics.attachment
+        self._table = lake.metrics.revisions(old_value="double", inserted="boolean")
+        self._records = state("records", STACK_SCHEMA, *STACK_KEY, cluster_by="date")
+        self._totals = state("totals", _TOTALS_SCHEMA, *SERIES, cluster_by="site_id")
+        self._gaps = state("gaps", _GAP_SCHEMA, *METRIC_KEY, cluster_by="site_id")
+        event_schema = lake.silver(OPS_EVENTS).schema
+        self._events = state("events", event_schema, "event_id", cluster_by="event_id")
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*METRIC_SCHEMA)
+        return self._lake.metrics.read_or_empty()
 
     def refresh(self, daily: DataFrame, events: DataFrame | None = None) -> DataFrame:
         """Merge in stacked daily rows and typed events, and report what was added or restated."""
+        if not self._table.last_load():
+            self._start()
         load_no = self._table.last_load() + 1
         steps = [lambda: self._daily_changes(daily, load_no)]
         if events is not None:
             steps.append(lambda: self._event_changes(events, load_no))
-        elif self._events.last_load():
-            raise ValueError("this table holds event metrics, so every refresh needs the events")
+        elif self._events.has_load(load_no):
+            self._events.upsert(no_rows(self._spark, self._events.schema), load_no)
         changes = union_all(side_by_side(self._spark, *steps))
         stored = self._table.upsert(changes, load_no)
         moved = differs(F.col("old_value"), F.col("value"))
@@ -71,8 +78,25 @@ class LiveMetrics:
             "value AS new_value",
         )
 
+    def _start(self) -> None:
+        """Take what silver holds as already seen, in a first load that revises nothing."""
+        lake = self._lake
+        stored = [feed for feed in FEEDS if lake.silver(feed).folder.names()]
+        if not stored:
+            if not self.read().isEmpty():
+                raise IncompleteTableError(f"{lake.root} has metrics, but not their silver tables")
+            lake.metrics.replace(no_rows(self._spark, METRIC_SCHEMA))
+            return
+        lake.metrics.require_complete()
+        no_arrival = {"ingestion_date": F.lit(None).cast("date")}
+        if daily_feeds := [feed for feed in stored if feed.is_daily]:
+            records = Published(lake).daily_records(*daily_feeds)
+            self._daily_changes(records.withColumns(no_arrival), load_no=1)
+        self._events.upsert(lake.silver(OPS_EVENTS).read_or_empty(), load_no=1)
+        self._table.upsert(no_rows(self._spark, self._table.schema), load_no=1)
+
     def _daily_changes(self, daily: DataFrame, load_no: int) -> DataFrame:
-        known = narrowed(self._records.history(as_of=load_no - 1), daily, F.col("date"))
+        known = on_batch_dates(self._records.history(as_of=load_no - 1), daily)
         fresh = unstack(self._records.upsert(new_arrivals(daily, known, STACK_KEY), load_no))
 
         mean_filled = F.col("metric_name").isin(*MEAN_FILLED_METRICS)
@@ -111,8 +135,7 @@ class LiveMetrics:
     def _event_changes(self, events: DataFrame, load_no: int) -> DataFrame:
         fresh = remember_new_events(self._events, events, load_no)
         is_count = F.col("metric_name").startswith(EVENT_METRIC_PREFIX)
-        history = self._table.history(as_of=load_no - 1).where(is_count)
-        counts = self._table.current(narrowed(history, fresh, F.col("date")))
+        counts = on_batch_dates(self.read().where(is_count), fresh)
         deltas = metric_rows(fact_rows(fresh, OPS_EVENTS), OPS_EVENTS)
         return accumulate(deltas, counts, METRIC_KEY).selectExpr(
             *METRIC_KEY, "value", "stored.value AS old_value", "stored IS NULL AS inserted"

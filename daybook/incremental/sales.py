@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.feeds import SALES, SITE_DAY
 from daybook.operators.dedup import keep_first
-from daybook.operators.merge import narrowed
+from daybook.operators.merge import on_batch_dates
 from daybook.sources.keyed_table import KeyedTable
 from daybook.sources.lake import Lake
 from daybook.sources.tables import JobReport, ParquetTable
@@ -25,7 +25,7 @@ HISTORY_SCHEMA = {
 
 def current_sales(lake: Lake) -> KeyedTable:
     schema = SALES.typed_schema | {"was_corrected": "boolean"}
-    return lake.keyed_table("silver/sales_current", schema, *SITE_DAY)
+    return lake.keyed_table("silver/sales_current", schema, *SITE_DAY, cluster_by="date")
 
 
 def apply_corrections(lake: Lake, typed: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def apply_corrections(lake: Lake, typed: DataFrame) -> DataFrame:
     """
     table = current_sales(lake)
     load = typed.where("date IS NOT NULL").withColumn("was_corrected", F.lit(False))
-    stored = narrowed(table.history(), load, F.col("date"))
+    stored = on_batch_dates(table.history(), load)
 
     def outcome(considered: Column) -> Column:
         record = F.when(considered, F.struct("ingestion_date", "orders", "revenue"))

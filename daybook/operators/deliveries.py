@@ -81,28 +81,33 @@ def has_expected_header() -> Column:
     return F.expr(f"coalesce(CASE source {cases} END, false)")
 
 
-def data_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Replace ``content`` by a row per data line, with ``line_no`` from 1 and ``line_text``.
-
-    With ``keep_empty_files`` a file without data lines gives one row in which both are null.
-    """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+def data_lines(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by a row per data line, with ``line_no`` from 1 and ``line_text``."""
     others = [name for name in files.columns if name != "content"]
     return (
         files.select(*others, split_lines(F.col("content")).alias("_lines"))
-        .select(*others, explode(F.expr("slice(_lines, 2, size(_lines))")))
+        .select(*others, F.posexplode(F.expr("slice(_lines, 2, size(_lines))")))
         .selectExpr(*others, "pos + 1 AS line_no", "col AS line_text")
     )
 
 
-def records(files: DataFrame, feed: Feed, keep_empty_files: bool = False) -> DataFrame:
-    """The typed data lines of the feed's files that have the expected header.
+def loadable(files: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's files that have the expected header."""
+    return files.where((F.col("source") == feed.source) & has_expected_header())
+
+
+def records(files: DataFrame, feed: Feed) -> DataFrame:
+    """``text_records`` with their cells typed."""
+    return typed_rows(text_records(files, feed), feed)
+
+
+def text_records(files: DataFrame, feed: Feed) -> DataFrame:
+    """The data lines of the feed's files that have the expected header, cut into cells.
 
     Cells bind by position: lacking ones are null and surplus ones are ignored. The files' other
     columns are carried along.
     """
-    loadable = files.where((F.col("source") == feed.source) & has_expected_header())
-    lines = data_lines(loadable, keep_empty_files)
+    lines = data_lines(loadable(files, feed))
     cells = lines.withColumn("_cells", split_cells(F.col("line_text")))
     text = cells.withColumns({name: F.get("_cells", n) for n, name in enumerate(feed.header)})
-    return typed_rows(text.drop("_cells", "line_text"), feed)
+    return text.drop("_cells", "line_text")

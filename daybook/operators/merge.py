@@ -3,32 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.dedup import arrival_order, keep_first
 
-MAX_NARROWING_VALUES = 5_000
+# A batch of any size becomes at most this many ranges, which together cover all its values.
+_RANGES = 32
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, *coarse_keys: Column) -> DataFrame:
-    """The part of ``stored`` that can share a key with ``batch``, so that only it is shuffled.
+def narrowed(stored: DataFrame, batch: DataFrame, column: str, block: Column) -> DataFrame:
+    """The rows of ``stored`` within the ranges that the batch's values of ``column`` lie in.
 
-    A coarse key is a function of the key with few values in a batch, like its date. The first one
-    whose values are few enough to list becomes a filter on the scan. If there is none, the whole
-    table is returned.
+    The ranges reach the scan, so a table that is stored in the order of the column skips the rest.
+    ``block`` numbers stretches of neighbouring values, and must have a bounded number of values.
+    The batch's blocks are joined into ranges across all but the widest gaps between them.
     """
-    if stored.isEmpty():
-        return stored
-    for coarse_key in coarse_keys:
-        distinct = batch.select(coarse_key.alias("value")).distinct()
-        listed = distinct.select(F.col("value").cast("string")).take(MAX_NARROWING_VALUES + 1)
-        if len(listed) <= MAX_NARROWING_VALUES:
-            values = [value for (value,) in listed if value is not None]
-            has_null = len(values) < len(listed)
-            return stored.where(coarse_key.isin(values) | (coarse_key.isNull() & has_null))
-    return stored
+    value, sql_type = F.col(column), stored.schema[column].dataType
+    found = batch.groupBy(block.alias("block")).agg(F.min(value), F.max(value)).collect()
+    blocks = sorted(row for row in found if row.block is not None)
+    by_gap = sorted(range(1, len(blocks)), key=lambda n: blocks[n - 1].block - blocks[n].block)
+    wanted = value.isNull() & (len(blocks) < len(found))
+    for first, end in pairwise(sorted({0, *by_gap[: _RANGES - 1], len(blocks)})):
+        _, lows, highs = zip(*blocks[first:end], strict=True)
+        # Bounds travel as text: PySpark can't make a literal of a date before the year 1000.
+        low, high = (F.lit(str(bound)).cast(sql_type) for bound in (min(lows), max(highs)))
+        wanted |= value.between(low, high)
+    return stored.where(wanted)
+
+
+def on_batch_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """``narrowed`` by date; the calendar bounds the number of days."""
+    return narrowed(stored, batch, "date", F.unix_date("date"))
 
 
 def new_arrivals(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

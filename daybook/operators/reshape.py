@@ -33,8 +33,10 @@ def fact_rows(clean: DataFrame, feed: Feed) -> DataFrame:
 def metric_rows(fact: DataFrame, feed: Feed) -> DataFrame:
     """One fact as ``site_id, date, metric_name, value``. Null dates and values stay."""
     if feed.is_daily:
-        values = [F.col(m.name).cast("double").alias(m.metric) for m in feed.measures]
-        return fact.unpivot(list(SITE_DAY), values, "metric_name", "value")
+        # Unlike unpivot, stack keeps the partitioning of its input.
+        pairs = ", ".join(f"'{m.metric}', CAST({m.name} AS double)" for m in feed.measures)
+        stacked = f"stack({len(feed.measures)}, {pairs}) AS (metric_name, value)"
+        return fact.selectExpr(*SITE_DAY, stacked)
     return fact.select(
         *SITE_DAY,
         F.concat(F.lit(EVENT_METRIC_PREFIX), "event_type").alias("metric_name"),

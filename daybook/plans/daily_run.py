@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.feeds import FEEDS, Feed
 from daybook.operators.calendar import REPORTING_YEAR, Period
@@ -20,8 +20,6 @@ from daybook.sources.tables import JobReport, Table
 
 log = logging.getLogger(__name__)
 
-STAMP_FILE = "_STAMP"
-
 
 @dataclass
 class RunReport:
@@ -61,18 +59,25 @@ class DailyRun:
 
         return self._refine(list(texts), load_bronze)
 
-    def from_files(self, deliveries: DataFrame) -> RunReport:
+    def from_files(self, deliveries: DataFrame, whole: bool = True) -> RunReport:
         """Run all feeds, starting from the files delivered for the run date.
 
-        Files with a wrong header are recorded and left out. No older file stands in for them.
+        Files with a wrong header are recorded and left out. If the deliveries are the ``whole``
+        run, no older file stands in for them. Otherwise they are added to the run's landed files,
+        and a site's feed without a loadable file keeps its stored rows.
         """
         lake, run_date = self.lake, self.run_date
-        land = partial(landing.land_run, lake, deliveries, run_date)
-        raw = self._stage(lake.raw_files, land, str(run_date))
+        land = partial(landing.land_run, lake, deliveries, run_date, whole)
+        origin, load = [str(run_date)], landing.build_bronze_from_files
+        if not whole:
+            # Other files for the same run date are new work, even when resuming.
+            checksum = F.bit_xor(F.xxhash64("site_id", "run_date", "file_name", "content"))
+            origin.append(str(deliveries.agg(checksum).first()[0]))
+            load = landing.update_bronze_from_files
+        raw = self._stage(lake.raw_files, land, *origin)
 
         def load_bronze(feed: Feed) -> str:
-            load = partial(landing.build_bronze_from_files, lake, feed, run_date)
-            return self._stage(lake.bronze(feed), load, raw)
+            return self._stage(lake.bronze(feed), partial(load, lake, feed, run_date), raw)
 
         return self._refine(FEEDS, load_bronze)
 
@@ -100,15 +105,13 @@ class DailyRun:
 
     def _stage(self, table: Table, job: Callable[[], JobReport], *inputs: str) -> str:
         """Bring one table up to date with the given input versions and return its own version."""
-        name, folder, origin = self.lake.name_of(table), table.folder, ",".join(inputs)
-        version, _, stamped_origin = (folder.read_text(STAMP_FILE) or "").partition(" ")
+        name, origin = self.lake.name_of(table), ",".join(inputs)
+        version, stamped_origin = table.stamp()
         if self.resume and stamped_origin == origin and table.is_complete():
             self.report.skipped.append(name)
             return version
         if version:
             # A job that replaces only some partitions would leave the old stamp standing.
-            folder.write_text(STAMP_FILE, "")
+            table.new_stamp(origin="")
         self.report.ran[name] = job()
-        version = uuid.uuid4().hex
-        folder.write_text(STAMP_FILE, f"{version} {origin}")
-        return version
+        return table.new_stamp(origin)

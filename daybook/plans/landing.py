@@ -13,11 +13,13 @@ from daybook.feeds import Feed
 from daybook.operators.deliveries import (
     has_expected_header,
     latest_deliveries,
+    loadable,
     records,
     with_header_status,
 )
 from daybook.sources.lake import Lake
 from daybook.sources.tables import JobReport, ParquetTable, ddl
+from daybook.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +47,25 @@ def land_files(lake: Lake, deliveries: DataFrame, runs: Sequence[dt.date]) -> in
     return lake.raw_files.replace_where(latest_deliveries(deliveries), in_runs)
 
 
+def add_files(lake: Lake, deliveries: DataFrame) -> int:
+    """Store the files unchanged. Each replaces only its site's file of that source and run.
+
+    Returns the number of files in the folders that were touched; no other folder is opened.
+    """
+    arrived = materialize(latest_deliveries(deliveries), "arrived")
+    # A folder is one of six sources on one day, so there are few.
+    folders = arrived.groupBy("source").agg(F.collect_set("run_date")).collect()
+    touched = F.lit(False)
+    for source, days in folders:
+        touched |= (F.col("source") == source) & F.col("run_date").isin(days)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        others = stored.where(touched).join(arrived, ["source", "run_date", "site_id"], "left_anti")
+        return others.unionByName(arrived)
+
+    return lake.raw_files.rewrite(merge, whole=False)
+
+
 def read_landings(lake: Lake, feed: Feed, run_date: dt.date | None = None) -> DataFrame:
     """The typed lines of a feed's landed files, of all runs or of one.
 
@@ -67,9 +88,10 @@ def record_rejected_files(lake: Lake, run_date: dt.date) -> int:
     return rejected_files(lake).replace_where(rejected, F.col("run_date") == run_date)
 
 
-def land_run(lake: Lake, deliveries: DataFrame, run_date: dt.date) -> JobReport:
-    """Land one run's files and record those that won't be loaded."""
-    landed = land_files(lake, deliveries, [run_date])
+def land_run(lake: Lake, deliveries: DataFrame, run_date: dt.date, whole: bool = True) -> JobReport:
+    """Land all of one run's files, or some more, and record those that won't be loaded."""
+    of_run = deliveries.where(F.col("run_date") == run_date)
+    landed = land_files(lake, of_run, [run_date]) if whole else add_files(lake, of_run)
     log.info("rejected %d of %d landed files", record_rejected_files(lake, run_date), landed)
     return JobReport(lake.raw_files.path, ddl(lake.raw_files.schema), landed)
 
@@ -77,3 +99,20 @@ def land_run(lake: Lake, deliveries: DataFrame, run_date: dt.date) -> JobReport:
 def build_bronze_from_files(lake: Lake, feed: Feed, run_date: dt.date) -> JobReport:
     """Replace a bronze table with the lines of one run's files, each a site's whole history."""
     return lake.bronze(feed).publish(read_landings(lake, feed, run_date).select(*feed.columns))
+
+
+def update_bronze_from_files(lake: Lake, feed: Feed, run_date: dt.date) -> JobReport:
+    """Load one run's files into a bronze table that keeps the rows of all other sites."""
+    files = lake.raw_files.read().where(F.col("run_date") == run_date)
+    return replace_sites(lake, feed, files)
+
+
+def replace_sites(lake: Lake, feed: Feed, files: DataFrame) -> JobReport:
+    """Replace the bronze rows of each site that has a loadable file by the lines of that file."""
+    bronze, files = lake.bronze(feed), files.select("source", "site_id", "content")
+
+    def change(stored: DataFrame) -> DataFrame:
+        others = stored.join(loadable(files, feed).select("site_id"), "site_id", "left_anti")
+        return others.unionByName(records(files, feed).select(*feed.columns))
+
+    return JobReport(bronze.path, ddl(bronze.schema), bronze.rewrite(change))

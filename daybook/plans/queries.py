@@ -1,8 +1,7 @@
 """Each job run on a folder of received tables, returning what it stored.
 
 A query takes a new lake in the cluster's shared working folder, puts the job's input layer there,
-runs the job and reads its table back. The input layer is read whole and only once, so it is stored
-without a folder per day.
+runs the job and reads its table back. Every table has the layout that the daily run gives it.
 """
 
 from __future__ import annotations
@@ -99,7 +98,7 @@ def bronze_ops_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.scratch(spark, by_date=["silver"])
+    lake = Lake.scratch(spark)
     lake.bronze(feed).replace(Received(spark, data_dir).typed(feed))
     layers.build_silver(lake, feed)
     return lake.silver(feed).read()
@@ -143,7 +142,7 @@ def _fact(lake: Lake, received: Received, feed: Feed) -> DataFrame:
 
 def gold_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five daily fact tables, and return them stacked under their ``fact_name``."""
-    lake, received = Lake.scratch(spark, by_date=[]), Received(spark, data_dir)
+    lake, received = Lake.scratch(spark), Received(spark, data_dir)
 
     def named_fact(feed: Feed) -> DataFrame:
         return _fact(lake, received, feed).select(F.lit(feed.fact).alias("fact_name"), "*")
@@ -153,7 +152,7 @@ def gold_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_ops_events_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the total event count per site, day and event type."""
-    return _fact(Lake.scratch(spark, by_date=[]), Received(spark, data_dir), OPS_EVENTS)
+    return _fact(Lake.scratch(spark), Received(spark, data_dir), OPS_EVENTS)
 
 
 def gold_dim_date_observed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,20 @@ def duplicates(daily: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def current_day(typed: Mapping[Feed, DataFrame]) -> dt.date:
+    """How far the feeds have come: the upper quartile of the last days of all sites' feeds.
+
+    Neither stray future dates in a few feeds nor silence in up to three quarters of them moves it.
+    """
+    feeds = by_source(typed, *SITE_DAY).where("date IS NOT NULL").groupBy("site_id", "source")
+    ends = sorted(feeds.agg(F.max("date").alias("date")).groupBy("date").count().collect())
+    left = 0.75 * sum(count for _, count in ends)
+    for day, count in ends:
+        if (left := left - count) <= 0:
+            return day
+    return dt.date.max
+
+
 def freshness(
     typed: Mapping[Feed, DataFrame], as_of: dt.date, allowed_delay_days: int = ALLOWED_DELAY_DAYS
 ) -> DataFrame:
@@ -73,9 +87,10 @@ def freshness(
 
     A site that appears in any feed is expected in all; one it never sent is stale, without a date.
     """
+    today = F.lit(as_of.isoformat()).cast("date")
 
     def last_date(feed: Feed) -> Column:
-        in_scope = (F.col("source") == feed.source) & (F.col("date") <= as_of)
+        in_scope = (F.col("source") == feed.source) & (F.col("date") <= today)
         return F.max(F.when(in_scope, F.col("date"))).alias(feed.source)
 
     return (
@@ -83,7 +98,7 @@ def freshness(
         .groupBy("site_id")
         .agg(*map(last_date, typed))
         .unpivot("site_id", [feed.source for feed in typed], "source", "last_date")
-        .withColumn("days_behind", F.datediff(F.lit(as_of), "last_date"))
+        .withColumn("days_behind", F.datediff(today, "last_date"))
         .withColumn("is_stale", F.isnull("last_date") | (F.col("days_behind") > allowed_delay_days))
     )
 

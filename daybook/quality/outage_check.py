@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.feeds import SITE_DAY
+from daybook.feeds import SALES, SITE_DAY
 from daybook.operators.baseline import STANDARD_RULE, DropRule
 from daybook.operators.dedup import keep_first_arrival
+from daybook.sources.stages import Published, Stages
 
 # The company-wide outage began 200 days into the year, on 2025-07-20.
 OUTAGE_POSITION = 200
@@ -34,6 +35,16 @@ def check_revenue_dip(
     return sites.withColumn("passed", F.coalesce(dropped, F.lit(False)))
 
 
+def check_published_dip(stages: Stages) -> DataFrame:
+    """The check on the long table's revenue. A site with sales but no such rows fails it."""
+    revenue = stages.metric("revenue").select(*SITE_DAY, F.col("value").alias("revenue"))
+    if isinstance(stages, Published):
+        # A stored long table can have lost a site. An undated row takes no position.
+        sites = stages.fact(SALES).select("site_id").distinct()
+        revenue = revenue.unionByName(sites, allowMissingColumns=True)
+    return check_revenue_dip(revenue)
+
+
 def check_raw_revenue_dip(
     typed_sales: DataFrame, position: int = OUTAGE_POSITION, rule: DropRule = STANDARD_RULE
 ) -> DataFrame:

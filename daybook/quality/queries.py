@@ -24,11 +24,6 @@ from daybook.sources.lake import Lake
 from daybook.sources.stages import Received, open_stages
 
 
-def _new_lake(spark: SparkSession) -> Lake:
-    """A lake whose tables are read whole and only once, and so need no folder per day."""
-    return Lake.scratch(spark, by_date=[])
-
-
 def check_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every site delivered all six files for every run."""
     return file_checks.check_landing(Received(spark, data_dir).deliveries())
@@ -46,21 +41,21 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored bronze tables have rows and their declared types, with null counts."""
-    lake, received = _new_lake(spark), Received(spark, data_dir)
+    lake, received = Lake.scratch(spark), Received(spark, data_dir)
     concurrently(spark, lambda feed: lake.bronze(feed).replace(received.typed(feed)), FEEDS)
     return layer_checks.check_bronze(lake)
 
 
 def check_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored silver tables have rows, unique keys, no arrival date and no nulls."""
-    lake, received = _new_lake(spark), Received(spark, data_dir)
+    lake, received = Lake.scratch(spark), Received(spark, data_dir)
     concurrently(spark, lambda feed: lake.silver(feed).replace(received.clean(feed)), FEEDS)
     return layer_checks.check_silver(lake)
 
 
 def check_events_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every event in stored bronze is in stored silver exactly once."""
-    lake = _new_lake(spark)
+    lake = Lake.scratch(spark)
     lake.bronze(OPS_EVENTS).replace(Received(spark, data_dir).typed(OPS_EVENTS))
     layers.build_silver(lake, OPS_EVENTS)
     return layer_checks.check_events_kept(lake)
@@ -68,7 +63,7 @@ def check_events_kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stored gold has a full calendar, six facts with rows and a sound long table."""
-    lake, received = _new_lake(spark), Received(spark, data_dir)
+    lake, received = Lake.scratch(spark), Received(spark, data_dir)
     concurrently(spark, lambda feed: lake.fact(feed).replace(received.fact(feed)), FEEDS)
     layers.build_calendar(lake)
     layers.build_metrics(lake)
@@ -77,7 +72,7 @@ def check_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each metric of the stored long table adds up to what stored silver holds."""
-    lake, received = _new_lake(spark), Received(spark, data_dir)
+    lake, received = Lake.scratch(spark), Received(spark, data_dir)
 
     def publish(feed: Feed) -> None:
         lake.silver(feed).replace(received.clean(feed))
@@ -90,7 +85,7 @@ def check_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_revenue_dip_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the known outage still shows in each site's published revenue."""
-    return outage_check.check_revenue_dip(open_stages(spark, data_dir).fact(SALES))
+    return outage_check.check_published_dip(open_stages(spark, data_dir))
 
 
 def check_revenue_dip_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +95,14 @@ def check_revenue_dip_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows with unreadable cells, and count those cells by site and text."""
-    lake, received = _new_lake(spark), Received(spark, data_dir)
+    lake, received = Lake.scratch(spark), Received(spark, data_dir)
     quarantine.quarantine_bad_cells(lake, received.all_text())
     return quarantine.bad_cell_counts(lake)
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines with too few or too many cells, and return them as stored."""
-    lake = _new_lake(spark)
+    lake = Lake.scratch(spark)
     quarantine.quarantine_malformed_lines(lake, Received(spark, data_dir).deliveries())
     return quarantine.malformed_lines_table(lake).read()
 
@@ -124,12 +119,11 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.duplicates(daily, stages.typed(OPS_EVENTS))
 
 
-def feed_freshness(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR
-) -> DataFrame:
-    """Which sites had stopped sending which daily feed by the end of the period."""
+def feed_freshness(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Which sites have stopped sending which daily feed, by now or by the end of a period."""
     typed = open_stages(spark, data_dir).all_typed(*DAILY_FEEDS)
-    return feed_reports.freshness(typed, period.last)
+    as_of = period.last if period else feed_reports.current_day(typed)
+    return feed_reports.freshness(typed, as_of)
 
 
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:

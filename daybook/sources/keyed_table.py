@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,13 @@ _LOAD, _SNAPSHOT = "kind=load", "kind=snapshot"
 _NUMBER = "load_no="
 
 
+def revised(rows: DataFrame, revisions: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The revisions, and the rows whose key has none. Null matches null."""
+    keys = revisions.select(F.struct(*key).alias("_key"))
+    unchanged = rows.join(keys, F.struct(*key) == F.col("_key"), "left_anti")
+    return unchanged.unionByName(revisions, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that is changed in numbered loads, by one writer at a time.
@@ -25,6 +32,9 @@ class KeyedTable:
     Once at least ``loads_per_snapshot`` loads have together outgrown the last snapshot, the current
     rows are written out as a new one, and readers start from there. A large table is thus never
     rewritten for the sake of small loads.
+
+    With ``cluster_by``, each load and snapshot is stored in the order of that column, so a filter
+    on ranges of it reads little more than the rows it asks for.
     """
 
     spark: SparkSession
@@ -32,32 +42,45 @@ class KeyedTable:
     schema: Schema
     key: tuple[str, ...]
     loads_per_snapshot: int = 4
+    cluster_by: str | None = None
 
     def last_load(self) -> int:
         """The number of the newest complete load, 0 if there is none."""
         return self._newest(_LOAD)
 
+    def has_load(self, load_no: int) -> bool:
+        """Whether an attempt at the load was made, finished or not."""
+        return load_no in self._numbers(_LOAD)
+
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after load ``as_of``. A key may have several rows."""
-        return self.current(self.history(as_of))
+        """The current rows, or those after load ``as_of``. A key may have several rows.
+
+        The oldest part, usually a snapshot and by far the largest, is filtered but never ranked.
+        """
+        snapshots, loads = self._parts(self.last_load() if as_of is None else as_of)
+        parts = snapshots + loads
+        oldest = self._scan(parts[:1]).select(*self.schema)
+        return revised(oldest, self._current(self._scan(parts[1:])), self.key)
 
     def history(self, as_of: int | None = None) -> DataFrame:
         """Current and replaced rows with their ``load_no``, without a shuffle.
 
         For a table whose loads only ever add keys, these are its rows.
         """
-        schema = {**self.schema, "load_no": "int"}
         snapshots, loads = self._parts(self.last_load() if as_of is None else as_of)
-        for load in loads:
-            load.require_complete()
-        paths = [part.path for part in snapshots + loads]
+        return self._scan(snapshots + loads)
+
+    def _scan(self, parts: list[ParquetTable]) -> DataFrame:
+        schema = {**self.schema, "load_no": "int"}
+        for part in parts:
+            part.require_complete()
+        paths = [part.path for part in parts]
         if not paths:
             return no_rows(self.spark, schema)
         reader = parquet_reader(self.spark, schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema)
 
-    def current(self, history: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``history``, which may have been narrowed by key."""
+    def _current(self, history: DataFrame) -> DataFrame:
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("load_no")))
         return history.withColumn("_rank", newest).where("_rank = 1").select(*self.schema)
 
@@ -69,7 +92,7 @@ class KeyedTable:
         """Store the rows as the next load, or as a new attempt at ``load_no``; read them back."""
         load_no = load_no or self.last_load() + 1
         self._snapshot_if_due(as_of=load_no - 1)
-        self._part(_LOAD, load_no).replace(rows)
+        self._store(_LOAD, load_no, rows)
         return self.load(load_no)
 
     def upsert_once(self, rows: DataFrame, load_no: int) -> DataFrame:
@@ -84,7 +107,15 @@ class KeyedTable:
 
         snapshots, loads = self._parts(as_of)
         if len(loads) >= self.loads_per_snapshot and size(loads) >= size(snapshots):
-            self._part(_SNAPSHOT, as_of).replace(self.read(as_of))
+            self._store(_SNAPSHOT, as_of, self.read(as_of).hint("rebalance"))
+
+    def _store(self, kind: str, number: int, rows: DataFrame) -> None:
+        part = self._part(kind, number)
+        if self.cluster_by:
+            # The rest of the key lets a value with very many rows spread over several files.
+            rows = rows.repartitionByRange(*dict.fromkeys([self.cluster_by, *self.key]))
+            part = replace(part, sort_by=(self.cluster_by,))
+        part.replace(rows)
 
     def _parts(self, as_of: int) -> tuple[list[ParquetTable], list[ParquetTable]]:
         """The last snapshot up to a load, if there is one, and the loads since."""
@@ -102,3 +133,31 @@ class KeyedTable:
     def _newest(self, kind: str, as_of: int | None = None) -> int:
         numbers = [n for n in self._numbers(kind) if as_of is None or n <= as_of]
         return next((n for n in reversed(numbers) if self._part(kind, n).is_complete()), 0)
+
+
+@dataclass(frozen=True)
+class RevisableTable(ParquetTable):
+    """A table that is rebuilt now and then, and revised by key in between.
+
+    Revisions, and any state that belongs to them, lie in hidden folders of the table. Rebuilding
+    the table thus supersedes them in the same step.
+    """
+
+    key: tuple[str, ...] = ()
+
+    def attachment(self, name: str, schema: Schema, *key: str, cluster_by: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/_{name}", schema, key, cluster_by=cluster_by)
+
+    def revisions(self, **more_columns: str) -> KeyedTable:
+        schema = {**self.schema, **more_columns}
+        return self.attachment("revisions", schema, *self.key, cluster_by=self.sort_by[-1])
+
+    def read(self) -> DataFrame:
+        return self._revised(super().read())
+
+    def read_as_stored(self) -> DataFrame:
+        return self._revised(super().read_as_stored())
+
+    def _revised(self, rows: DataFrame) -> DataFrame:
+        revisions = self.revisions()
+        return revised(rows, revisions.read(), self.key) if revisions.last_load() else rows

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from daybook.feeds import SITE_DAY, Feed
+from daybook.feeds import METRIC_KEY, SITE_DAY, Feed
 from daybook.operators.impute import missing_flag
-from daybook.sources.keyed_table import KeyedTable
+from daybook.sources.keyed_table import KeyedTable, RevisableTable
 from daybook.sources.tables import CsvTable, ParquetTable, Schema, Table
 from daybook.sources.workspace import work_folder
 
@@ -71,8 +71,10 @@ class Lake:
     def table(self, name: str, schema: Schema, *partition_by: str) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name), schema, partition_by)
 
-    def keyed_table(self, name: str, schema: Schema, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key)
+    def keyed_table(
+        self, name: str, schema: Schema, *key: str, cluster_by: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, cluster_by=cluster_by)
 
     def raw(self, feed: Feed, run_date: dt.date) -> CsvTable:
         """One run's rows of a feed as text.
@@ -98,7 +100,9 @@ class Lake:
         schema = {name: t for name, t in feed.typed_schema.items() if name != "ingestion_date"}
         if feed.is_daily:
             schema |= {missing_flag(measure.name): "boolean" for measure in feed.measures}
-        return self._layer_table("silver", feed.source, schema, "date")
+        table = self._layer_table("silver", feed.source, schema, "date")
+        # Events are stored in the order of their ids, by which a merge looks them up.
+        return table if feed.is_daily else replace(table, sort_by=feed.key)
 
     def fact(self, feed: Feed) -> ParquetTable:
         """The published measures per site and day; for events, per type as well."""
@@ -112,9 +116,10 @@ class Lake:
         return self.table("gold/dim_date", CALENDAR_SCHEMA)
 
     @property
-    def metrics(self) -> ParquetTable:
+    def metrics(self) -> RevisableTable:
         """All facts in long form: one row per site, day and metric."""
-        return self.table("gold/fact_metric_daily", METRIC_SCHEMA)
+        path, order = self.path("gold/fact_metric_daily"), ("metric_name", "date")
+        return RevisableTable(self.spark, path, METRIC_SCHEMA, sort_by=order, key=METRIC_KEY)
 
     def _layer_table(self, layer: str, name: str, schema: Schema, day: str) -> ParquetTable:
         partition_by = [day] if layer in self.by_date else []

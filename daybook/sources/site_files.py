@@ -1,23 +1,62 @@
-"""The six CSV files of a single site, read straight from a folder."""
+"""Sites' real CSV files, read byte for byte as deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import datetime as dt
 
-from daybook.feeds import FEEDS, Feed
-from daybook.sources.tables import CSV_DIALECT, ddl
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybook.operators.dedup import keep_first
+from daybook.sources.lake import DELIVERY_SCHEMA
 
-def read_site_files(spark: SparkSession, folder: str, site_id: int) -> dict[Feed, DataFrame]:
-    """The text rows of each feed's file. A missing file fails at once, a wrong header on reading.
+_INBOX_PATH = r"/(\d{4}-\d\d-\d\d/-?\d+/(?:[^/]+/)?[^/]+)$"
 
-    No cell of a sender's file spans lines, so a file of any size is read in parallel.
-    """
 
-    def read(feed: Feed) -> DataFrame:
-        reader = spark.read.schema(ddl(dict.fromkeys(feed.header, "string"))).options(**CSV_DIALECT)
-        cells = reader.csv(f"{folder}/{feed.file_name}", enforceSchema=False)
-        return cells.withColumn("site_id", F.lit(site_id).cast("bigint")).select(*feed.columns)
+def read_inbox(spark: SparkSession, inbox: str, received_at: dt.datetime) -> DataFrame:
+    """The files at ``<inbox>/<run date>/<site id>/[<delivery>/]<name>``; others are ignored.
 
-    return {feed: read(feed) for feed in FEEDS}
+    Of a site's files with one name and run date, that in the last delivery folder by name counts.
+    """
+    files = _files(spark, inbox, _INBOX_PATH, recursive=True)
+    steps = F.split("place", "/")
+    sender = steps[0].try_cast("date"), F.get(steps, 1).try_cast("bigint")
+    return _deliveries(files, *sender, received_at)
+
+
+def read_site_files(
+    spark: SparkSession, folder: str, site_id: int, run_date: dt.date, received_at: dt.datetime
+) -> DataFrame:
+    """The files that lie directly in one site's folder."""
+    files = _files(spark, folder, "([^/]+)$", recursive=False)
+    return _deliveries(files, F.lit(run_date), F.lit(site_id).cast("bigint"), received_at)
+
+
+def _files(spark: SparkSession, folder: str, place: str, recursive: bool) -> DataFrame:
+    """Each file's ``content``, and the part of its path that the pattern ``place`` captures."""
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=recursive)
+    # Spark lists empty files but gives no row for them, so every listed file gets an empty one.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    rows = listed.select("path", F.lit(b"").alias("content")).union(
+        files.select("_metadata.file_path", "content")
+    )
+    return rows.select(F.regexp_extract("path", place, 1).alias("place"), "content")
+
+
+def _deliveries(
+    files: DataFrame, run_date: Column, site_id: Column, received_at: dt.datetime
+) -> DataFrame:
+    described = files.withColumns(
+        {
+            "file_id": F.xxhash64(run_date, site_id, "place", F.lit(str(received_at))),
+            "site_id": site_id,
+            "run_date": run_date,
+            "file_name": F.substring_index("place", "/", -1),
+            "received_at": F.lit(str(received_at)).cast("timestamp_ntz"),
+            "content": F.col("content").cast("string"),
+        }
+    ).where("run_date IS NOT NULL AND site_id IS NOT NULL")
+    order = [F.size(F.split("place", "/")), F.col("place"), F.octet_length("content")]
+    latest = keep_first(described, ["site_id", "run_date", "file_name"], [*map(F.desc, order)])
+    return latest.select(*DELIVERY_SCHEMA)

@@ -11,13 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.feeds import DAILY_FEEDS, FEEDS, OPS_EVENTS, SALES, SITE_DAY, Feed
+from daybook.feeds import DAILY_FEEDS, FEEDS, OPS_EVENTS, Feed
 from daybook.operators import readings
 from daybook.operators.cleaning import clean_rows, typed_rows
 from daybook.operators.dedup import keep_first_arrival
 from daybook.operators.impute import unfill
 from daybook.operators.reshape import fact_rows, metric_rows
-from daybook.session import fit_to_machine
 from daybook.sources.folders import Folder
 from daybook.sources.lake import DELIVERY_SCHEMA, Lake
 from daybook.sources.tables import Schema, ddl
@@ -62,10 +61,9 @@ class Stages(ABC):
         """The metric rows of the daily feeds with ``was_missing``, partitioned by site."""
         return readings.fill_readings(self.readings())
 
-    def revenue(self) -> DataFrame:
-        """The metric rows of revenue alone."""
-        name, value = F.lit("revenue").alias("metric_name"), F.col("revenue").alias("value")
-        return self.fact(SALES).select(*SITE_DAY, name, value)
+    def metric(self, name: str) -> DataFrame:
+        """The long table's rows of one metric."""
+        return self.metrics().where(F.col("metric_name") == name)
 
     def event_metrics(self) -> DataFrame:
         """The metric rows of the operations log."""
@@ -77,16 +75,12 @@ class Received(Stages):
     """The Parquet tables ``<folder>/<name>.parquet`` in which the receiver collects all sites.
 
     Nothing is stored. A report built on these views is one Spark plan, and gives the same answer
-    as it would on the lake's tables after a daily run. Opening the folder fits a single-machine
-    session to these tables; see ``fit_to_machine``.
+    as it would on the lake's tables after a daily run.
     """
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        fit_to_machine(self.spark)
-
     def table(self, name: str, schema: Schema | None = None) -> DataFrame:
         reader = self.spark.read.schema(ddl(schema)) if schema else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
@@ -114,6 +108,12 @@ class Received(Stages):
     def metrics(self) -> DataFrame:
         return self.daily_metrics().drop("was_missing").unionByName(self.event_metrics())
 
+    def metric(self, name: str) -> DataFrame:
+        """Only the feed that publishes the metric is opened."""
+        owners = (f for f in DAILY_FEEDS if any(measure.metric == name for measure in f.measures))
+        feed = next(owners, OPS_EVENTS)
+        return metric_rows(self.fact(feed), feed).where(F.col("metric_name") == name)
+
     def daily_records(self, *feeds: Feed) -> DataFrame:
         return keep_first_arrival(readings.stack_feeds(self.all_typed(*feeds)), readings.STACK_KEY)
 

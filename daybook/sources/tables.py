@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -18,6 +18,7 @@ from daybook.sources.folders import SUCCESS_MARKER, Folder
 log = logging.getLogger(__name__)
 
 Schema = Mapping[str, str]
+Change = Callable[[DataFrame], DataFrame]
 
 # Standard CSV: quotes are escaped by doubling and white space belongs to the cell.
 CSV_DIALECT = {
@@ -32,14 +33,11 @@ _ROWS_PER_CSV_FILE = 2_000_000
 # Enough for most days to get a shuffle partition of their own; small ones are merged again.
 _REBALANCE_PARTITIONS = 1024
 
-# Parquet pages carry their own checksums. Verifying those makes Hadoop's extra checksum file beside
-# every data file on a local disk unnecessary. Other file systems are not affected.
-_PARQUET_READ = {"parquet.page.verify-checksum.enabled": "true"}
-_PARQUET_WRITE = {
-    MARK_SUCCESS: "true",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Readers of a sorted table skip whole pages, so its pages are kept short.
+_SORTED_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+_STAMP_FILE = "_STAMP"
+_PENDING_FILE = "_PENDING"
 
 
 class IncompleteTableError(RuntimeError):
@@ -62,8 +60,7 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def parquet_reader(spark: SparkSession, schema: Schema | None = None) -> DataFrameReader:
     """A reader for what ``ParquetTable`` writes. Without a schema it takes that of the files."""
-    reader = spark.read.options(**_PARQUET_READ)
-    return reader.schema(ddl(schema)) if schema else reader
+    return spark.read.schema(ddl(schema)) if schema else spark.read
 
 
 class RowCounter:
@@ -131,6 +128,17 @@ class Table(ABC):
         if not self.is_complete():
             raise IncompleteTableError(f"{self.path} is missing or was not completely written")
 
+    def stamp(self) -> tuple[str, str]:
+        """The table's version and what it was built from; both are empty if it has no stamp."""
+        version, _, origin = (self.folder.read_text(_STAMP_FILE) or "").partition(" ")
+        return version, origin
+
+    def new_stamp(self, origin: str) -> str:
+        """Give the table a new version and return it."""
+        version = secrets.token_hex(16)
+        self.folder.write_text(_STAMP_FILE, f"{version} {origin}")
+        return version
+
 
 class CsvTable(Table):
     """Header CSV files that return any text exactly as it was written.
@@ -157,9 +165,13 @@ class CsvTable(Table):
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
-    """A Parquet table, optionally partitioned. Each write returns the number of rows written."""
+    """A Parquet table, optionally partitioned. Each write returns the number of rows written.
+
+    Each file is sorted by ``sort_by``, which lets a filter on those columns skip most of it.
+    """
 
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         self.require_complete()
@@ -180,10 +192,13 @@ class ParquetTable(Table):
             return no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> int:
-        return self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
+        if self._pending_mode():
+            self._draft.folder.write_text(_PENDING_FILE, "")
+        return self._overwrite(rows, "static")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, starting the table if there is none."""
+        self.finish_rewrite()
         if not self.is_complete():
             return self.replace(rows)
         self._require_same_layout()
@@ -200,10 +215,32 @@ class ParquetTable(Table):
         if not self.partition_by:
             raise LayoutError(f"{self.path} is not partitioned")
         self._require_same_layout()
-        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
-        if not self.is_complete():
-            # Spark doesn't mark a table that this kind of write has started.
-            self.folder.write_text(SUCCESS_MARKER, "")
+        self.finish_rewrite()
+        return self._overwrite(rows, "dynamic")
+
+    def rewrite(self, change: Change, whole: bool = True, arrange: Change | None = None) -> int:
+        """Replace the table, or only the partitions that get rows, by a function of its own rows.
+
+        The new rows are first stored as a draft beside the table. If the job is killed while it
+        swaps them in, the next write finishes from that draft, so no row is lost or doubled.
+        ``arrange`` deals the rows to the writing tasks in place of the usual rebalancing.
+        """
+        self.finish_rewrite()
+        if self.folder.first_visible_name():
+            self.require_complete()
+        if not whole:
+            self._require_same_layout()
+        self._draft.replace(change(self.read_or_empty()))
+        self._draft.folder.write_text(_PENDING_FILE, "static" if whole else "dynamic")
+        return self.finish_rewrite(arrange)
+
+    def finish_rewrite(self, arrange: Change | None = None) -> int:
+        """Swap in the draft of an unfinished rewrite, if there is one."""
+        if not (mode := self._pending_mode()):
+            return 0
+        draft = self._draft.read_as_stored()
+        written = self.with_columns(**dict(draft.dtypes))._overwrite(draft, mode, arrange)
+        self._draft.folder.write_text(_PENDING_FILE, "")
         return written
 
     def replace_where(self, rows: DataFrame, scope: Column) -> int:
@@ -236,13 +273,39 @@ class ParquetTable(Table):
         if entry and not entry.startswith(expected):
             raise LayoutError(f"{self.path} is not stored by {list(self.partition_by)}")
 
-    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> int:
+    @property
+    def _draft(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.path}.draft", self.schema)
+
+    def _pending_mode(self) -> str | None:
+        return self._draft.folder.read_text(_PENDING_FILE)
+
+    def _overwrite(self, rows: DataFrame, mode: str, arrange: Change | None = None) -> int:
+        written = self._write(rows, "overwrite", {"partitionOverwriteMode": mode}, arrange)
+        if not self.is_complete():
+            # Spark doesn't mark a table that a dynamic overwrite has started.
+            self.folder.write_text(SUCCESS_MARKER, "")
+        return written
+
+    def _write(
+        self, rows: DataFrame, mode: str, options: Mapping[str, str], arrange: Change | None = None
+    ) -> int:
+        version, origin = self.stamp()
+        if version:
+            # Whatever was built from the table is out of date from here on.
+            self.new_stamp(origin)
         rows = rows.select(*self.schema)
-        if self.partition_by:
+        if arrange:
+            rows = arrange(rows)
+        elif self.partition_by:
             # Rebalancing gathers each partition's rows, so tasks don't all write into every
             # folder, and splits an oversized partition over as many tasks as it needs.
             rows = rows.hint("rebalance", _REBALANCE_PARTITIONS, *self.partition_by)
         counter = RowCounter()
-        writer = counter.watch(rows).write.options(**_PARQUET_WRITE, **options)
+        rows = counter.watch(rows)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            options = {**options, **_SORTED_PAGES}
+        writer = rows.write.options(**options).option(MARK_SUCCESS, True)
         writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
         return counter.rows

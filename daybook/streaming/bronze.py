@@ -8,21 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.feeds import FEEDS, Feed
 from daybook.operators.dedup import keep_first
-from daybook.operators.deliveries import (
-    has_expected_header,
-    records,
-    with_header_status,
-    with_source,
-)
+from daybook.operators.deliveries import has_expected_header, with_header_status, with_source
 from daybook.operators.reshape import by_source
-from daybook.plans.landing import REJECTED_FILE_SCHEMA
+from daybook.plans import layers
+from daybook.plans.landing import REJECTED_FILE_SCHEMA, replace_sites
 from daybook.session import concurrently
-from daybook.sources.keyed_table import KeyedTable
-from daybook.sources.lake import DELIVERY_SCHEMA, Lake
+from daybook.sources.lake import Lake
 from daybook.streaming.inbox import Inbox, in_loads
 
 _SENDER = ("source", "site_id")
-_ORIGIN_SCHEMA = {"file_id": "bigint", "run_date": "date", "line_no": "int"}
 
 
 class BronzeFileStream:
@@ -30,48 +24,72 @@ class BronzeFileStream:
 
     Newer means a later run, then a later time of receipt, then a greater id, so the order in which
     files come in doesn't matter. A file with an unknown name or a wrong header is recorded and
-    replaces nothing.
+    replaces nothing. The tables are the daily run's, and sites that send nothing keep their rows.
+
+    A whole history touches every arrival date, so a batch rewrites each bronze table that it has a
+    newer file for. Trigger the stream about as often as runs come in.
     """
 
+    name = "bronze_files"
+
     def __init__(self, lake: Lake) -> None:
         self._lake = lake
-        self._newest = lake.keyed_table(
-            "state/bronze_files/newest", DELIVERY_SCHEMA | {"source": "string"}, *_SENDER
-        )
-        self.rejected = lake.keyed_table(
-            "quarantine/rejected_live", REJECTED_FILE_SCHEMA, "file_id"
-        )
+        file_schema = lake.raw_files.schema
+        self._newest = lake.keyed_table(f"state/{self.name}/newest", file_schema, *_SENDER)
+        self.rejected = lake.keyed_table(f"quarantine/{self.name}", REJECTED_FILE_SCHEMA, "file_id")
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
-        return in_loads(inbox.deliveries(), self._lake, "bronze_files", self.apply)
+        return in_loads(inbox.deliveries(), self._lake, self.name, self.apply)
 
     def apply(self, deliveries: DataFrame, load_no: int) -> None:
-        files = with_source(deliveries)
+        files, no_content = with_source(deliveries), {"content": F.lit(None).cast("string")}
+        self.rejected.upsert_once(with_header_status(files.where(~has_expected_header())), load_no)
+
+        # The state's first load is what daily runs have landed, and each batch adds one more.
+        landed = self._lake.raw_files.read_or_empty().where(has_expected_header())
+        self._newest.upsert_once(_newest_files(landed.withColumns(no_content)), 1)
         # Stored files compete without their content, and are dropped again where they win.
-        stored = self._newest.read(as_of=load_no - 1).drop("content")
-        accepted = files.where(has_expected_header())
-        order = [*map(F.desc, ["run_date", "received_at", "file_id"]), F.isnotnull("content")]
-        newest = keep_first(accepted.unionByName(stored, allowMissingColumns=True), _SENDER, order)
-        winners = self._newest.upsert_once(newest.where("content IS NOT NULL"), load_no)
+        stored = self._newest.read(as_of=load_no).withColumns(no_content)
+        newest = _newest_files(files.where(has_expected_header()).unionByName(stored))
+        winners = self._newest.upsert_once(newest.where("content IS NOT NULL"), load_no + 1)
 
-        loads = [(self.rejected, with_header_status(files.where(~has_expected_header())))]
-        # A file without data lines leaves a row without line_no, which displaces the older rows.
-        loads += [(self._table(f), records(winners, f, keep_empty_files=True)) for f in FEEDS]
-        concurrently(self._lake.spark, lambda load: load[0].upsert_once(load[1], load_no), loads)
+        sources = winners.agg(F.collect_set("source")).first()[0]
+        self._publish([feed for feed in FEEDS if feed.source in sources or load_no == 1], winners)
 
     def read(self, feed: Feed) -> DataFrame:
         """The feed's typed rows."""
-        return self._table(feed).read().where("line_no IS NOT NULL").select(*feed.columns)
+        return self._lake.bronze(feed).read_or_empty()
 
     def summary(self) -> DataFrame:
         """Per source and site: the file that bronze holds, its rows and their latest date."""
-        tables = {feed: self._table(feed).read() for feed in FEEDS}
-        return (
-            by_source(tables, "site_id", "date", *_ORIGIN_SCHEMA)
-            .groupBy(*_SENDER, "file_id", "run_date")
-            .agg(F.count("line_no").alias("row_count"), F.max("date").alias("last_date"))
-        )
-
-    def _table(self, feed: Feed) -> KeyedTable:
-        schema = feed.typed_schema | _ORIGIN_SCHEMA
-        return self._lake.keyed_table(f"bronze/{feed.source}_live", schema, "site_id")
+        rows = by_source({feed: self.read(feed) for feed in FEEDS}, "site_id", "date")
+        held = rows.groupBy(*_SENDER).agg(F.count("*").alias("n"), F.max("date").alias("last_date"))
+        columns = [*_SENDER, "file_id", "run_date", "coalesce(n, 0) AS row_count", "last_date"]
+        return self._newest.read().join(held, list(_SENDER), "left").selectExpr(*columns)
+
+    def _publish(self, feeds: list[Feed], files: DataFrame) -> None:
+        concurrently(self._lake.spark, lambda feed: replace_sites(self._lake, feed, files), feeds)
+
+
+class GoldFileStream(BronzeFileStream):
+    """Also rebuilds silver and the fact of each changed feed, and then the long table.
+
+    A file may withdraw or restate any past record, move its site's means, or free an event id for
+    another site. After each batch the published tables therefore equal a rebuild from bronze.
+    """
+
+    name = "files_to_gold"
+
+    def _publish(self, feeds: list[Feed], files: DataFrame) -> None:
+        def refine(feed: Feed) -> None:
+            replace_sites(self._lake, feed, files)
+            layers.build_silver(self._lake, feed)
+            layers.build_fact(self._lake, feed)
+
+        if concurrently(self._lake.spark, refine, feeds):
+            layers.build_metrics(self._lake)
+
+
+def _newest_files(files: DataFrame) -> DataFrame:
+    order = [*map(F.desc, ["run_date", "received_at", "file_id"]), F.isnotnull("content")]
+    return keep_first(files, _SENDER, order)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.feeds import OPS_EVENTS
 from daybook.incremental.events import event_memory, merge_into_silver, remember_new_events
-from daybook.operators.merge import accumulate
+from daybook.operators.merge import accumulate, on_batch_dates
 from daybook.sources.lake import Lake
 from daybook.streaming.inbox import Inbox, in_loads
 
@@ -47,7 +47,9 @@ class EventCountStream:
     def __init__(self, lake: Lake) -> None:
         self._lake = lake
         self._counted = event_memory(lake, "state/event_counts/events")
-        self._counts = lake.keyed_table("gold/ops_counts_live", _COUNT_SCHEMA, *_COUNT_KEY)
+        self._counts = lake.keyed_table(
+            "gold/ops_counts_live", _COUNT_SCHEMA, *_COUNT_KEY, cluster_by="date"
+        )
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
         return in_loads(inbox.typed(OPS_EVENTS), self._lake, "event_counts", self.apply)
@@ -59,7 +61,8 @@ class EventCountStream:
         deltas = fresh.groupBy(*_COUNT_KEY).agg(
             F.count("*").alias("distinct_events"), F.sum("event_count").alias("event_count")
         )
-        self._counts.upsert(accumulate(deltas, self._counts.read(), _COUNT_KEY), load_no)
+        stored = on_batch_dates(self._counts.read(), fresh)
+        self._counts.upsert(accumulate(deltas, stored, _COUNT_KEY), load_no)
 
     def read(self) -> DataFrame:
         return self._counts.read()

@@ -8,7 +8,7 @@ from daybook.feeds import DAILY_FEEDS, OPS_EVENTS, SALES, WEB_TRAFFIC
 from daybook.sources.lake import Lake
 from daybook.sources.stages import Received
 from daybook.streaming.alerts import RevenueAlertStream
-from daybook.streaming.bronze import BronzeFileStream
+from daybook.streaming.bronze import BronzeFileStream, GoldFileStream
 from daybook.streaming.conversion import ConversionStream
 from daybook.streaming.events import EventCountStream, SilverEventStream
 from daybook.streaming.metrics import MetricStream
@@ -22,6 +22,13 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.summary()
 
 
+def stream_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all layers current as full-history files come in, and return the final long table."""
+    lake = Lake.scratch(spark)
+    replay_deliveries(Received(spark, data_dir).deliveries(), GoldFileStream(lake).writer)
+    return lake.metrics.read_or_empty()
+
+
 def stream_silver_ops_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the operations log as it arrives, passing on each event once."""
     stream = SilverEventStream(Lake.scratch(spark))

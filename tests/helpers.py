@@ -64,10 +64,14 @@ def delivery_frame(spark: SparkSession, files: Iterable[tuple]) -> DataFrame:
 
 def run_definition(name: str, data_dir: str, select: str = "SELECT * FROM result") -> pa.Table:
     """Run a SQL definition, or a query over its ``result``, on the tables of a folder."""
+    return run_sql(f"WITH result AS ({sql_definition(name)}) {select}", data_dir)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(file)).create_view(file.stem)
-        return connection.sql(f"WITH result AS ({sql_definition(name)}) {select}").to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 @cache

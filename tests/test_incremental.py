@@ -9,7 +9,6 @@ import pytest
 from daybook.feeds import MARKETING, OPS_EVENTS, SALES
 from daybook.incremental import events, sales
 from daybook.incremental.metrics import LiveMetrics
-from daybook.operators import merge
 from daybook.operators.calendar import Period
 from daybook.operators.cleaning import clean_rows
 from daybook.operators.readings import stack_feeds
@@ -80,10 +79,10 @@ def test_a_later_load_refuses_a_table_that_was_left_unfinished(spark, lake, monk
 
 
 @pytest.mark.parametrize("distance", [1, 10**4, 10**10])
-def test_stored_ids_are_found_however_scattered_the_batch_is(spark, lake, monkeypatch, distance):
-    monkeypatch.setattr(merge, "MAX_NARROWING_VALUES", 2)
-    scattered = [event(f"evt-{n * distance:06d}", 0, 0) for n in range(6)]
-    events.merge_into_silver(lake, log(spark, *scattered[:5]), 1)
+def test_stored_ids_are_found_however_scattered_the_batch_is(spark, lake, distance):
+    scattered = [event(f"evt-{n * distance:06d}", 0, 0) for n in range(90)]
+    scattered += [event(odd, 0, 0) for odd in (None, " evt-1", "EVT-1", "é", f"evt-{10**30}")]
+    events.merge_into_silver(lake, log(spark, *scattered[1:]), 1)
 
     assert events.merge_into_silver(lake, log(spark, *scattered), 2) == 1
 
@@ -118,7 +117,7 @@ def test_a_failed_refresh_changes_nothing_and_its_retry_counts_once(spark, lake,
     before = metrics.read().collect()
     arrivals = spend(spark, (2, 30)), log(spark, event("a", 0, 2), event("b", 0, 2))
 
-    fail_once(monkeypatch, "gold/fact_metric_live")
+    fail_once(monkeypatch, "gold/fact_metric_daily/_revisions")
     with fails():
         metrics.refresh(*arrivals)
     assert_same_rows(metrics.read(), before)

@@ -34,6 +34,7 @@ SHUFFLE_BUDGETS = {
     "ops_counts_dense": 3,
     "change_failure_rate": 4,
     "metric_drops": 5,
+    "incident_impact": 5,
     "approx_distinct_events": 2,
     "approx_metric_quantiles": 2,
     "clipped_baseline": 2,
@@ -68,3 +69,17 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
 
     read_schemas = set(re.findall("ReadSchema: (.*)", plan))
     assert read_schemas == {"struct<date:string,ingestion_date:string>"}
+
+
+def test_the_inventory_does_not_multiply_the_long_table(spark, sample_dir):
+    assert "Expand" not in plan_of(named_queries()["metric_inventory"](spark, sample_dir))
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+
+    named_queries()["lateness_report"](session, awkward_dir).collect()
+
+    assert session.conf.getAll == before

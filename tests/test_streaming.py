@@ -11,7 +11,7 @@ from daybook.feeds import DAILY_FEEDS, OPS_EVENTS, SALES, WEB_TRAFFIC
 from daybook.sources.stages import DELIVERIES_TABLE, Received
 from daybook.streaming import replay
 from daybook.streaming.alerts import RevenueAlertStream
-from daybook.streaming.bronze import BronzeFileStream
+from daybook.streaming.bronze import BronzeFileStream, GoldFileStream
 from daybook.streaming.conversion import ConversionStream
 from daybook.streaming.events import EventCountStream, SilverEventStream
 from daybook.streaming.inbox import Inbox, drain
@@ -85,14 +85,18 @@ def test_a_feed_stream_survives_crashes(
     assert_same_rows(stream.read(), run_definition(definition, awkward_dir))
 
 
-def test_the_file_stream_survives_crashes(spark, lake, awkward_dir, monkeypatch):
-    stream, deliveries = BronzeFileStream(lake), Received(spark, awkward_dir).deliveries()
-    crashes = crash_in_second_batch(monkeypatch, lake, "bronze/sales")
+@pytest.mark.parametrize("job", [BronzeFileStream, GoldFileStream])
+def test_a_file_stream_survives_crashes(spark, lake, awkward_dir, monkeypatch, job):
+    stream, deliveries = job(lake), Received(spark, awkward_dir).deliveries()
+    last_table = "gold/fact_metric_daily" if job is GoldFileStream else "bronze/sales"
+    crashes = crash_in_second_batch(monkeypatch, lake, last_table)
 
     replay.replay_deliveries(deliveries, stream.writer, batch_count=2)
 
     assert crashes
     assert_same_rows(stream.summary(), run_definition("stream_bronze_ingest", awkward_dir))
+    if job is GoldFileStream:
+        assert_same_rows(lake.metrics.read(), run_definition("stream_files_to_gold", awkward_dir))
 
 
 def test_only_a_newer_valid_file_replaces_the_rows_of_its_site(spark, lake, inbox):
