@@ -39,6 +39,7 @@ from daybook.llm.arrays import (
     list_column,
     list_values,
     offsets_of,
+    owners_of,
     ranges,
     runs,
 )
@@ -68,7 +69,7 @@ class Sharding:
     """
 
     bundle_bytes: int = 8 << 20
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 1 << 18
     bucket_bytes: int = 16 << 20
     merge_bytes: int = 1 << 18
     common_anchor_docs: int = 8_000
@@ -167,6 +168,7 @@ class _Search:
         found = [np.stack([bundles, starts, sizes])[:, is_later]]
         for part in range(_PARTS):
             chosen = np.flatnonzero(~is_later & (parts == part))
+            chosen = chosen[self._may_overlap(excerpts.take(chosen))]
             chosen = chosen[np.argsort(ids[chosen])]
             is_repeat = self._seen_earlier(excerpts.take(chosen), ids[chosen])
             at = ranges(starts[chosen], sizes[chosen])[is_repeat]
@@ -275,6 +277,16 @@ class _Search:
         numbers = np.full(len(packed), bundle.number)
         return pa.table(rows | {"data": pa.array(packed, pa.binary()), "bundle": numbers})
 
+    def _may_overlap(self, excerpts: Texts) -> np.ndarray:
+        """False for an excerpt none of whose windows has the hash of another window."""
+        sizes = excerpts.sizes - self.width + 1
+        hashes = window_hashes(excerpts.data, ranges(excerpts.offsets[:-1], sizes), self.width)
+        owner_bits = len(excerpts).bit_length()
+        keys = np.sort(hashes.view(np.int64) << owner_bits | owners_of(sizes))
+        is_first = changes(keys >> owner_bits)
+        owners = keys[~(is_first & np.roll(is_first, -1))] & ((1 << owner_bits) - 1)
+        return np.bincount(owners, minlength=len(excerpts)) > 0
+
     def _seen_earlier(self, excerpts: Texts, ids: np.ndarray) -> np.ndarray:
         """For each window of excerpts in the order of their ids, whether a smaller id has it."""
         merged, first_ids = np.zeros(0, f"S{self.width}"), np.zeros(0, np.int64)
