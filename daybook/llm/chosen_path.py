@@ -75,35 +75,26 @@ class ChosenPaths:
     def _leaves(self, sets: DataFrame) -> DataFrame:
         """The ``path`` and ``size`` of each leaf of several sets, once for each of its nodes."""
         level = self._children(sets.withColumn("path", F.lit(self.seed).cast("bigint")), self.runs)
-        leaves = []
-        while large := self._sparse_nodes(level, sets):
-            children = self._children(large, self.branches)
-            partners = F.sum(F.col("size").cast("double") - 1)
-            before = large.groupBy("path").agg(partners.alias("before"))
-            after = children.groupBy(F.col("origin").alias("path")).agg(partners.alias("after"))
-            gains = F.coalesce("after", F.lit(0)) <= _WORTH_SPLITTING * F.col("before")
-            split = before.join(after, "path", "left").where(gains).select("path", "before")
-            split = materialize(split, "split")
-            if split.isEmpty():
+        leaves, is_large = [], F.col("size") > self.leaf_size
+        while not (large := level.where(is_large)).isEmpty():
+            members = materialize(large.join(sets, "node"), "members")
+            sparse = materialize(self._sparse_nodes(members), "sparse")
+            if sparse.isEmpty():
                 break
-            leaves.append(look_up(level, split, "path", "node").where("before IS NULL"))
-            level = look_up(children, split.withColumnRenamed("path", "origin"), "origin", "node")
-            level = materialize(level.where("before IS NOT NULL").drop("before"), "level")
+            # Both sides of these joins are stored, so Spark broadcasts or splits them by size.
+            children = self._children(members.join(sparse, "path", "left_semi"), self.branches)
+            split = materialize(_worth_splitting(sparse, children), "split")
+            leaves += [level.where(~is_large), large.join(split, "path", "left_anti")]
+            level = materialize(children.join(split.toDF("origin"), "origin", "left_semi"), "level")
         parts = (part.select("node", "path", "size") for part in [*leaves, level])
         return reduce(DataFrame.union, parts)
 
-    def _sparse_nodes(self, level: DataFrame, sets: DataFrame) -> DataFrame | None:
-        """The sets of the large nodes that one trial branch thins out enough, if there are any."""
-        large = level.where(F.col("size") > self.leaf_size).join(sets, "node")
-        trial = self._follow(large, F.lit(0)).groupBy("origin", "size", "path").count()
+    def _sparse_nodes(self, members: DataFrame) -> DataFrame:
+        """The ``path`` and ``size`` of the nodes that one trial branch thins out enough."""
+        trial = self._follow(members, F.lit(0)).groupBy("origin", "size", "path").count()
         together = F.expr("sum(count / size * (count - 1) / (size - 1)) AS together")
-        nodes = trial.groupBy(F.col("origin").alias("path")).agg(together)
-        promising = self.branches * F.col("together") <= _WORTH_SPLITTING
-        sparse = materialize(nodes.where(promising), "sparse")
-        if sparse.isEmpty():
-            return None
-        members = look_up(large, sparse, "path", salt_by="node").where("together IS NOT NULL")
-        return materialize(members, "members")
+        nodes = trial.groupBy(F.col("origin").alias("path"), "size").agg(together)
+        return nodes.where(self.branches * F.col("together") <= _WORTH_SPLITTING).drop("together")
 
     def _follow(self, members: DataFrame, branch: Column) -> DataFrame:
         """Move each set from its node, the ``origin``, to the child that its tokens choose."""
@@ -124,6 +115,14 @@ class ChosenPaths:
         return materialize(sized.where("size > 1"), "paths")
 
 
+def _worth_splitting(nodes: DataFrame, children: DataFrame) -> DataFrame:
+    """The ``path`` of the nodes whose children really hold few enough pairs."""
+    partners = F.sum(F.col("size").cast("double") - 1).alias("partners")
+    after = children.groupBy(F.col("origin").alias("path")).agg(partners)
+    share = F.expr("coalesce(partners, 0) / size / (size - 1)")
+    return nodes.join(after, "path", "left").where(share <= _WORTH_SPLITTING).select("path")
+
+
 def _merge_overlapping(leaves: DataFrame) -> DataFrame:
     """Unite the leaves in which different runs found much the same sets. No pair is lost.
 
