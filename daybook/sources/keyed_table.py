@@ -60,7 +60,7 @@ class KeyedTable:
         snapshots, loads = self._parts(self.last_load() if as_of is None else as_of)
         parts = snapshots + loads
         oldest = self._scan(parts[:1]).select(*self.schema)
-        return revised(oldest, self._current(self._scan(parts[1:])), self.key)
+        return revised(oldest, self.current(self._scan(parts[1:])), self.key)
 
     def history(self, as_of: int | None = None) -> DataFrame:
         """Current and replaced rows with their ``load_no``, without a shuffle.
@@ -80,7 +80,8 @@ class KeyedTable:
         reader = parquet_reader(self.spark, schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema)
 
-    def _current(self, history: DataFrame) -> DataFrame:
+    def current(self, history: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``history``, which may have been narrowed by key."""
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("load_no")))
         return history.withColumn("_rank", newest).where("_rank = 1").select(*self.schema)
 
