@@ -32,14 +32,21 @@ def format_chats(
     and a result without a call has no turn either.
 
     Every message is returned, repeated ones too. Calls or results that share an id within their
-    conversation become one, the earliest and then smallest, with the problem ``repeated id``. Null
-    is a value like any other for ``conv_id``, ``turn`` and ``call_id``. A null field is left out
-    of its record, and null arguments count as ``{}``.
+    conversation become one, with the problem ``repeated id``: the first call by turn, dependencies,
+    tool and arguments, and the smallest result. Null is a value like any other for ``conv_id``,
+    ``turn`` and ``call_id``. A null field is left out of its record, null arguments count as
+    ``{}``, and empty tables give no rows.
+
+    Calls are ordered by their ids alone, so arguments and contents are shuffled only once.
     """
-    calls, results = _distinct_calls(calls), _distinct_results(results)
-    planned = materialize(calls.join(_dependencies(calls), "id", "left"), "planned")
-    # Both sides have one row per id, so no key can be hot and the hash tables are even.
-    linked = _validated(planned, tools).join(results.hint("shuffle_hash"), "id", "full")
+    graph = materialize(_distinct_calls(calls), "calls")
+    # All sides have one row per id, so no key can be hot and the hash tables are even.
+    linked = (
+        _distinct_calls(calls, "tool", "arguments")
+        .join(_dependencies(graph).hint("shuffle_hash"), "id", "left")
+        .join(_distinct_results(results).hint("shuffle_hash"), "id", "full")
+    )
+    linked = _validated(linked, tools)
 
     has_call, has_result = F.isnotnull("n_calls"), F.isnotnull("n_results")
     call_id = F.col("id.call_id")
@@ -99,13 +106,14 @@ def _id(conversation: str = "conv_id", call: str = "call_id") -> Column:
     return F.expr(f"struct({conversation} AS conv_id, CAST({call} AS string) AS call_id)")
 
 
-def _distinct_calls(calls: DataFrame) -> DataFrame:
+def _distinct_calls(calls: DataFrame, *carried: str) -> DataFrame:
+    """One call per id. Its ``turn`` and ``depends_on`` are the same whatever else is carried."""
     needed = F.array_distinct(F.array_compact(F.col("depends_on").cast("array<string>")))
-    details = F.struct("turn", "tool", "arguments", F.array_sort(needed).alias("depends_on"))
+    details = F.struct("turn", F.array_sort(needed).alias("depends_on"), *carried)
     distinct = calls.groupBy(_id().alias("id")).agg(
         F.min(details).alias("call"), F.count("*").alias("n_calls")
     )
-    return materialize(distinct.select("id", "call.*", "n_calls"), "calls")
+    return distinct.select("id", "call.*", "n_calls")
 
 
 def _distinct_results(results: DataFrame) -> DataFrame:

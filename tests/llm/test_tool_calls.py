@@ -141,5 +141,19 @@ def test_a_call_follows_the_longest_chain_that_it_depends_on(spark):
     assert rows_of(steps) == sorted((*call, 2 * wave + 1) for call, wave in waves.items())
 
 
+def test_a_repeated_call_is_ordered_by_the_dependencies_of_the_copy_that_stays(spark):
+    calls = [
+        (1, 1, "a", "any", '{"n": 1}', ["c"]),
+        (1, 1, "a", "any", '{"n": 2}', ["b"]),
+        (1, 1, "b", "any", None, None),
+        (1, 1, "c", "any", None, ["b"]),
+    ]
+
+    (kept,) = formatted(spark, calls=calls).where("call_id = 'a'").collect()
+
+    record = json.loads(kept.record)
+    assert (kept.step, record["depends_on"], record["arguments"]) == (3, ["b"], {"n": 2})
+
+
 def test_empty_tables_give_no_records(spark):
     assert formatted(spark).collect() == []
