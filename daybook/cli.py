@@ -153,10 +153,10 @@ def compact(args: Namespace) -> None:
 
 
 def backfill(args: Namespace) -> None:
-    """Rebuild some days of the event fact from silver, then the long table. Needs gold by date."""
+    """Rebuild some days of the event fact, then their months of metrics. Needs gold by date."""
     lake = Lake(_session(args), args.lake, by_date=LAYERS)
     rows = backfill_event_fact(lake, lake.silver(OPS_EVENTS).read(), args.days)
-    layers.build_metrics(lake)
+    layers.backfill_metrics(lake, args.days)
     print(f"rebuilt {rows:,} rows of the event fact")
 
 

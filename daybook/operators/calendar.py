@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -43,6 +44,11 @@ class Period:
     def day_count(self) -> int:
         return (self.last - self.first).days + 1
 
+    def whole_months(self) -> Period:
+        """The period widened to the start of its first month and the end of its last."""
+        _, last_day = monthrange(self.last.year, self.last.month)
+        return Period(self.first.replace(day=1), self.last.replace(day=last_day))
+
     def contains(self, column: str = "date") -> Column:
         return F.expr(f"`{column}` BETWEEN DATE'{self.first}' AND DATE'{self.last}'")
 

@@ -15,7 +15,7 @@ from daybook.operators.calendar import REPORTING_YEAR, Period, calendar_covering
 from daybook.operators.cleaning import clean_rows, typed_rows
 from daybook.operators.reshape import by_source, fact_rows, long_table
 from daybook.sources.lake import Lake
-from daybook.sources.tables import JobReport, RowCounter
+from daybook.sources.tables import MONTH, JobReport, RowCounter
 
 
 def land_feed(lake: Lake, feed: Feed, text: DataFrame, run_date: dt.date) -> JobReport:
@@ -56,3 +56,17 @@ def build_observed_calendar(lake: Lake, typed: Mapping[Feed, DataFrame]) -> JobR
 def build_metrics(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> JobReport:
     """Publish the long metric table from the fact tables."""
     return lake.metrics.publish(long_table({feed: lake.fact(feed).read() for feed in feeds}))
+
+
+def backfill_metrics(lake: Lake, period: Period, feeds: Iterable[Feed] = FEEDS) -> int:
+    """Rebuild the long table's months that ``period`` touches, and return the rows written.
+
+    Other months are neither read nor written. The table is rebuilt whole if it isn't stored by
+    month yet, or if a refresh has revised it, since only a whole rebuild supersedes revisions.
+    """
+    table, months = lake.metrics, period.whole_months()
+    by_month = table.partition_by and table.is_complete() and table.has_declared_layout()
+    if not by_month or table.revisions().last_load():
+        return build_metrics(lake, feeds).rows_written
+    facts = {feed: lake.fact(feed).read().where(months.contains()) for feed in feeds}
+    return table.replace_where(long_table(facts), months.contains(MONTH))

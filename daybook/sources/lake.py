@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from daybook.feeds import METRIC_KEY, SITE_DAY, Feed
 from daybook.operators.impute import missing_flag
 from daybook.sources.keyed_table import KeyedTable, RevisableTable
-from daybook.sources.tables import CsvTable, ParquetTable, Schema, Table
+from daybook.sources.tables import MONTH, CsvTable, ParquetTable, Schema, Table
 from daybook.sources.workspace import work_folder
 
 METRIC_SCHEMA = {"site_id": "bigint", "date": "date", "metric_name": "string", "value": "double"}
@@ -49,7 +49,7 @@ class Lake:
 
     ``by_date`` names the layers whose tables are written with a folder per day. That lets readers
     skip days and lets a backfill replace some, at the price of many files. A table is read the
-    same way whichever layout it has.
+    same way whichever layout it has. In a dated gold layer, the long table has a folder per month.
     """
 
     spark: SparkSession
@@ -89,7 +89,8 @@ class Lake:
     def raw_files(self) -> ParquetTable:
         """Delivered files, unchanged, one per row: millions of small files would choke storage."""
         schema = {"source": "string", **DELIVERY_SCHEMA}
-        return self.table("raw/files", schema, "source", "run_date")
+        # A run has six folders, too few to be worth shuffling the files' contents for.
+        return replace(self.table("raw/files", schema, "source", "run_date"), rebalance=False)
 
     def bronze(self, feed: Feed) -> ParquetTable:
         """Typed rows, repeats included, filed under the day they arrived."""
@@ -118,8 +119,15 @@ class Lake:
     @property
     def metrics(self) -> RevisableTable:
         """All facts in long form: one row per site, day and metric."""
-        path, order = self.path("gold/fact_metric_daily"), ("metric_name", "date")
-        return RevisableTable(self.spark, path, METRIC_SCHEMA, sort_by=order, key=METRIC_KEY)
+        return RevisableTable(
+            self.spark,
+            self.path("gold/fact_metric_daily"),
+            METRIC_SCHEMA,
+            partition_by=(MONTH,) if "gold" in self.by_date else (),
+            sort_by=("metric_name", "date"),
+            month_of="date",
+            key=METRIC_KEY,
+        )
 
     def _layer_table(self, layer: str, name: str, schema: Schema, day: str) -> ParquetTable:
         partition_by = [day] if layer in self.by_date else []

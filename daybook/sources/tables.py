@@ -36,6 +36,8 @@ _REBALANCE_PARTITIONS = 1024
 # Readers of a sorted table skip whole pages, so its pages are kept short.
 _SORTED_PAGES = {"parquet.page.row.count.limit": "2000"}
 
+MONTH = "month"
+
 _STAMP_FILE = "_STAMP"
 _PENDING_FILE = "_PENDING"
 
@@ -168,10 +170,15 @@ class ParquetTable(Table):
     """A Parquet table, optionally partitioned. Each write returns the number of rows written.
 
     Each file is sorted by ``sort_by``, which lets a filter on those columns skip most of it.
+    ``month_of`` names a date column, by whose ``month`` the table may be partitioned; the month
+    only names folders and is no column of the table. A table whose writes touch just a few folders
+    can do without ``rebalance``, the shuffle that gathers each folder's rows.
     """
 
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    month_of: str | None = None
+    rebalance: bool = True
 
     def read(self) -> DataFrame:
         self.require_complete()
@@ -184,12 +191,18 @@ class ParquetTable(Table):
         """The rows with the schema found in the files, for checks that must not assume it."""
         self.require_complete()
         try:
-            return parquet_reader(self.spark).parquet(self.path)
+            rows = parquet_reader(self.spark).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             # A partitioned table without rows has no file to take a schema from.
             return no_rows(self.spark, self.schema)
+        return rows.drop(MONTH) if self.month_of else rows
+
+    def has_declared_layout(self) -> bool:
+        """Whether what is stored, if anything, is partitioned by ``partition_by``."""
+        expected = f"{self.partition_by[0]}=" if self.partition_by else "part-"
+        return (self.folder.first_visible_name() or expected).startswith(expected)
 
     def replace(self, rows: DataFrame) -> int:
         if self._pending_mode():
@@ -250,7 +263,7 @@ class ParquetTable(Table):
         ``replace_partitions``, this also empties a stored partition that gets no new rows.
         """
         old_files = self._one_file_per_partition(scope)
-        written = self.replace_partitions(rows.where(scope))
+        written = self.replace_partitions(self._with_month(rows).where(scope))
         folder = self.folder
         data_columns = {n: t for n, t in self.schema.items() if n not in self.partition_by}
         for partition, old_file in old_files.items():
@@ -263,14 +276,20 @@ class ParquetTable(Table):
         if not (self.partition_by and self.is_complete()):
             return {}
         partition = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), c) for c in self.partition_by])
-        files = self.read().where(scope).groupBy(partition).agg(F.min("_metadata.file_name"))
+        stored = self.with_columns(**{MONTH: "date"}) if self._by_month else self
+        files = stored.read().where(scope).groupBy(partition).agg(F.min("_metadata.file_name"))
         return dict(files.collect())
 
+    @property
+    def _by_month(self) -> bool:
+        return bool(self.month_of) and MONTH in self.partition_by
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH, F.trunc(self.month_of, "month")) if self._by_month else rows
+
     def _require_same_layout(self) -> None:
         """Spark would read a mix of plain files and partition folders as the folders alone."""
-        expected = f"{self.partition_by[0]}=" if self.partition_by else "part-"
-        entry = self.folder.first_visible_name()
-        if entry and not entry.startswith(expected):
+        if not self.has_declared_layout():
             raise LayoutError(f"{self.path} is not stored by {list(self.partition_by)}")
 
     @property
@@ -294,10 +313,10 @@ class ParquetTable(Table):
         if version:
             # Whatever was built from the table is out of date from here on.
             self.new_stamp(origin)
-        rows = rows.select(*self.schema)
+        rows = self._with_month(rows.select(*self.schema))
         if arrange:
             rows = arrange(rows)
-        elif self.partition_by:
+        elif self.partition_by and self.rebalance:
             # Rebalancing gathers each partition's rows, so tasks don't all write into every
             # folder, and splits an oversized partition over as many tasks as it needs.
             rows = rows.hint("rebalance", _REBALANCE_PARTITIONS, *self.partition_by)
