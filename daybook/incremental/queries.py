@@ -12,7 +12,6 @@ from daybook.incremental import events, sales, snapshots
 from daybook.incremental.metrics import LiveMetrics
 from daybook.operators.calendar import Period
 from daybook.operators.cleaning import clean_rows
-from daybook.operators.deliveries import latest_deliveries
 from daybook.operators.readings import stack_feeds
 from daybook.operators.reshape import fact_rows
 from daybook.sources.lake import Lake
@@ -101,4 +100,5 @@ def refresh_metrics_incremental(
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that senders added, withdrew or restated from one run's file to the next."""
-    return snapshots.changed_lines(latest_deliveries(Received(spark, data_dir).deliveries()))
+    deliveries = Received(spark, data_dir).deliveries()
+    return snapshots.changed_lines(snapshots.landed_in_place(deliveries))

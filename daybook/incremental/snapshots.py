@@ -5,7 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.deliveries import data_lines, has_expected_header
+from daybook.operators.deliveries import data_lines, has_expected_header, routed
+from daybook.sources.workspace import materialize
+
+_FILE_KEY = ["site_id", "source", "run_date"]
+
+
+def landed_in_place(deliveries: DataFrame) -> DataFrame:
+    """The file received last for each site, source and run, chosen without reading any content.
+
+    Only the few files that were sent again need a choice. It is stored, so Spark knows its size:
+    it broadcasts a small one, which leaves the contents where they are, and otherwise joins.
+    """
+    files = routed(deliveries).withColumn("receipt", F.struct("received_at", "file_id"))
+    sent = files.groupBy(_FILE_KEY).agg(F.max("receipt").alias("last"), F.count("*").alias("n"))
+    resent = materialize(sent.where("n > 1").drop("n"), "resent")
+    landed = files.join(resent, _FILE_KEY, "left").where("last IS NULL OR last = receipt")
+    return landed.drop("receipt", "last")
 
 
 def changed_lines(landed: DataFrame) -> DataFrame:

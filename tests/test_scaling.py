@@ -17,7 +17,7 @@ SHUFFLE_BUDGETS = {
     "degrade_null_cells": 0,
     "degrade_late_arrival": 0,
     "infer_csv_types": 1,
-    "snapshot_changes": 2,
+    "snapshot_changes": 1,
     "check_revenue_dip_gold": 2,
     "lateness_report": 2,
     "feed_freshness": 1,
