@@ -101,23 +101,27 @@ def _event(kind: str, step: Column, record: Column, problems: dict[str, str]) ->
     )
 
 
-def _id(conversation: str = "conv_id", call: str = "call_id") -> Column:
-    """As fields of a struct, nulls equal each other in joins."""
-    return F.expr(f"struct({conversation} AS conv_id, CAST({call} AS string) AS call_id)")
+def _id(rows: DataFrame, conversation: str = "conv_id", call: str = "call_id") -> Column:
+    """As fields of a struct, nulls equal each other in joins.
+
+    The fields are nullable like those of a stored id; else a join would cast and shuffle it again.
+    """
+    ((_, conv_type),) = rows.select(conversation).dtypes
+    return F.struct(conversation, call).cast(f"struct<conv_id: {conv_type}, call_id: string>")
 
 
 def _distinct_calls(calls: DataFrame, *carried: str) -> DataFrame:
     """One call per id. Its ``turn`` and ``depends_on`` are the same whatever else is carried."""
     needed = F.array_distinct(F.array_compact(F.col("depends_on").cast("array<string>")))
     details = F.struct("turn", F.array_sort(needed).alias("depends_on"), *carried)
-    distinct = calls.groupBy(_id().alias("id")).agg(
+    distinct = calls.groupBy(_id(calls).alias("id")).agg(
         F.min(details).alias("call"), F.count("*").alias("n_calls")
     )
     return distinct.select("id", "call.*", "n_calls")
 
 
 def _distinct_results(results: DataFrame) -> DataFrame:
-    return results.groupBy(_id().alias("id")).agg(
+    return results.groupBy(_id(results).alias("id")).agg(
         F.min(F.col("content").cast("string")).alias("content"), F.count("*").alias("n_results")
     )
 
@@ -150,7 +154,7 @@ def _dependencies(calls: DataFrame) -> DataFrame:
     Edges are stored, so that Spark can split the join for a call that very many others need.
     """
     wanted = calls.select("id", "turn", F.explode("depends_on").alias("needed"))
-    wanted = wanted.withColumn("needed", _id("id.conv_id", "needed"))
+    wanted = wanted.withColumn("needed", _id(wanted, "id.conv_id", "needed"))
     offered = calls.selectExpr("id AS needed", "turn AS needed_turn", "true AS exists")
     edges = materialize(wanted.join(offered, "needed", "left"), "edges")
 

@@ -155,5 +155,15 @@ def test_a_repeated_call_is_ordered_by_the_dependencies_of_the_copy_that_stays(s
     assert (kept.step, record["depends_on"], record["arguments"]) == (3, ["b"], {"n": 2})
 
 
+def test_calls_dependencies_and_results_are_shuffled_once_each(spark):
+    ids = spark.range(3).selectExpr("id AS conv_id", "0L AS turn", "string(id) AS call_id")
+    calls = ids.selectExpr("*", "'any' AS tool", "'{}' AS arguments", "array('0') AS depends_on")
+    results = ids.withColumn("content", F.lit("ok"))
+
+    chat = format_chats(frame(spark, MESSAGES, []), calls, results, frame(spark, TOOLS, []))
+
+    assert plan_of(chat).count("Exchange hashpartitioning") == 3
+
+
 def test_empty_tables_give_no_records(spark):
     assert formatted(spark).collect() == []
