@@ -17,8 +17,9 @@ from daybook.llm.merge_tree import GAP, Merges
 from daybook.llm.pretokenize import split_pieces
 from daybook.llm.texts import Texts, map_texts
 
-# A piece is merged once per batch however often it occurs, so larger batches do less work.
-_BATCH_BYTES = 4 << 20
+# A piece is merged once per batch however often it occurs, so larger batches do less work,
+# but their working arrays are many times their size.
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

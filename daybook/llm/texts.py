@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -97,12 +99,21 @@ def map_texts(
     def over_texts(column: pa.Array) -> pa.Array:
         texts = Texts.of(column)
         batches = bounded_slices(texts.offsets, batch_bytes)
-        return pa.concat_arrays([kernel(texts[rows]) for rows in batches])
+        values = pa.concat_arrays([kernel(texts[rows]) for rows in batches])
+        _release_freed_memory()
+        return values
 
     # Otherwise Spark would copy the kernel into every filter on its result and run it twice.
     return over_texts.asNondeterministic()(valid_text(text))
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and allocators would keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def valid_text(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
