@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -96,8 +97,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """
 
     @F.arrow_udf("string")
-    def spell(lists: pa.Array) -> pa.Array:
-        return vocabulary.decode(lists)
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(vocabulary.decode, batches)
 
     return spell(ids)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -93,12 +94,13 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = production_vocabulary()
 
     @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    def round_trip(lists: pa.Array) -> pa.Array:
-        ids, sizes = list_values(lists)
-        packed = Texts(ids.astype("<i4", copy=False).view(np.uint8), 4 * offsets_of(sizes))
-        decoded = Texts.of(vocabulary.decode(lists))
-        columns = [sizes.astype(np.int64), _sha256(packed), _sha256(decoded)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            ids, sizes = list_values(lists)
+            packed = Texts(ids.astype("<i4", copy=False).view(np.uint8), 4 * offsets_of(sizes))
+            decoded = Texts.of(vocabulary.decode(lists))
+            columns = [sizes.astype(np.int64), _sha256(packed), _sha256(decoded)]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     report = round_trip(bpe.encode(F.col("text"), vocabulary)).alias("report")
     docs = read_table(spark, sf_dir, "documents")

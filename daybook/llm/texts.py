@@ -92,16 +92,16 @@ def map_texts(
 ) -> Column:
     """One value per text from a kernel that is given ``batch_bytes`` of whole texts at a time.
 
-    Null counts as empty, and bytes that aren't UTF-8 become U+FFFD.
+    Null counts as empty, and bytes that aren't UTF-8 become U+FFFD. Each of the kernel's results
+    goes to Spark at once, so neither side holds the values of more text than that.
     """
 
     @F.arrow_udf(sql_type)
-    def over_texts(column: pa.Array) -> pa.Array:
-        texts = Texts.of(column)
-        batches = bounded_slices(texts.offsets, batch_bytes)
-        values = pa.concat_arrays([kernel(texts[rows]) for rows in batches])
-        _release_freed_memory()
-        return values
+    def over_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in map(Texts.of, columns):
+            for rows in bounded_slices(texts.offsets, batch_bytes):
+                yield kernel(texts[rows])
+            _release_freed_memory()
 
     # Otherwise Spark would copy the kernel into every filter on its result and run it twice.
     return over_texts.asNondeterministic()(valid_text(text))
