@@ -16,6 +16,7 @@ from daybook.llm.exact_dedup import drop_exact_copies
 from daybook.llm.language import keep_identified
 from daybook.llm.mixing import document_sizes
 from daybook.llm.near_dedup import drop_near_copies
+from daybook.llm.texts import small_transfers
 from daybook.sources.workspace import materialize
 
 
@@ -32,7 +33,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     The longest stays, then that with the smallest id, null last. A null text is empty.
     """
-    return drop_exact_copies(docs)
+    with small_transfers(spark):
+        return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without words, null included, form one class.
     """
-    return drop_near_copies(docs)
+    with small_transfers(spark):
+        return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,17 +51,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, a null text has no words, and rows with one id fare alike.
     """
-    return queries.mix_plan(document_sizes(docs)).take(docs, queries.MIX_SHARE)
+    with small_transfers(spark):
+        return queries.mix_plan(document_sizes(docs)).take(docs, queries.MIX_SHARE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every row's ``text`` with its ``token_ids`` and ``n_tokens``; null has no tokens.
 
-    Columns of those two names are replaced.
+    Columns of those two names are replaced. The result is stored here, because encoding has to
+    run while the transfers to Python are small.
     """
     ids = bpe.encode(F.col("text"), queries.production_vocabulary())
     encoded = docs.withColumn("token_ids", ids).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    with small_transfers(spark):
+        return materialize(counted, "tokens")
 
 
 STAGES = [
@@ -71,8 +78,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``. The last one stores its own result."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *selections, (_, encode) = STAGES
+    with small_transfers(spark):
+        for name, stage in selections:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+    return encode(spark, docs, sf_dir)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import ctypes
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import bounded_slices
@@ -18,6 +19,9 @@ from daybook.llm.arrays import bounded_slices
 # A kernel's arrays for so much text stay in the processor's cache.
 _BATCH_BYTES = 1 << 19
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 1 << 21
+
 
 def is_blank(data: np.ndarray) -> np.ndarray:
     """The bytes that separate words: space, and tab to carriage return."""
@@ -107,6 +111,23 @@ def map_texts(
     return over_texts.asNondeterministic()(valid_text(text))
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside send their texts to Python 2 MiB at a time. No result changes.
+
+    Spark's default is 64 MiB, of which every task keeps several copies outside the heap. A size
+    that the session's owner has chosen is respected, and the session is left as it was found.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(TRANSFER_SETTING, _TRANSFER_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(TRANSFER_SETTING)
+
+
 def _release_freed_memory() -> None:
     """Workers outlive their tasks, and allocators would keep the most that any task has needed."""
     pa.default_memory_pool().release_unused()
