@@ -75,7 +75,7 @@ def _delivered_files(spark: SparkSession, args: Namespace) -> DataFrame:
 def run(args: Namespace) -> None:
     """Build all layers of the lake for one run date."""
     spark = _session(args)
-    lake = Lake(spark, args.lake, args.by_date)
+    lake = Lake.open(spark, args.lake, args.by_date)
     daily_run = DailyRun(lake, args.run_date, args.resume, args.calendar)
     if args.tables:
         texts = Received(spark, args.tables).all_text()
@@ -99,7 +99,7 @@ def build(args: Namespace) -> None:
     """Rebuild one kind of table from what the layer before it stored."""
     if args.step == "bronze" and not args.run_date:
         raise SystemExit("bronze is built from one run's raw folder: give --run-date")
-    lake = Lake(_session(args), args.lake, args.by_date)
+    lake = Lake.open(_session(args), args.lake, args.by_date)
     feeds = [feed for feed in FEEDS if args.source in (None, feed.source)]
     jobs = {
         "bronze": [partial(layers.build_bronze, lake, feed, args.run_date) for feed in feeds],
@@ -114,7 +114,7 @@ def build(args: Namespace) -> None:
 
 def check(args: Namespace) -> int | None:
     """Check the stored layers, print every failed check and exit with 1 if there is any."""
-    lake = Lake(_session(args), args.lake)
+    lake = Lake.open(_session(args), args.lake)
     results = {
         "bronze": layer_checks.check_bronze(lake),
         "silver": layer_checks.check_silver(lake),
@@ -139,7 +139,7 @@ def check(args: Namespace) -> int | None:
 
 def audit(args: Namespace) -> int | None:
     """Count the failed checks of every suite, from the raw area to the known outage."""
-    checks = audit_lake(Lake(_session(args), args.lake), args.run_date, args.calendar)
+    checks = audit_lake(Lake.open(_session(args), args.lake), args.run_date, args.calendar)
     suites = sorted(summarize(checks).collect())
     for suite in suites:
         print(f"{suite.suite:10}{suite.failed_count:>10,} of {suite.check_count:,} checks failed")
@@ -148,13 +148,13 @@ def audit(args: Namespace) -> int | None:
 
 def compact(args: Namespace) -> None:
     """Merge the small files that appends have left in the silver events table."""
-    rows = compaction.compact(Lake(_session(args), args.lake).silver(OPS_EVENTS))
+    rows = compaction.compact(Lake.open(_session(args), args.lake).silver(OPS_EVENTS))
     print(f"rewrote {rows:,} rows")
 
 
 def backfill(args: Namespace) -> None:
     """Rebuild some days of the event fact, then their months of metrics. Needs gold by date."""
-    lake = Lake(_session(args), args.lake, by_date=LAYERS)
+    lake = Lake.open(_session(args), args.lake, by_date=LAYERS)
     rows = backfill_event_fact(lake, lake.silver(OPS_EVENTS).read(), args.days)
     layers.backfill_metrics(lake, args.days)
     print(f"rebuilt {rows:,} rows of the event fact")
@@ -162,19 +162,19 @@ def backfill(args: Namespace) -> None:
 
 def export(args: Namespace) -> None:
     """Write the long metric table as CSV to the lake's export folder."""
-    lake = Lake(_session(args), args.lake)
+    lake = Lake.open(_session(args), args.lake)
     print(export_metrics(lake, lake.metrics.read()).path)
 
 
 def rehearse(args: Namespace) -> None:
     """Write the lake's clean rows out as received tables, with blanks, repeats and late rows."""
-    write_rehearsal_feeds(Lake(_session(args), args.lake), args.to, args.seed)
+    write_rehearsal_feeds(Lake.open(_session(args), args.lake), args.to, args.seed)
 
 
 def stream(args: Namespace) -> None:
     """Run a stream job on what has come into the inbox, resuming from its checkpoint."""
     spark = _session(args)
-    job = STREAMS[args.job](Lake(spark, args.lake))
+    job = STREAMS[args.job](Lake.open(spark, args.lake))
     writer = job.writer(Inbox(spark, args.inbox))
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
