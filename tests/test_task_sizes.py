@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.catalog import named_queries
 from daybook.feeds import DAILY_FEEDS, OPS_EVENTS, SALES
 from daybook.session import TASK_BYTES_SETTING, bounded_session, side_by_side
+from daybook.sources.lake import Lake
 
 REPORTS = [
     "revenue_drop_drivers",
@@ -99,3 +100,13 @@ def test_no_task_computes_much_of_a_large_report(crowded, tables, name):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
     assert max(sizes) < sum(sizes) / 3
+
+
+def test_opening_a_table_takes_no_task_per_day(spark, tmp_path):
+    most = 2 * spark.sparkContext.defaultParallelism
+    table = Lake.open(spark.newSession(), str(tmp_path)).table("days", {"day": "int"}, "day")
+    for number in range(most + 40):
+        (tmp_path / "days" / f"day={number}").mkdir(parents=True)
+    (tmp_path / "days" / "_SUCCESS").touch()
+
+    assert tasks_per_stage(spark, "listing", lambda: table.read().count())[0] <= most
