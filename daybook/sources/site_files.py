@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.dedup import keep_first
+from daybook.session import bounded_session
+from daybook.sources import mounted
+from daybook.sources.folders import Folder
 from daybook.sources.lake import DELIVERY_SCHEMA
 
 _INBOX_PATH = r"/(\d{4}-\d\d-\d\d/-?\d+/(?:[^/]+/)?[^/]+)$"
+_READERS_PER_CORE = 4
 
 
 def read_inbox(spark: SparkSession, inbox: str, received_at: dt.datetime) -> DataFrame:
@@ -35,13 +39,32 @@ def read_site_files(
 
 def _files(spark: SparkSession, folder: str, place: str, recursive: bool) -> DataFrame:
     """Each file's ``content``, and the part of its path that the pattern ``place`` captures."""
+    spark = bounded_session(spark)
+    path = Folder(spark, folder).mount_path() if recursive else None
+    rows = _walked_files(spark, path) if path else _listed_files(spark, folder, recursive)
+    return rows.select(F.regexp_extract("path", place, 1).alias("place"), "content")
+
+
+def _walked_files(spark: SparkSession, path: str) -> DataFrame:
+    """Tasks share out the top two levels of folders, and find and read the files under them.
+
+    Spark's reader would first gather the names of all files in one place.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    paths = spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
+    for tasks in (cores, cores * _READERS_PER_CORE):
+        paths = paths.mapInArrow(mounted.entries, "path string").repartition(tasks, "path")
+    return paths.mapInArrow(mounted.contents, "path string, content binary")
+
+
+def _listed_files(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
+    """The files of a folder in any store that Spark can read."""
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=recursive)
     # Spark lists empty files but gives no row for them, so every listed file gets an empty one.
     listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    rows = listed.select("path", F.lit(b"").alias("content")).union(
+    return listed.select("path", F.lit(b"").alias("content")).union(
         files.select("_metadata.file_path", "content")
     )
-    return rows.select(F.regexp_extract("path", place, 1).alias("place"), "content")
 
 
 def _deliveries(
