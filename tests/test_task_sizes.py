@@ -12,6 +12,7 @@ from daybook.sources.lake import Lake
 
 REPORTS = [
     "revenue_drop_drivers",
+    "rolling_metrics",
 ]
 
 
