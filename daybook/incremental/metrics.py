@@ -19,10 +19,12 @@ from daybook.operators.merge import accumulate, new_arrivals, on_batch_dates
 from daybook.operators.readings import STACK_KEY, STACK_SCHEMA, fill_value, unstack
 from daybook.operators.reshape import fact_rows, metric_rows, union_all
 from daybook.session import side_by_side
+from daybook.sources.keyed_table import SETTLED
 from daybook.sources.lake import METRIC_SCHEMA, Lake
 from daybook.sources.stages import Published
 from daybook.sources.tables import IncompleteTableError, no_rows
 
+_CHANGE_COLUMNS = {"old_value": "double", "inserted": "boolean", SETTLED: "boolean"}
 _GAP_SCHEMA = {name: METRIC_SCHEMA[name] for name in METRIC_KEY}
 _TOTALS_SCHEMA = {
     "site_id": "bigint",
@@ -48,7 +50,7 @@ class LiveMetrics:
 
     def __init__(self, lake: Lake) -> None:
         self._lake, self._spark, state = lake, lake.spark, lake.metrics.attachment
-        self._table = lake.metrics.revisions(old_value="double", inserted="boolean")
+        self._table = lake.metrics.revisions(**_CHANGE_COLUMNS)
         self._records = state("records", STACK_SCHEMA, *STACK_KEY, cluster_by="date")
         self._totals = state("totals", _TOTALS_SCHEMA, *SERIES, cluster_by="site_id")
         self._gaps = state("gaps", _GAP_SCHEMA, *METRIC_KEY, cluster_by="site_id")
@@ -106,6 +108,8 @@ class LiveMetrics:
             F.coalesce("value", fill_value(series_mean=F.lit(None))).alias("value"),
             F.lit(None).cast("double").alias("old_value"),
             F.lit(True).alias("inserted"),
+            # The first arrival wins, so only means and event counts are ever restated.
+            F.lit(True).alias(SETTLED),
         )
 
         means, _ = side_by_side(
@@ -119,6 +123,7 @@ class LiveMetrics:
             "mean AS value",
             f"if(load_no < {load_no}, old_mean, NULL) AS old_value",
             f"load_no = {load_no} AS inserted",
+            f"false AS {SETTLED}",
         )
         return final.unionByName(filled.where("inserted OR NOT value <=> old_value"))
 
@@ -138,5 +143,9 @@ class LiveMetrics:
         counts = on_batch_dates(self.read().where(is_count), fresh)
         deltas = metric_rows(fact_rows(fresh, OPS_EVENTS), OPS_EVENTS)
         return accumulate(deltas, counts, METRIC_KEY).selectExpr(
-            *METRIC_KEY, "value", "stored.value AS old_value", "stored IS NULL AS inserted"
+            *METRIC_KEY,
+            "value",
+            "stored.value AS old_value",
+            "stored IS NULL AS inserted",
+            f"false AS {SETTLED}",
         )
