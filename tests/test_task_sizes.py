@@ -13,6 +13,7 @@ from daybook.sources.lake import Lake
 REPORTS = [
     "revenue_drop_drivers",
     "rolling_metrics",
+    "ops_counts_dense",
 ]
 
 
