@@ -112,3 +112,15 @@ def test_opening_a_table_takes_no_task_per_day(spark, tmp_path):
     (tmp_path / "days" / "_SUCCESS").touch()
 
     assert tasks_per_stage(spark, "listing", lambda: table.read().count())[0] <= most
+
+
+EVENT_JOBS = [
+    "backfill_ops_fact",
+]
+
+
+@pytest.mark.parametrize("name", EVENT_JOBS)
+def test_a_large_log_is_read_and_cleaned_by_many_tasks(crowded, tables, name):
+    tasks = tasks_per_stage(crowded, name, lambda: named_queries()[name](crowded, tables))
+
+    assert tasks[1] >= 10
