@@ -18,6 +18,8 @@ Columns = dict[str, np.ndarray | list]
 SeriesKernel = Callable[[np.ndarray, np.ndarray], Columns]
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+_POINTS_PER_SLICE = 1 << 16
+
 
 def on_series(kernel: SeriesKernel, schema: pa.Schema) -> BatchFunction:
     """Adapt a function of a series' dates and values, in date order, to ``mapInArrow``.
@@ -34,7 +36,7 @@ def on_series(kernel: SeriesKernel, schema: pa.Schema) -> BatchFunction:
             yield kernel(dates[order], values[order])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in _slices(batches):
             fitted = list(results(batch["points"]))
             lengths = [len(next(iter(series.values()))) for series in fitted]
             keys = batch.drop_columns("points").take(np.repeat(np.arange(len(batch)), lengths))
@@ -47,6 +49,14 @@ def on_series(kernel: SeriesKernel, schema: pa.Schema) -> BatchFunction:
     return apply
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole series, a bounded number of points at a time: results take far more room in Python."""
+    for batch in filter(len, batches):
+        slice_no = np.cumsum(batch["points"].value_lengths().to_numpy()) // _POINTS_PER_SLICE
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
 def clip_outliers(_: np.ndarray, values: np.ndarray, sigmas: float, tolerance: float) -> Columns:
     """Remove values beyond ``sigmas`` standard deviations until a pass removes none."""
     kept, passes = values, 0
