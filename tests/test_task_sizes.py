@@ -118,6 +118,7 @@ EVENT_JOBS = [
     "backfill_ops_fact",
     "gold_fact_metric_daily",
     "gold_fact_ops_events_daily",
+    "check_events_kept",
 ]
 
 
