@@ -45,7 +45,9 @@ def new_events(typed: DataFrame, stored: DataFrame) -> DataFrame:
     digits = F.regexp_extract("event_id", f"^{EVENT_ID_PREFIX}([0-9]+)", 1)
     numbered = F.floor(digits.try_cast("bigint") / _IDS_PER_BLOCK) % _BLOCKS
     irregular = -_BLOCKS * (1 + F.pmod(F.ascii("event_id"), F.lit(128)))
-    known = narrowed(stored, typed, "event_id", F.coalesce(numbered, irregular))
+    block = F.coalesce(numbered, irregular)
+    # A first batch is often the largest, and its ranges would have nothing to narrow.
+    known = stored if stored.isEmpty() else narrowed(stored, typed, "event_id", block)
     fresh = new_arrivals(typed.select(*OPS_EVENTS.columns), known, OPS_EVENTS.key)
     return fill_missing(fresh.drop("ingestion_date"), OPS_EVENTS.fills)
 

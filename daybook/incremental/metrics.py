@@ -98,7 +98,8 @@ class LiveMetrics:
         self._table.upsert(no_rows(self._spark, self._table.schema), load_no=1)
 
     def _daily_changes(self, daily: DataFrame, load_no: int) -> DataFrame:
-        known = on_batch_dates(self._records.history(as_of=load_no - 1), daily)
+        history = self._records.history(as_of=load_no - 1)
+        known = on_batch_dates(history, daily) if load_no > 1 else history
         fresh = unstack(self._records.upsert(new_arrivals(daily, known, STACK_KEY), load_no))
 
         mean_filled = F.col("metric_name").isin(*MEAN_FILLED_METRICS)

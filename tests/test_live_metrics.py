@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from daybook.feeds import MARKETING
+from pyspark.sql import functions as F
+
+from daybook.feeds import MARKETING, OPS_EVENTS
 from daybook.incremental.metrics import LiveMetrics
 from daybook.operators.readings import stack_feeds
 from tests.helpers import assert_same_rows, day, plan_of, series_rows, typed_frame
@@ -26,3 +28,18 @@ def test_reported_values_are_read_back_without_a_shuffle(spark, lake):
     assert shuffled
     assert all(re.search(r"NOT .*settled", part.partition("FileScan")[0]) for part in shuffled)
     assert_same_rows(metrics.read(), series_rows([10, 30, 30, 30, 50], "marketing_spend"))
+
+
+def test_a_first_refresh_reads_each_arrival_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(_) -> bool:
+        reads.add(1)
+        return True
+
+    counted = F.udf(count, "boolean", useArrow=False).asNondeterministic()("site_id")
+    log = typed_frame(spark, OPS_EVENTS, [("evt-1", 1, day(0), "deploy", 1, day(0))])
+
+    LiveMetrics(lake).refresh(spend(spark, (0, 10), (1, None)).where(counted), log.where(counted))
+
+    assert reads.value == 3
