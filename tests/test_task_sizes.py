@@ -117,6 +117,7 @@ def test_opening_a_table_takes_no_task_per_day(spark, tmp_path):
 EVENT_JOBS = [
     "backfill_ops_fact",
     "check_gold",
+    "check_metric_totals",
     "gold_fact_metric_daily",
     "gold_fact_ops_events_daily",
     "check_events_kept",
