@@ -120,6 +120,7 @@ EVENT_JOBS = [
     "check_metric_totals",
     "gold_fact_metric_daily",
     "gold_fact_ops_events_daily",
+    "check_silver",
     "check_events_kept",
     "silver_ops_events",
 ]
