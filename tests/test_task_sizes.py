@@ -123,6 +123,7 @@ EVENT_JOBS = [
     "check_silver",
     "check_events_kept",
     "silver_ops_events",
+    "daily_run_restart",
 ]
 
 
