@@ -14,6 +14,7 @@ REPORTS = [
     "revenue_drop_drivers",
     "rolling_metrics",
     "ops_counts_dense",
+    "snapshot_changes",
 ]
 
 
