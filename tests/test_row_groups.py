@@ -94,6 +94,7 @@ def test_without_a_shared_folder_coarse_files_are_read_whole(crowded, tables, mo
 
 QUERIES = [
     "rolling_metrics",
+    "ops_counts_dense",
 ]
 
 
