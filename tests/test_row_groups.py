@@ -96,6 +96,7 @@ QUERIES = [
     "rolling_metrics",
     "ops_counts_dense",
     "backfill_ops_fact",
+    "check_gold",
 ]
 
 
