@@ -100,6 +100,7 @@ QUERIES = [
     "check_metric_totals",
     "gold_fact_metric_daily",
     "gold_fact_ops_events_daily",
+    "check_silver",
 ]
 
 
