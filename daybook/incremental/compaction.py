@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.merge import narrowed
+from daybook.session import task_bytes, unsorted_writes
 from daybook.sources.tables import ParquetTable
 from daybook.sources.workspace import materialize
 
@@ -30,21 +33,40 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     table.finish_rewrite()
     size = F.col("bytes") / target_bytes
     fragmented = files_per_day(table).where(F.col("files") > F.ceil(2 * size))
-    fragmented = materialize(fragmented.select(day, F.ceil(size).alias("_files")), "fragmented")
+    busy = F.col("bytes") > task_bytes(table.spark)
+    fragmented = fragmented.select(day, F.ceil(size).alias("_files"), busy.alias("_busy"))
+    fragmented = materialize(fragmented, "fragmented")
     if fragmented.isEmpty():
         return 0
+    # Columns that only some files have, such as the number of a load, are kept too.
+    stored = table.spark.read.parquet(table.path, mergeSchema=True)
+    others = {name: sql_type for name, sql_type in stored.dtypes if name not in table.schema}
+    table = table.with_columns(**others)
+    # A busy day's file has more rows than one task should sort. Many tasks sort a range each, and
+    # the writer only strings those together, so a filter still skips most of the file.
+    streamed = replace(table, spark=unsorted_writes(table.spark), presorted=True)
+    moved = _merge_files(table, fragmented.where("NOT _busy"))
+    return moved + _merge_files(streamed, fragmented.where("_busy"))
+
+
+def _merge_files(table: ParquetTable, days: DataFrame) -> int:
+    """Rewrite each of the days into its number of ``_files``, and return the rows moved."""
+    if days.isEmpty():
+        return 0
+    [day] = table.partition_by
     # The plan has one row per day, so the calendar bounds its size.
-    plan = F.broadcast(fragmented.withColumnRenamed(day, "_day"))
+    plan = F.broadcast(days.select(F.col(day).alias("_day"), "_files"))
     same_day = F.col(day).eqNullSafe(F.col("_day"))
 
     def choose(rows: DataFrame) -> DataFrame:
-        return narrowed(rows, fragmented, day, F.unix_date(day)).join(plan, same_day, "left_semi")
+        rows = narrowed(rows, days, day, F.unix_date(day)).join(plan, same_day, "left_semi")
+        if not (table.presorted and table.sort_by):
+            return rows
+        order = [day, *table.sort_by]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def arrange(rows: DataFrame) -> DataFrame:
         file_no = F.pmod(F.xxhash64(*rows.columns), "_files")
         return rows.join(plan, same_day).repartition(day, file_no).select(rows.columns)
 
-    # Columns that only some files have, such as the number of a load, are kept too.
-    stored = table.spark.read.parquet(table.path, mergeSchema=True)
-    others = {name: sql_type for name, sql_type in stored.dtypes if name not in table.schema}
-    return table.with_columns(**others).rewrite(choose, whole=False, arrange=arrange)
+    return table.rewrite(choose, whole=False, arrange=arrange)
