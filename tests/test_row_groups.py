@@ -104,6 +104,7 @@ QUERIES = [
     "check_events_kept",
     "silver_ops_events",
     "daily_run_restart",
+    "snapshot_changes",
 ]
 
 
