Read a refresh's arrivals once

Symptom: refresh_metrics_incremental read 77.5 million rows for 10.5 million rows of input.
Evidence: Finding a batch's ranges cost a pass of its own. Later loads scanned and typed all six feeds twice (10.5 million extra rows), and the first load scanned its 3.9 million new events to narrow an empty table.
Fix: A later load keeps its typed batch on the executors' disks until it is merged, and releases it even on failure. The first load looks for no ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1851 -> 1440 s, shuffle 4.45 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 9844 -> 7353 s, shuffle 31.27 -> 31.24 GB, spill 0.00 -> 0.00 GB, read 23.22 -> 18.11 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 1360 -> 1452 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.80 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -23,6 +23,7 @@ from daybook.sources.keyed_table import SETTLED
 from daybook.sources.lake import METRIC_SCHEMA, Lake
 from daybook.sources.stages import Published
 from daybook.sources.tables import IncompleteTableError, no_rows
+from daybook.sources.workspace import computed_once
 
 _CHANGE_COLUMNS = {"old_value": "double", "inserted": "boolean", SETTLED: "boolean"}
 _GAP_SCHEMA = {name: METRIC_SCHEMA[name] for name in METRIC_KEY}
@@ -70,7 +71,10 @@ class LiveMetrics:
             steps.append(lambda: self._event_changes(events, load_no))
         elif self._events.has_load(load_no):
             self._events.upsert(no_rows(self._spark, self._events.schema), load_no)
-        changes = union_all(side_by_side(self._spark, *steps))
+        # After the first load, arrivals are needed twice: to narrow the history, then to merge.
+        reused = [rows for rows in (daily, events) if rows is not None and load_no > 1]
+        with computed_once(*reused):
+            changes = union_all(side_by_side(self._spark, *steps))
         stored = self._table.upsert(changes, load_no)
         moved = differs(F.col("old_value"), F.col("value"))
         return stored.where(F.col("inserted") | moved).selectExpr(
@@ -141,7 +145,8 @@ class LiveMetrics:
     def _event_changes(self, events: DataFrame, load_no: int) -> DataFrame:
         fresh = remember_new_events(self._events, events, load_no)
         is_count = F.col("metric_name").startswith(EVENT_METRIC_PREFIX)
-        counts = on_batch_dates(self.read().where(is_count), fresh)
+        published = self.read().where(is_count)
+        counts = on_batch_dates(published, fresh) if load_no > 1 else published
         deltas = metric_rows(fact_rows(fresh, OPS_EVENTS), OPS_EVENTS)
         return accumulate(deltas, counts, METRIC_KEY).selectExpr(
             *METRIC_KEY,

@@ -1,11 +1,14 @@
-"""Working storage that every executor can reach and that outlives any one of them."""
+"""Working data that every executor can reach and that survives the loss of any one of them."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import is_single_machine
@@ -53,3 +56,19 @@ def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     path = work_folder(spark, label)
     rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def computed_once(*frames: DataFrame) -> Iterator[None]:
+    """Let the jobs within share one computation of each frame, kept on the executors' disks.
+
+    What a lost executor held is computed again. A frame that is already cached is left as it is.
+    """
+    own = [rows for rows in frames if rows.storageLevel == StorageLevel.NONE]
+    try:
+        for rows in own:
+            rows.persist(StorageLevel.DISK_ONLY)
+        yield
+    finally:
+        for rows in own:
+            rows.unpersist()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from daybook.feeds import MARKETING, OPS_EVENTS
 from daybook.incremental.metrics import LiveMetrics
 from daybook.operators.readings import stack_feeds
-from tests.helpers import assert_same_rows, day, plan_of, series_rows, typed_frame
+from tests.helpers import assert_same_rows, day, fail_once, fails, plan_of, series_rows, typed_frame
 
 
 def spend(spark, *days: tuple):
@@ -43,3 +44,59 @@ def test_a_first_refresh_reads_each_arrival_once(spark, lake):
     LiveMetrics(lake).refresh(spend(spark, (0, 10), (1, None)).where(counted), log.where(counted))
 
     assert reads.value == 3
+
+
+def test_a_later_refresh_reads_each_arrival_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(_) -> bool:
+        reads.add(1)
+        return True
+
+    counted = F.udf(count, "boolean", useArrow=False).asNondeterministic()("site_id")
+    first, later = (
+        typed_frame(spark, OPS_EVENTS, [(f"evt-{n}", 1, day(n), "deploy", 1, day(n))])
+        for n in range(2)
+    )
+    metrics = LiveMetrics(lake)
+    metrics.refresh(spend(spark, (0, 10)), first)
+
+    metrics.refresh(spend(spark, (1, 20), (2, None)).where(counted), later.where(counted))
+
+    assert reads.value == 3
+
+
+def test_a_refresh_releases_its_own_copy_even_if_it_fails(spark, lake, monkeypatch):
+    metrics, daily = LiveMetrics(lake), spend(spark, (0, 10))
+    metrics.refresh(daily)
+    log = typed_frame(spark, OPS_EVENTS, [("evt-1", 1, day(0), "deploy", 1, day(0))]).cache()
+
+    fail_once(monkeypatch, "_records")
+    with fails():
+        metrics.refresh(daily, log)
+
+    assert daily.storageLevel == StorageLevel.NONE
+    assert log.storageLevel.useMemory
+    log.unpersist()
+
+
+def test_later_batches_may_have_null_keys_repeats_or_no_rows(spark, lake):
+    def batch(amounts: list, events: list):
+        daily = typed_frame(spark, MARKETING, [(1, *row, None) for row in amounts])
+        log = [(event_id, 1, None, None, 1, None) for event_id in events]
+        return stack_feeds({MARKETING: daily}), typed_frame(spark, OPS_EVENTS, log)
+
+    metrics = LiveMetrics(lake)
+    metrics.refresh(*batch([(None, None), (day(0), 10)], [None]))
+
+    changes = metrics.refresh(*batch([(None, 99), (day(1), 30), (day(1), 30)], [None, "a", "a"]))
+
+    assert_same_rows(
+        changes,
+        [
+            (1, day(1), "marketing_spend", "inserted", None, 30.0),
+            (1, None, "marketing_spend", "updated", 10.0, 20.0),
+            (1, None, "ops_events_unknown", "updated", 1.0, 2.0),
+        ],
+    )
+    assert metrics.refresh(*batch([], [])).isEmpty()
