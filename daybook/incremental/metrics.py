@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from daybook.feeds import (
 from daybook.functions.arithmetic import differs
 from daybook.incremental.events import remember_new_events
 from daybook.operators.merge import accumulate, new_arrivals, on_batch_dates
-from daybook.operators.readings import STACK_KEY, STACK_SCHEMA, fill_value, unstack
+from daybook.operators.readings import STACK_KEY, STACK_SCHEMA, fill_value, has_gap, unstack
 from daybook.operators.reshape import fact_rows, metric_rows, union_all
 from daybook.session import side_by_side
 from daybook.sources.keyed_table import SETTLED
@@ -26,6 +28,7 @@ from daybook.sources.tables import IncompleteTableError, no_rows
 from daybook.sources.workspace import computed_once
 
 _CHANGE_COLUMNS = {"old_value": "double", "inserted": "boolean", SETTLED: "boolean"}
+_RECORD_SCHEMA = STACK_SCHEMA | {"has_gap": "boolean"}
 _GAP_SCHEMA = {name: METRIC_SCHEMA[name] for name in METRIC_KEY}
 _TOTALS_SCHEMA = {
     "site_id": "bigint",
@@ -52,7 +55,8 @@ class LiveMetrics:
     def __init__(self, lake: Lake) -> None:
         self._lake, self._spark, state = lake, lake.spark, lake.metrics.attachment
         self._table = lake.metrics.revisions(**_CHANGE_COLUMNS)
-        self._records = state("records", STACK_SCHEMA, *STACK_KEY, cluster_by="date")
+        records = state("records", _RECORD_SCHEMA, *STACK_KEY, cluster_by="date")
+        self._records = replace(records, sections=("has_gap",))
         self._totals = state("totals", _TOTALS_SCHEMA, *SERIES, cluster_by="site_id")
         self._gaps = state("gaps", _GAP_SCHEMA, *METRIC_KEY, cluster_by="site_id")
         event_schema = lake.silver(OPS_EVENTS).schema
@@ -104,7 +108,9 @@ class LiveMetrics:
     def _daily_changes(self, daily: DataFrame, load_no: int) -> DataFrame:
         history = self._records.history(as_of=load_no - 1)
         known = on_batch_dates(history, daily) if load_no > 1 else history
-        fresh = unstack(self._records.upsert(new_arrivals(daily, known, STACK_KEY), load_no))
+        arrivals = new_arrivals(daily, known, STACK_KEY).withColumn("has_gap", has_gap())
+        records = self._records.upsert(arrivals, load_no)
+        fresh = unstack(records)
 
         mean_filled = F.col("metric_name").isin(*MEAN_FILLED_METRICS)
         needs_mean = mean_filled & F.isnull("value")
@@ -117,10 +123,13 @@ class LiveMetrics:
             F.lit(True).alias(SETTLED),
         )
 
+        # Unlike filters on readings, those on records reach the scan and skip whole sections.
+        averaged = unstack(records.where("has_gap IS NOT NULL")).where(mean_filled)
+        missing = unstack(records.where("has_gap = true")).where(needs_mean)
         means, _ = side_by_side(
             self._spark,
-            lambda: self._update_means(fresh.where(mean_filled), load_no),
-            lambda: self._gaps.upsert(fresh.where(needs_mean), load_no),
+            lambda: self._update_means(averaged, load_no),
+            lambda: self._gaps.upsert(missing, load_no),
         )
         gaps = self._gaps.history(as_of=load_no)
         filled = gaps.join(means, list(SERIES)).selectExpr(

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from daybook.feeds import MARKETING, OPS_EVENTS
+from daybook.feeds import APP_PERFORMANCE, CUSTOMERS, MARKETING, OPS_EVENTS, SALES
 from daybook.incremental.metrics import LiveMetrics
 from daybook.operators.readings import stack_feeds
+from daybook.sources.keyed_table import KeyedTable
 from tests.helpers import assert_same_rows, day, fail_once, fails, plan_of, series_rows, typed_frame
+from tests.test_lake_upkeep import rows_scanned
 
 
 def spend(spark, *days: tuple):
@@ -100,3 +104,61 @@ def test_later_batches_may_have_null_keys_repeats_or_no_rows(spark, lake):
         ],
     )
     assert metrics.refresh(*batch([], [])).isEmpty()
+
+
+def test_means_and_gaps_decode_only_the_records_they_need(spark, lake, set_conf, monkeypatch):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "1")
+    daily = spark.range(60_000).selectExpr(
+        "id DIV 200 AS site_id",
+        "DATE '2025-01-01' + int(id % 200) AS date",
+        "if(id % 3 = 0, 'marketing', 'customers') AS source",
+        "date AS ingestion_date",
+        "if(id % 101 = 0, NULL, 1D) AS measure_0",
+        "CAST(NULL AS double) AS measure_1",
+    )
+    upsert, loads = KeyedTable.upsert, {}
+
+    def note_and_upsert(table: KeyedTable, rows, load_no: int):
+        loads[Path(table.path).name] = rows
+        return upsert(table, rows, load_no)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_and_upsert)
+
+    assert LiveMetrics(lake).refresh(daily).count() == 100_000
+    assert 0 < rows_scanned(loads["_gaps"]) <= 4_200
+    assert 20_000 <= rows_scanned(loads["_totals"]) <= 24_200
+
+
+def test_each_measure_of_a_partly_reported_record_gets_its_own_fill(spark, lake):
+    rows = [(1, day(0), 2, None, None), (1, None, None, 8, None), (1, None, None, 8, None)]
+    feeds = (SALES, APP_PERFORMANCE, CUSTOMERS)
+    metrics = LiveMetrics(lake)
+
+    metrics.refresh(stack_feeds({feed: typed_frame(spark, feed, rows) for feed in feeds}))
+
+    expected = {
+        "orders": (2, 0),
+        "revenue": (8, 8),
+        "avg_response_time_ms": (2, 2),
+        "error_rate_pct": (8, 8),
+        "new_customers": (2, 0),
+        "churned_customers": (0, 8),
+    }
+    assert_same_rows(
+        metrics.read(),
+        [(1, day(0), name, float(dated)) for name, (dated, _) in expected.items()]
+        + [(1, None, name, float(undated)) for name, (_, undated) in expected.items()],
+    )
+
+
+def test_records_stored_without_sections_are_still_known(spark, lake):
+    metrics = LiveMetrics(lake)
+    metrics.refresh(spend(spark, (0, 10), (1, None)))
+    for file in list(Path(lake.metrics.path).glob("_records/**/part-*")):
+        pq.write_table(pq.ParquetFile(file).read().drop_columns("has_gap"), file)
+        file.with_name(f".{file.name}.crc").unlink()
+
+    metrics.refresh(spend(spark, (0, 99), (1, 99), (2, 30)))
+
+    assert_same_rows(metrics.read(), series_rows([10, 20, 30], "marketing_spend"))
