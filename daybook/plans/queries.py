@@ -27,7 +27,7 @@ from daybook.plans import landing, layers
 from daybook.plans.daily_run import DailyRun
 from daybook.plans.drill import stop_and_resume
 from daybook.plans.export import export_metrics
-from daybook.quality.layer_checks import control_totals
+from daybook.quality.layer_checks import control_totals, with_control_totals
 from daybook.session import concurrently
 from daybook.sources.lake import Lake
 from daybook.sources.stages import Received
@@ -173,8 +173,8 @@ def gold_fact_metric_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all feeds from raw CSV to gold, and account for each of the twenty tables written."""
     lake, received = Lake.scratch(spark), Received(spark, data_dir)
-    DailyRun(lake, RUN_DATE).from_rows(received.all_text())
-    return control_totals(lake)
+    report = DailyRun(with_control_totals(lake), RUN_DATE).from_rows(received.all_text())
+    return control_totals(lake, report.ran)
 
 
 def daily_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

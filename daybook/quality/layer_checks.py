@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,15 @@ from daybook.operators.calendar import REPORTING_YEAR, Period
 from daybook.operators.reshape import long_table, union_all
 from daybook.session import concurrently
 from daybook.sources.lake import METRIC_SCHEMA, Lake
-from daybook.sources.tables import ParquetTable
+from daybook.sources.tables import JobReport, ParquetTable, Schema
 
 # The nine daily metrics and at least one kind of event.
 MIN_METRIC_COUNT = 10
 # Two sums of the same values may differ by this share of the values' magnitude.
 SUMMING_NOISE = 1e-9
 
+_MEASURES = {"value"} | {measure.name for feed in FEEDS for measure in feed.measures}
+
 
 def _struct(**fields: object) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
@@ -158,18 +161,55 @@ def check_metric_totals(lake: Lake) -> DataFrame:
     return totals.withColumn("passed", F.coalesce(close, both_null)).drop("noise")
 
 
-def control_totals(lake: Lake) -> DataFrame:
-    """Rows, distinct dates and the sum of all measures of every table, to compare runs by."""
+def with_control_totals(lake: Lake) -> Lake:
+    """The same lake, whose jobs report the control totals of the tables that they write."""
+
+    def totals(schema: Schema) -> list[Column]:
+        return [
+            F.count("*").alias("row_count"),
+            # A write can't observe a distinct count. The calendar bounds the set of days.
+            F.size(F.collect_set("date")).alias("date_count"),
+            F.sum(_row_total(schema)).alias("measure_total"),
+        ]
+
+    return replace(lake, totals=totals)
+
+
+def control_totals(lake: Lake, written: Mapping[str, JobReport] | None = None) -> DataFrame:
+    """Rows, distinct dates and the sum of all measures of every table, to compare runs by.
+
+    ``written`` has the reports of a run that has just ended, by table name. Only the tables whose
+    totals it lacks are read.
+    """
     tables = [lake.calendar, lake.metrics]
     for feed in FEEDS:
         tables += [lake.bronze(feed), lake.silver(feed), lake.fact(feed)]
-    measures = {"value"} | {measure.name for feed in FEEDS for measure in feed.measures}
+    reported = {name: job.totals for name, job in (written or {}).items() if job.totals}
+    parts = []
+    if reported:
+        rows = F.array(*(_struct(name=name, **totals) for name, totals in reported.items()))
+        parts.append(lake.spark.range(1, numPartitions=1).select(F.inline(rows)))
+    if others := [table for table in tables if lake.name_of(table) not in reported]:
+        parts.append(_stored_totals(lake, others))
+    return union_all(parts).selectExpr(
+        "split_part(name, '/', 1) AS layer",
+        "split_part(name, '/', 2) AS table_name",
+        "CAST(row_count AS bigint) AS row_count",
+        "CAST(date_count AS bigint) AS date_count",
+        "CAST(measure_total AS double) AS measure_total",
+    )
+
 
+def _row_total(schema: Schema) -> Column:
+    """The sum of a row's measures, null if it has none."""
+    values = [F.col(column).cast("double") for column in schema if column in _MEASURES]
+    values = values or [F.lit(None).cast("double")]
+    return F.when(F.coalesce(*values).isNotNull(), add_up(map(F.zeroifnull, values)))
+
+
+def _stored_totals(lake: Lake, tables: Sequence[ParquetTable]) -> DataFrame:
     def row_totals(table: ParquetTable) -> DataFrame:
-        values = [F.col(column).cast("double") for column in table.schema if column in measures]
-        values = values or [F.lit(None).cast("double")]
-        total = F.when(F.coalesce(*values).isNotNull(), add_up(map(F.zeroifnull, values)))
-        name = F.lit(lake.name_of(table)).alias("name")
+        name, total = F.lit(lake.name_of(table)).alias("name"), _row_total(table.schema)
         return table.read().select(name, "date", total.alias("total"), F.lit(True).alias("stored"))
 
     # One row that counts for nothing keeps an empty table in the report.
@@ -184,9 +224,4 @@ def control_totals(lake: Lake) -> DataFrame:
             F.count_distinct("date").alias("date_count"),
             F.sum("total").alias("measure_total"),
         )
-        .selectExpr(
-            "split_part(name, '/', 1) AS layer",
-            "split_part(name, '/', 2) AS table_name",
-            "* EXCEPT (name)",
-        )
     )
